@@ -1,0 +1,82 @@
+"""The sequential per-row update pass of stochastic gradient descent.
+
+It runs inside ``mapInPandas`` over partitions sorted by (cfg, shard, k,
+pos): every (cfg, shard) pair is one ordered stream of rows, and only the
+weights a stream touches are held in memory.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
+
+
+def sigmoid(s: float) -> float:
+    """Logistic function without overflow for large magnitudes."""
+    if s >= 0:
+        return 1.0 / (1.0 + math.exp(-s))
+    e = math.exp(s)
+    return e / (1.0 + e)
+
+
+def sgd_pass(params: dict[int, tuple[float, float]]):
+    """Build the ``mapInPandas`` function for configurations ``cfg -> (lr, reg)``.
+
+    Each occurrence row carries the start weight ``w0`` of its feature.  Per
+    row, ``p`` is computed once from the current weights; then every
+    occurrence in turn applies ``w_f += lr * (y - p - 2 reg w_f)``, so a
+    repeated feature sees its own earlier update.  The output is each
+    touched feature's change per stream.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        weights: dict[tuple[int, int], dict[int, float]] = {}
+        starts: dict[tuple[int, int], dict[int, float]] = {}
+
+        def update(stream: tuple[int, int], y: float, feats: list[int], w0s: list[float]) -> None:
+            lr, reg = params[stream[0]]
+            w = weights.setdefault(stream, {})
+            st = starts.setdefault(stream, {})
+            for f, w0 in zip(feats, w0s):
+                if f not in w:
+                    w[f] = w0
+                    st[f] = w0
+            p = sigmoid(sum(w[f] for f in feats))
+            for f in feats:
+                w[f] += lr * (y - p - 2.0 * reg * w[f])
+
+        pending = None
+        for pdf in batches:
+            cfg = pdf["cfg"].to_numpy()
+            shard = pdf["shard"].to_numpy()
+            k = pdf["k"].to_numpy()
+            y = pdf["y"].to_numpy()
+            feat = pdf["feature"].to_numpy()
+            w0 = pdf["w0"].to_numpy()
+            for i in range(len(pdf)):
+                key = ((int(cfg[i]), int(shard[i])), int(k[i]))
+                if pending is not None and pending[0] != key:
+                    update(pending[0][0], pending[1], pending[2], pending[3])
+                    pending = None
+                if pending is None:
+                    pending = [key, float(y[i]), [], []]
+                pending[2].append(int(feat[i]))
+                pending[3].append(float(w0[i]))
+        if pending is not None:
+            update(pending[0][0], pending[1], pending[2], pending[3])
+        for stream, w in weights.items():
+            st = starts[stream]
+            n = len(w)
+            yield pd.DataFrame(
+                {
+                    "cfg": np.full(n, stream[0], dtype=np.int64),
+                    "shard": np.full(n, stream[1], dtype=np.int64),
+                    "feature": np.fromiter(w.keys(), dtype=np.int32, count=n),
+                    "delta": np.fromiter((w[f] - st[f] for f in w), dtype=np.float64, count=n),
+                }
+            )
+
+    return run
