@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodspark.operators import sgd_pass
-from moodspark.operators.datasets import in_sample, number_rows
+from moodspark.operators.datasets import number_rows, sample_steps
 from moodspark.session import work_path
 
 ROW_KEYS = ("file_name", "line_no")
@@ -44,6 +44,8 @@ MODEL_SCHEMA = T.StructType([T.StructField("feature", T.IntegerType()), T.Struct
 # Largest model (rows) that a step broadcasts to every task; larger models
 # are joined by shuffling both sides on the feature.
 MAX_BROADCAST_ROWS = 4_000_000
+# Occurrences per partition of the written mini-batch samples (about 100 MB).
+SAMPLE_ROWS_PER_PARTITION = 4_000_000
 
 
 @dataclass
@@ -268,6 +270,59 @@ def train_minibatch(
     return train_many(instances, [cfg], start=start, path=path).drop("cfg")
 
 
+def _dense(c: Config) -> bool:
+    """Whether every step of ``c`` uses every row."""
+    return c.optimizer != "mbsgd" or float(c.fraction if c.fraction is not None else 0.01) >= 1
+
+
+def write_samples(occ: DataFrame, configs: list[Config], path: str) -> tuple[DataFrame | None, bool]:
+    """The occurrences of every mini-batch sample, written once and ordered by step.
+
+    For each configuration that samples (``mbsgd`` with fraction below 1),
+    every row carries the steps whose sample holds it (the test of
+    :func:`moodspark.operators.datasets.in_sample`); exploding those and
+    joining them to the row-partitioned occurrences, with no exchange, gives
+    ``(file_name, line_no, y, feature, c, cfg, step)``.  The table is
+    range-partitioned on ``(step, cfg, row)`` and sorted by step inside each
+    file, so a step's filter prunes files and row groups by their statistics
+    and reads about ``fraction`` of the corpus instead of all of it; a large
+    step still spreads over many files because the row keys split it.
+    Returns the table (None when no configuration samples) and whether this
+    call wrote it; an existing complete table under ``path`` is reused.
+    """
+    sparse = [c for c in configs if not _dense(c)]
+    if not sparse:
+        return None, False
+    spark = occ.sparkSession
+    target = f"{path}/samples"
+    made = False
+    if not _exists(spark, f"{target}/_SUCCESS"):
+        rows = occ.select(*ROW_KEYS).distinct()
+        plans = F.array(
+            *[
+                F.struct(
+                    F.lit(c.cfg).cast("bigint").alias("cfg"),
+                    sample_steps(float(c.fraction), c.seed, c.steps).alias("steps"),
+                )
+                for c in sparse
+            ]
+        )
+        schedule = rows.select(*ROW_KEYS, F.explode(plans).alias("_p")).select(
+            *ROW_KEYS, F.col("_p.cfg").alias("cfg"), F.explode("_p.steps").alias("step")
+        )
+        expected = occ.count() * sum(float(c.fraction) * c.steps for c in sparse)
+        parts = max(spark.sparkContext.defaultParallelism, int(expected // SAMPLE_ROWS_PER_PARTITION) + 1)
+        (
+            occ.join(schedule, on=list(ROW_KEYS))
+            .repartitionByRange(parts, "step", "cfg", *ROW_KEYS)
+            .sortWithinPartitions("step", "cfg")
+            .write.mode("overwrite")
+            .parquet(target)
+        )
+        made = True
+    return spark.read.parquet(target), made
+
+
 def train_many(
     instances: DataFrame,
     configs: list[Config],
@@ -278,8 +333,11 @@ def train_many(
     """Train several batch configurations (``gd`` or ``mbsgd``) in one pass.
 
     Returns ``(cfg, feature, weight)``.  Step ``s`` updates every
-    configuration with more than ``s`` steps; each occurrence is repeated
-    once per configuration whose sample holds its row.
+    configuration with more than ``s`` steps.  Configurations that use every
+    row share one scan of the persisted occurrences, each occurrence repeated
+    once per configuration; sampling configurations read only their step's
+    rows from the table of :func:`write_samples`.  The two gradient tables
+    are small (one row per configuration and feature) and are stacked.
     ``on_step(step, model)`` is called after each step with the
     ``(cfg, feature, weight)`` model.
     """
@@ -288,29 +346,32 @@ def train_many(
     ctx = TrainContext(spark, path or work_path(spark, "train"), keep=None if keep_all else 2)
     occ = persist_occurrences(instances)
     keys = ("cfg",)
-    broadcast = _broadcastable(occ, start, len(configs))
-    if start is None:
-        model = empty_model(spark, keys)
-    else:
-        ids = F.explode(F.array(*[F.lit(c.cfg).cast("bigint") for c in configs]))
-        model = start.select(ids.alias("cfg"), "feature", "weight")
-    total = max(c.steps for c in configs)
-    step = _last_step(spark, ctx.path, total)
-    if step > 0:
-        model = spark.read.parquet(f"{ctx.path}/step={step}")
+    samples = None
+    made = False
     try:
+        broadcast = _broadcastable(occ, start, len(configs))
+        samples, made = write_samples(occ, configs, ctx.path)
+        if start is None:
+            model = empty_model(spark, keys)
+        else:
+            ids = F.explode(F.array(*[F.lit(c.cfg).cast("bigint") for c in configs]))
+            model = start.select(ids.alias("cfg"), "feature", "weight")
+        total = max(c.steps for c in configs)
+        step = _last_step(spark, ctx.path, total)
+        if step > 0:
+            model = spark.read.parquet(f"{ctx.path}/step={step}")
         while step < total:
             active = [c for c in configs if c.steps > step]
-            cfg_ids = F.array(*[F.lit(c.cfg).cast("bigint") for c in active])
-            member = None
-            for c in active:
-                test = in_sample(float(c.fraction), c.seed, step) if c.optimizer == "mbsgd" else F.lit(True)
-                member = (
-                    F.when(F.col("cfg") == c.cfg, test) if member is None else member.when(F.col("cfg") == c.cfg, test)
-                )
-            rows = occ.withColumn("cfg", F.explode(cfg_ids)).where(member)
+            dense = [c for c in active if _dense(c)]
+            grads = []
+            if dense:
+                ids = F.array(*[F.lit(c.cfg).cast("bigint") for c in dense])
+                grads.append(gradient_table(occ.withColumn("cfg", F.explode(ids)), model, keys, broadcast))
+            if len(dense) < len(active):
+                rows = samples.where(F.col("step") == step).drop("step")
+                grads.append(gradient_table(rows, model, keys, broadcast))
+            grad = grads[0] if len(grads) == 1 else grads[0].unionByName(grads[1])
             lr, reg = _by_cfg(active, "lr"), _by_cfg(active, "reg")
-            grad = gradient_table(rows, model, keys, broadcast)
             moved = apply_gradient(model, grad, lr, reg, keys)
             model = ctx.save(moved, f"step={step + 1}")
             step += 1
@@ -318,6 +379,8 @@ def train_many(
                 on_step(step, model)
     finally:
         occ.unpersist()
+        if made:
+            _delete(spark, f"{ctx.path}/samples")
     return model
 
 

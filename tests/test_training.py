@@ -106,3 +106,54 @@ def test_auc_ties_negative_zero_and_missing_class(spark):
     assert roc_auc(df).first()["auc"] == pytest.approx(0.5)
     only = spark.createDataFrame([(1, 0.3)], "gold int, score double").withColumn("run", F.lit("r"))
     assert roc_auc(only).first()["auc"] is None
+
+
+def _brute_minibatch(rows, steps, lr, reg, members):
+    """Plain-Python mini-batch steps; ``members[s]`` is the set of (file, line) sampled at step s."""
+    import math
+    from collections import Counter
+
+    w = {}
+    for s in range(steps):
+        batch = [r for r in rows if (r[0], r[1]) in members[s]]
+        p = {}
+        for f, n, _, y, feats in batch:
+            p[(f, n)] = 1 / (1 + math.exp(-sum(w.get(x, 0.0) for x in feats)))
+        res, cnt = Counter(), Counter()
+        for f, n, _, y, feats in batch:
+            for x, c in Counter(feats).items():
+                res[x] += c * (y - p[(f, n)])
+                cnt[x] += c
+        for x in cnt:
+            old = w.get(x, 0.0)
+            w[x] = old + lr * (res[x] / cnt[x] - 2 * reg * old)
+    return w
+
+
+def test_minibatch_matches_brute_force_on_its_samples(spark):
+    from moodspark.operators.datasets import sample_rows
+
+    rows = [("g", i, f"d{i}", i % 2, [i % 5, (i * 7) % 11, 3]) for i in range(1, 41)]
+    rows.append(("g", 41, "d41", 1, []))  # a row with no features
+    df = inst(spark, rows)
+    cfg = dict(epochs=2, lr=0.3, reg=0.05, fraction=0.25, seed=5)
+    steps = int(cfg["epochs"] / cfg["fraction"])
+    members = [
+        {(r["file_name"], r["line_no"]) for r in sample_rows(df, cfg["fraction"], cfg["seed"], s).collect()}
+        for s in range(steps)
+    ]
+    assert any(members) and not all(len(m) == len(rows) for m in members)
+    got = weights(tr.train_minibatch(df, **cfg))
+    expected = _brute_minibatch(rows, steps, cfg["lr"], cfg["reg"], members)
+    close(got, expected, tol=1e-9)
+
+
+def test_sweep_mixes_full_and_sampled_configs(spark):
+    # One pass over a full-batch and a sampled configuration equals two separate runs.
+    df = inst(spark, [("h", i, f"e{i}", (i // 3) % 2, [i % 4, 9, i % 6]) for i in range(1, 31)])
+    a = tr.Config(cfg=1, optimizer="gd", epochs=3, lr=0.2)
+    b = tr.Config(cfg=2, optimizer="mbsgd", epochs=1, lr=0.2, fraction=0.2, seed=3)
+    both = tr.train_many(df, [a, b])
+    for c in (a, b):
+        alone = weights(tr.train_many(df, [c]).where(F.col("cfg") == c.cfg))
+        close(weights(both.where(F.col("cfg") == c.cfg)), alone)
