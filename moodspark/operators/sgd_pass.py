@@ -35,38 +35,14 @@ def sgd_pass(params: dict[int, tuple[float, float]]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights: dict[tuple[int, int], dict[int, float]] = {}
         starts: dict[tuple[int, int], dict[int, float]] = {}
-
-        def update(stream: tuple[int, int], y: float, feats: list[int], w0s: list[float]) -> None:
-            lr, reg = params[stream[0]]
-            w = weights.setdefault(stream, {})
-            st = starts.setdefault(stream, {})
-            for f, w0 in zip(feats, w0s):
-                if f not in w:
-                    w[f] = w0
-                    st[f] = w0
-            p = sigmoid(sum(w[f] for f in feats))
-            for f in feats:
-                w[f] += lr * (y - p - 2.0 * reg * w[f])
-
-        pending = None
+        carry = None
         for pdf in batches:
-            cfg = pdf["cfg"].to_numpy()
-            shard = pdf["shard"].to_numpy()
-            k = pdf["k"].to_numpy()
-            y = pdf["y"].to_numpy()
-            feat = pdf["feature"].to_numpy()
-            w0 = pdf["w0"].to_numpy()
-            for i in range(len(pdf)):
-                key = ((int(cfg[i]), int(shard[i])), int(k[i]))
-                if pending is not None and pending[0] != key:
-                    update(pending[0][0], pending[1], pending[2], pending[3])
-                    pending = None
-                if pending is None:
-                    pending = [key, float(y[i]), [], []]
-                pending[2].append(int(feat[i]))
-                pending[3].append(float(w0[i]))
-        if pending is not None:
-            update(pending[0][0], pending[1], pending[2], pending[3])
+            cols = [pdf[c].to_numpy() for c in ("cfg", "shard", "k", "y", "feature", "w0")]
+            if carry is not None:
+                cols = [np.concatenate([a, b]) for a, b in zip(carry, cols)]
+            carry = _run_rows(cols, weights, starts, params, final=False)
+        if carry is not None:
+            _run_rows(carry, weights, starts, params, final=True)
         for stream, w in weights.items():
             st = starts[stream]
             n = len(w)
@@ -80,3 +56,43 @@ def sgd_pass(params: dict[int, tuple[float, float]]):
             )
 
     return run
+
+
+def _run_rows(cols, weights, starts, params, final: bool):
+    """Apply every complete row of ``cols`` in order; return the trailing partial row unless ``final``.
+
+    A row is a run of equal (cfg, shard, k); its last run may continue in the
+    next Arrow batch, so it is handed back to be joined with that batch.
+    """
+    cfg, shard, k, y, feat, w0 = cols
+    n = len(k)
+    if n == 0:
+        return None
+    change = np.ones(n, dtype=bool)
+    change[1:] = (cfg[1:] != cfg[:-1]) | (shard[1:] != shard[:-1]) | (k[1:] != k[:-1])
+    bounds = np.flatnonzero(change).tolist() + [n]
+    last = len(bounds) - 1 if final else len(bounds) - 2
+    feats, w0s, ys = feat.tolist(), w0.tolist(), y.tolist()
+    cfgs, shards = cfg.tolist(), shard.tolist()
+    stream = None
+    for j in range(last):
+        a, b = bounds[j], bounds[j + 1]
+        key = (cfgs[a], shards[a])
+        if key != stream:
+            stream = key
+            lr, reg = params[key[0]]
+            w = weights.setdefault(key, {})
+            st = starts.setdefault(key, {})
+        fs = feats[a:b]
+        for f, v in zip(fs, w0s[a:b]):
+            if f not in w:
+                w[f] = v
+                st[f] = v
+        p = sigmoid(sum(w[f] for f in fs))
+        yv = ys[a]
+        for f in fs:
+            w[f] += lr * (yv - p - 2.0 * reg * w[f])
+    if final:
+        return None
+    a = bounds[last]
+    return [c[a:] for c in cols]

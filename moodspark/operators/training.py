@@ -421,37 +421,59 @@ def train_sgd_many(
     each touched feature moves by the mean change over the shards that
     touched it.  With ``restart`` every epoch starts from zero and the epoch
     models are summed, the original rule.  Returns ``(cfg, feature, weight)``.
+
+    The occurrences are laid out once: repeated per configuration,
+    partitioned by ``(cfg, shard)``, sorted into stream order and persisted.
+    An epoch then joins the model by broadcast, which keeps that layout, so
+    it neither shuffles nor sorts the corpus again; only a model above the
+    broadcast bound is joined by a shuffle, after which the streams are
+    re-partitioned and re-sorted.
     """
     spark = instances.sparkSession
     ctx = TrainContext(spark, path or work_path(spark, "sgd"))
-    rows = sgd_rows(instances).persist(StorageLevel.MEMORY_AND_DISK)
     keys = ("cfg",)
+    streams = sum(int(c.shards or 1) for c in configs)
+    order = ("cfg", "shard", "k", "pos")
+    shard_of = None
+    for c in configs:
+        s = F.pmod(F.col("k") - 1, F.lit(int(c.shards or 1)))
+        shard_of = F.when(F.col("cfg") == c.cfg, s) if shard_of is None else shard_of.when(F.col("cfg") == c.cfg, s)
+    all_ids = F.array(*[F.lit(c.cfg).cast("bigint") for c in configs])
+    laid = (
+        sgd_rows(instances)
+        .withColumn("cfg", F.explode(all_ids))
+        .withColumn("shard", shard_of.cast("bigint"))
+        .repartition(max(streams, 1), "cfg", "shard")
+        .sortWithinPartitions(*order)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     model = empty_model(spark, keys)
     total = max(c.epochs for c in configs)
-    streams = sum(int(c.shards or 1) for c in configs)
     try:
+        features = laid.select("feature").distinct().count()
+        broadcast = features * len(configs) <= MAX_BROADCAST_ROWS
         for epoch in range(total):
-            active = [c for c in configs if c.epochs > epoch]
             if restart and epoch > 0:
                 break
-            shard_of = None
-            for c in active:
-                s = F.pmod(F.col("k") - 1, F.lit(int(c.shards or 1)))
-                shard_of = F.when(F.col("cfg") == c.cfg, s) if shard_of is None else shard_of.when(F.col("cfg") == c.cfg, s)
-            cfg_ids = F.array(*[F.lit(c.cfg).cast("bigint") for c in active])
-            occ = rows.withColumn("cfg", F.explode(cfg_ids)).withColumn("shard", shard_of.cast("bigint"))
-            start = occ.join(F.broadcast(model.withColumnRenamed("weight", "w0")), on=["cfg", "feature"], how="left")
-            start = start.withColumn("w0", F.coalesce("w0", F.lit(0.0)))
-            streamed = start.repartition(max(streams, 1), "cfg", "shard").sortWithinPartitions("cfg", "shard", "k", "pos")
+            active = [c for c in configs if c.epochs > epoch]
+            occ = laid
+            if len(active) < len(configs):
+                occ = laid.where(F.col("cfg").isin([c.cfg for c in active]))
+            start_w = model.withColumnRenamed("weight", "w0")
+            if broadcast:
+                start = occ.join(F.broadcast(start_w), on=["cfg", "feature"], how="left")
+            else:
+                start = occ.join(start_w, on=["cfg", "feature"], how="left").repartition(max(streams, 1), "cfg", "shard")
+            start = start.withColumn("w0", F.coalesce("w0", F.lit(0.0))).sortWithinPartitions(*order)
             params = {c.cfg: (float(c.lr), float(c.reg)) for c in active}
-            deltas = streamed.select("cfg", "shard", "k", "y", "feature", "w0").mapInPandas(sgd_pass.sgd_pass(params), _SGD_OUT)
+            deltas = start.select("cfg", "shard", "k", "y", "feature", "w0").mapInPandas(sgd_pass.sgd_pass(params), _SGD_OUT)
             mean = deltas.groupBy("cfg", "feature").agg(F.avg("delta").alias("weight"))
             model = ctx.save(merge_weights(model, mean, keys), f"epoch={epoch + 1}")
         if restart:
             epochs = _by_cfg(configs, "epochs")
             model = model.select("cfg", "feature", (F.col("weight") * epochs).alias("weight"))
     finally:
-        rows.unpersist()
+        laid.unpersist()
     return model
 
 
