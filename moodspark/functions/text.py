@@ -86,14 +86,19 @@ def _valid_code_point(cp: Column) -> Column:
     return cp.between(1, MAX_CODE_POINT) & ~cp.between(*SURROGATES)
 
 
-def _decode_piece(p: Column, names: Column) -> Column:
+def _piece_code_point(p: Column) -> Column:
+    """The code point a numeric reference names (null for other pieces; may be invalid)."""
     dec_digits = F.regexp_replace(p.substr(F.lit(3), F.length(p) - 3), "^0+", "")
     hex_digits = F.regexp_replace(p.substr(F.lit(4), F.length(p) - 4), "^0+", "")
     dec = F.when(F.length(dec_digits).between(1, 7), dec_digits.try_cast("bigint"))
     hexv = F.when(F.length(hex_digits).between(1, 6), F.conv(hex_digits, 16, 10).try_cast("bigint"))
+    return F.when(p.rlike("^&#[0-9]+;$"), dec).when(p.rlike("^&#[xX][0-9a-fA-F]+;$"), hexv)
+
+
+def _decode_piece(piece: Column, names: Column) -> Column:
+    p, cp = piece["p"], piece["cp"]
     return (
-        F.when(p.rlike("^&#[0-9]+;$") & _valid_code_point(dec), code_point_string(dec))
-        .when(p.rlike("^&#[xX][0-9a-fA-F]+;$") & _valid_code_point(hexv), code_point_string(hexv))
+        F.when(_valid_code_point(cp), code_point_string(cp))
         .when(p.rlike("^&[A-Za-z][A-Za-z0-9]*;$"), F.coalesce(F.try_element_at(names, p), p))
         .otherwise(p)
     )
@@ -106,11 +111,14 @@ def decode_entities(text: Column) -> Column:
     decoded on its own and the pieces are joined again, so ``&amp;lt;``
     becomes ``&lt;`` and never ``<``.  Named references need their semicolon;
     numeric ones must name a valid code point, else they stay as written.
-    Texts without ``&`` are returned as they are.
+    Texts without ``&`` are returned as they are.  A first pass stores each
+    piece's code point, so the UTF-8 encoding reads it instead of
+    recomputing it for every byte.
     """
     names = F.from_json(F.lit(json.dumps(NAMED_REFERENCES)), "map<string,string>")
     pieces = F.regexp_extract_all(text, F.lit(REFERENCE_PIECES), 0)
-    decoded = F.array_join(F.transform(pieces, lambda p: _decode_piece(p, names)), "")
+    numbered = F.transform(pieces, lambda p: F.struct(p.alias("p"), _piece_code_point(p).alias("cp")))
+    decoded = F.array_join(F.transform(numbered, lambda piece: _decode_piece(piece, names)), "")
     return F.when(F.instr(text, "&") == 0, text).otherwise(decoded)
 
 

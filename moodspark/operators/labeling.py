@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodspark.functions.text import clean_text, code_points
-from moodspark.operators.posts import MIN_LENGTH, is_complete, is_language
+from moodspark.functions.columns import with_columns_once
 from moodspark.functions.keys import crawl_batch
+from moodspark.functions.text import code_points, decode_entities, scrub_entities, strip_emoji, strip_url_schemes
+from moodspark.operators.posts import MIN_LENGTH, is_complete, is_language
 
 POSITIVE = "pos"
 NEGATIVE = "neg"
@@ -60,11 +61,12 @@ def strip(text: Column, markers: Column) -> Column:
 
 def match_lexicon(df: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Add ``pos_markers`` and ``neg_markers``: the markers each text contains."""
-    return df.withColumns(
+    return with_columns_once(
+        df,
         {
             "pos_markers": matched(F.col(text), lexicon.positive),
             "neg_markers": matched(F.col(text), lexicon.negative),
-        }
+        },
     )
 
 
@@ -110,14 +112,18 @@ def label_posts(posts: DataFrame, lexicon: Lexicon, min_length: int = MIN_LENGTH
         is_complete() & is_language(lang) & (code_points(F.col("text")) >= min_length)
     )
     labelled = weak_label(candidates, lexicon)
-    cleaned = clean_text(strip(F.col("text"), F.col("markers")))
+    # Each stage is added once per row; the length filter reads the result
+    # instead of repeating the cleaning chain.
+    stripped = with_columns_once(labelled, {"_stripped": strip_emoji(strip(F.col("text"), F.col("markers")))})
+    cleaned = strip_url_schemes(scrub_entities(decode_entities(F.col("_stripped"))))
     return (
-        labelled.select(
+        with_columns_once(stripped, {"text": cleaned})
+        .select(
             "id",
             "file_name",
             "line_no",
             crawl_batch(F.col("file_name")).alias("batch"),
-            cleaned.alias("text"),
+            "text",
             "label",
             "markers",
         )

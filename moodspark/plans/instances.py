@@ -12,7 +12,8 @@ from moodspark.operators import feature_stats as fs
 from moodspark.operators.labeling import label_posts
 from moodspark.plans.tables import lexicon, table
 from moodspark.sources.formats import instance_batch, parse_instance_lines, write_instances
-from moodspark.sources.jsonlines import parse_object, string_field
+from moodspark.functions.columns import with_columns_once
+from moodspark.sources.jsonlines import string_field, with_object
 from moodspark.sources.tagged import parse_tagged_lines
 
 FEATURE_SETTINGS = {"n": DEFAULT_N, "dim": DEFAULT_DIM, "hasher": "md5", "drop_last": True}
@@ -77,11 +78,10 @@ def featurize_tagged(
 
 def dataset_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per year: valid lines, classes, bytes, mean characters and mean terms."""
-    lines = table(spark, root, "tagged_lines")
-    obj = parse_object(F.col("line"))
-    text = string_field(obj, "$.text")
-    valid = lines.select(
-        F.col("file_name"), F.col("line"), text.alias("text"), string_field(obj, "$.label").alias("label")
+    lines = with_object(table(spark, root, "tagged_lines").select("file_name", "line"))
+    obj = F.col("_obj")
+    valid = with_columns_once(
+        lines, {"text": string_field(obj, "$.text"), "label": string_field(obj, "$.label")}
     ).where(F.col("text").isNotNull())
     from moodspark.functions.keys import stem_batch
 

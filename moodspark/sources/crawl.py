@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodspark.functions.keys import crawl_batch
-from moodspark.sources.jsonlines import has_key, integer_field, parse_object, string_field
+from moodspark.sources.jsonlines import has_key, integer_field, string_field, with_object
 
 CRAWL_LINE_SCHEMA = T.StructType(
     [
@@ -72,9 +72,8 @@ def decode_crawl_lines(lines: DataFrame) -> DataFrame:
     'limit' or 'other'.  ``id`` is kept only when it is a JSON integer.
     Strings are decoded exactly, with no trimming or case change.
     """
-    obj = parse_object(F.col("line"))
     return (
-        lines.select("file_name", "line_no", obj.alias("_obj"))
+        with_object(lines.select("file_name", "line_no", "line"))
         .where(F.col("_obj").isNotNull())
         .select(
             "file_name",
@@ -99,8 +98,8 @@ def classify_crawl_lines(lines: DataFrame) -> DataFrame:
     One parse serves both the kept posts and the quarantine, so a job that
     writes both outputs decodes each line once.
     """
-    obj = parse_object(F.col("line"))
-    return lines.select("file_name", "line_no", "line", obj.alias("_obj")).select(
+    parsed = with_object(lines.select("file_name", "line_no", "line"))
+    return parsed.select(
         "file_name",
         "line_no",
         "line",

@@ -13,9 +13,11 @@ from the decoded VARIANT by path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodspark.functions.columns import with_columns_once
+
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
@@ -33,6 +35,33 @@ def parse_object(line: Column) -> Column:
     return F.when(ok, first)
 
 
+def with_object(df: DataFrame, line: str = "line", out: str = "_obj") -> DataFrame:
+    """``df`` plus ``out``: the line's JSON object as in :func:`parse_object`.
+
+    Each parse runs once per row: the two parses are added first, the test
+    and the object are derived from them next, and neither step is copied
+    into the filters that read ``out`` later.
+    """
+    text = F.col(line)
+    parsed = with_columns_once(
+        df,
+        {
+            "_wrapped": F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
+            "_member_ok": F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(
+                F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+            ),
+        },
+    )
+    first = F.variant_get(F.col("_wrapped"), "$[0]", "variant")
+    second = F.variant_get(F.col("_wrapped"), "$[1]", "variant")
+    ok = (
+        F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
+        & second.isNull()
+        & F.col("_member_ok")
+    )
+    return with_columns_once(parsed, {out: F.when(ok, first)}).drop("_wrapped", "_member_ok")
+
+
 def has_key(obj: Column, key: str) -> Column:
     """True when the object has ``key``, whatever its value (JSON null included)."""
     return F.variant_get(obj, f"$.{key}", "variant").isNotNull()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodspark.functions.keys import stem_batch
-from moodspark.sources.jsonlines import parse_object, string_array_field, string_field
+from moodspark.functions.columns import with_columns_once
+from moodspark.sources.jsonlines import string_array_field, string_field, with_object
 
 
 def parse_tagged_lines(lines: DataFrame) -> DataFrame:
@@ -19,8 +20,7 @@ def parse_tagged_lines(lines: DataFrame) -> DataFrame:
     """
     obj = F.col("_obj")
     return (
-        lines.select("file_name", "line_no", parse_object(F.col("line")).alias("_obj"))
-        .select("file_name", "line_no", obj, string_field(obj, "$.text").alias("text"))
+        with_columns_once(with_object(lines.select("file_name", "line_no", "line")), {"text": string_field(obj, "$.text")})
         .where(F.col("text").isNotNull())
         .select(
             "file_name",
@@ -35,8 +35,7 @@ def parse_tagged_lines(lines: DataFrame) -> DataFrame:
 
 def count_invalid_tagged_lines(lines: DataFrame) -> DataFrame:
     """Per file, how many lines were skipped as invalid."""
-    obj = parse_object(F.col("line"))
-    valid = string_field(obj, "$.text").isNotNull()
-    return lines.groupBy("file_name").agg(
+    valid = string_field(F.col("_obj"), "$.text").isNotNull()
+    return with_object(lines.select("file_name", "line")).groupBy("file_name").agg(
         F.count("*").alias("lines"), F.count_if(~F.coalesce(valid, F.lit(False))).alias("invalid")
     )
