@@ -81,6 +81,92 @@ def class_counts(df: DataFrame, by: str = "batch", label: str = "label") -> Data
     )
 
 
+def positions(
+    df: DataFrame,
+    by: str = "batch",
+    order: list[str] | None = None,
+    label: str = "label",
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Add every position the dataset rules need, from one pass over the rows.
+
+    ``n``: position within ``by`` in ``order`` (ids); ``class_rank``: position
+    within ``(by, label)``; ``kept``: ``class_rank < minority``, the balance
+    rule; ``i``: position among the kept rows of ``by`` across both classes
+    (the split counter; only meaningful for kept rows).  Label 1 is the
+    positive class, anything else negative.
+
+    Rows are cut into chunks of ``chunk_rows`` consecutive line numbers per
+    file.  A small table of rows per (by, class, chunk) gives each chunk its
+    offsets and how many rows of each class it keeps (a chunk keeps the
+    first ones, because class ranks grow in order).  One running count per
+    class inside each chunk then yields all four positions, so the rows are
+    read once and no group larger than a chunk meets in one task.
+    """
+    order = order or ["file_name", "line_no"]
+    chunk_keys = order[:-1]
+    pos = (F.col(label) == 1).cast("int")
+    d = df.withColumns({"_chunk": F.floor(F.col(order[-1]) / chunk_rows).cast("bigint"), "_pos": F.coalesce(pos, F.lit(0))})
+    keys = [by, *chunk_keys, "_chunk"]
+    counts = d.groupBy(*keys).agg(
+        F.sum("_pos").cast("bigint").alias("_p"), (F.count("*") - F.sum("_pos")).cast("bigint").alias("_q")
+    )
+    earlier = Window.partitionBy(by).orderBy(*chunk_keys, "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(by)
+
+    def before(c: Column) -> Column:
+        return F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast("bigint")
+
+    offsets = counts.select(
+        *keys,
+        "_p",
+        "_q",
+        before(F.col("_p") + F.col("_q")).alias("_off_all"),
+        before(F.col("_p")).alias("_off_p"),
+        before(F.col("_q")).alias("_off_q"),
+        (F.least(F.sum("_p").over(whole), F.sum("_q").over(whole)) - 1).alias("_cap"),
+    )
+    quota = offsets.withColumns(
+        {
+            "_k_p": F.greatest(F.lit(0), F.least(F.col("_p"), F.col("_cap") - F.col("_off_p"))),
+            "_k_q": F.greatest(F.lit(0), F.least(F.col("_q"), F.col("_cap") - F.col("_off_q"))),
+        }
+    )
+    chunks = quota.select(
+        *keys,
+        "_off_all",
+        "_off_p",
+        "_off_q",
+        "_k_p",
+        "_k_q",
+        before(F.col("_k_p") + F.col("_k_q")).alias("_off_kept"),
+    )
+    running = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = _null_safe_join(d, chunks, keys)
+    seen_p = F.sum("_pos").over(running)
+    seen = F.count("*").over(running)
+    with_counts = joined.withColumns({"_seen_p": seen_p, "_seen_q": seen - seen_p})
+    class_rank = F.when(
+        F.col("_pos") == 1, F.col("_off_p") + F.col("_seen_p")
+    ).otherwise(F.col("_off_q") + F.col("_seen_q"))
+    kept_so_far = F.least(F.col("_seen_p"), F.col("_k_p")) + F.least(F.col("_seen_q"), F.col("_k_q"))
+    out = with_counts.withColumns(
+        {
+            "n": (F.col("_off_all") + F.col("_seen_p") + F.col("_seen_q")).cast("bigint"),
+            "class_rank": class_rank.cast("bigint"),
+            "kept": F.when(F.col("_pos") == 1, F.col("_seen_p") <= F.col("_k_p")).otherwise(
+                F.col("_seen_q") <= F.col("_k_q")
+            ),
+            "i": (F.col("_off_kept") + kept_so_far).cast("bigint"),
+        }
+    )
+    return out.drop("_chunk", "_pos", "_off_all", "_off_p", "_off_q", "_k_p", "_k_q", "_off_kept", "_seen_p", "_seen_q")
+
+
+def split_of(i: Column) -> Column:
+    return F.when((i % SPLIT_MODULUS).isin(list(TEST_SLOTS)), F.lit("test")).otherwise(F.lit("train"))
+
+
 def balance_classes(
     df: DataFrame, by: str = "batch", order: list[str] | None = None, label: str = "label"
 ) -> DataFrame:
@@ -89,14 +175,7 @@ def balance_classes(
     The strict comparison keeps one row fewer per class than it could, and a
     batch with at most one row of either class keeps nothing.
     """
-    order = order or ["file_name", "line_no"]
-    ranked = number_rows(df, [by, label], order, out="class_rank")
-    minority = class_counts(df, by, label).select(by, "minority")
-    return (
-        ranked.join(minority, on=by, how="inner")
-        .where(F.col("class_rank") < F.col("minority"))
-        .drop("minority")
-    )
+    return positions(df, by, order, label).where("kept").drop("n", "kept", "i")
 
 
 def split_train_test(
@@ -105,17 +184,15 @@ def split_train_test(
     """Number kept rows per ``by`` across both classes; ``i mod 10`` in {0, 1} is test."""
     order = order or ["file_name", "line_no"]
     numbered = number_rows(balanced, [by], order, out="i")
-    return numbered.withColumn(
-        "split",
-        F.when((F.col("i") % SPLIT_MODULUS).isin(list(TEST_SLOTS)), F.lit("test")).otherwise(F.lit("train")),
-    )
+    return numbered.withColumn("split", split_of(F.col("i")))
 
 
 def balance_and_split(
     df: DataFrame, by: str = "batch", order: list[str] | None = None, label: str = "label"
 ) -> DataFrame:
-    """:func:`balance_classes` then :func:`split_train_test`."""
-    return split_train_test(balance_classes(df, by, order, label), by, order)
+    """:func:`balance_classes` then :func:`split_train_test`, from one pass of :func:`positions`."""
+    kept = positions(df, by, order, label).where("kept").drop("n", "kept")
+    return kept.withColumn("split", split_of(F.col("i")))
 
 
 def assign_ids(df: DataFrame, by: str = "batch", order: list[str] | None = None) -> DataFrame:

@@ -185,9 +185,14 @@ def build_dataset(spark: SparkSession, root: str, out: str | None = None) -> Dat
     folder per split and year.
     """
     labelled = label_posts(table(spark, root, "tweets"), lexicon(spark, root))
-    numbered = ds.assign_ids(labelled)
-    feats = numbered.withColumn("features", featurize(F.col("text")))
-    split = ds.balance_and_split(feats)
+    placed = ds.positions(labelled).where("kept")
+    split = placed.withColumns(
+        {
+            "doc_id": F.concat_ws("-", F.col("batch"), F.col("n").cast("string")),
+            "split": ds.split_of(F.col("i")),
+            "features": featurize(F.col("text")),
+        }
+    )
     result = split.select(
         "doc_id",
         class_name(F.col("label")).alias("label"),
