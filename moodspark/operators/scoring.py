@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodspark.operators.training import MAX_BROADCAST_ROWS, sigmoid
+from moodspark.operators.training import MAX_BROADCAST_ROWS, fits_broadcast, sigmoid
 
 
 def model_side(model: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -14,8 +14,7 @@ def model_side(model: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFram
     Counting a model costs one small job; a model over the bound is joined
     by shuffling on the feature instead.
     """
-    n = model.limit(max_rows + 1).count()
-    return F.broadcast(model) if n <= max_rows else model
+    return F.broadcast(model) if fits_broadcast(model, max_rows) else model
 
 
 def score(instances: DataFrame, model: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:

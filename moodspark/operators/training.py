@@ -170,15 +170,30 @@ def _by_cfg(configs: list[Config], attr: str) -> Column:
     return expr
 
 
-def scored_occurrences(occ: DataFrame, model: DataFrame, keys: tuple[str, ...] = (), broadcast: bool = True) -> DataFrame:
-    """Occurrences with the current weight ``w`` and their row's probability ``p``."""
+def fits_broadcast(model: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``model`` has at most ``max_rows`` rows (one small counting job)."""
+    return model.limit(max_rows + 1).count() <= max_rows
+
+
+def scored_occurrences(
+    occ: DataFrame, model: DataFrame, keys: tuple[str, ...] = (), broadcast: bool | None = None
+) -> DataFrame:
+    """Occurrences with the current weight ``w`` and their row's probability ``p``.
+
+    The model is broadcast when ``broadcast`` is true, or when it is None and
+    the model's row count is within the bound; otherwise both sides shuffle.
+    """
+    if broadcast is None:
+        broadcast = fits_broadcast(model)
     m = F.broadcast(model) if broadcast else model
     joined = occ.join(m, on=[*keys, "feature"], how="left").withColumn("w", F.coalesce(F.col("weight"), F.lit(0.0)))
     row = Window.partitionBy(*ROW_KEYS, *keys)
     return joined.withColumn("p", sigmoid(F.sum(F.col("c") * F.col("w")).over(row))).drop("weight")
 
 
-def gradient_table(occ: DataFrame, model: DataFrame, keys: tuple[str, ...] = (), broadcast: bool = True) -> DataFrame:
+def gradient_table(
+    occ: DataFrame, model: DataFrame, keys: tuple[str, ...] = (), broadcast: bool | None = None
+) -> DataFrame:
     """Per feature: ``residual = sum c (y - p)``, ``n = sum c`` and ``gradient = residual / n``."""
     s = scored_occurrences(occ, model, keys, broadcast)
     return (
@@ -214,7 +229,9 @@ def merge_weights(base: DataFrame, delta: DataFrame, keys: tuple[str, ...] = ())
     )
 
 
-def batch_step(occ: DataFrame, model: DataFrame, lr, reg, keys: tuple[str, ...] = (), broadcast: bool = True) -> DataFrame:
+def batch_step(
+    occ: DataFrame, model: DataFrame, lr, reg, keys: tuple[str, ...] = (), broadcast: bool | None = None
+) -> DataFrame:
     """One batch update of ``model`` over the rows of ``occ``."""
     return apply_gradient(model, gradient_table(occ, model, keys, broadcast), lr, reg, keys)
 
