@@ -13,7 +13,7 @@ from moodspark.operators.posts import is_complete, is_language
 from moodspark.operators.scoring import apply_model as apply_model_op
 from moodspark.operators.scoring import classify as classify_col
 from moodspark.operators.scoring import probability, score
-from moodspark.plans.instances import parse_instances
+from moodspark.plans.instances import PARSE_INSTANCE_LINES_SQL, parse_instances
 from moodspark.plans.tables import table
 from moodspark.sources.formats import parse_model_lines, parse_prediction_lines, write_predictions
 
@@ -129,6 +129,48 @@ FROM prediction_lines
 """
 
 
+SCORE_INSTANCES_SQL = f"""
+WITH i AS ({PARSE_INSTANCE_LINES_SQL}),
+m AS (SELECT feature, weight FROM ({PARSE_MODEL_LINES_SQL}) WHERE run = '{DEFAULT_RUN}'),
+o AS (SELECT file_name, line_no, unnest(features) AS feature FROM i),
+s AS (SELECT o.file_name, o.line_no, sum(coalesce(m.weight, 0.0)) AS score
+      FROM o LEFT JOIN m ON o.feature = m.feature GROUP BY o.file_name, o.line_no)
+SELECT i.file_name, i.line_no, i.doc_id, i.label, coalesce(s.score, 0.0) AS score
+FROM i LEFT JOIN s ON i.file_name = s.file_name AND i.line_no = s.line_no
+"""
+
+WITH_PROBABILITY_SQL = f"""
+WITH p AS ({PARSE_PREDICTION_LINES_SQL})
+SELECT file_name, line_no, run, doc_id, score,
+       CASE WHEN score >= 0 THEN 1 / (1 + exp(-score)) ELSE exp(score) / (1 + exp(score)) END AS probability
+FROM p
+"""
+
+CLASSIFY_SQL = f"""
+WITH p AS ({PARSE_PREDICTION_LINES_SQL}),
+c AS (SELECT *, CASE WHEN score > 0.0 THEN 1 ELSE 0 END AS prediction FROM p)
+SELECT file_name, line_no, run, doc_id, score, prediction, prediction = predicted AS agrees FROM c
+"""
+
+MAJORITY_BASELINE_SQL = f"""
+WITH p AS ({PARSE_PREDICTION_LINES_SQL}),
+s AS (SELECT run, count_if(gold = 1) AS positives, count_if(gold <> 1) AS negatives,
+             count_if(gold = predicted) AS correct, count(*) AS n FROM p GROUP BY run)
+SELECT run, positives, negatives, CASE WHEN positives >= negatives THEN 1 ELSE 0 END AS majority,
+       greatest(positives, negatives) / n AS baseline, correct / n AS accuracy,
+       correct / n - greatest(positives, negatives) / n AS lift
+FROM s
+"""
+
+RANK_PREDICTIONS_SQL = f"""
+WITH p AS ({PARSE_PREDICTION_LINES_SQL})
+SELECT run, rank, doc_id, score, gold FROM (
+  SELECT run, CAST(row_number() OVER (PARTITION BY run ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+         doc_id, score, gold FROM p
+) WHERE rank <= 100
+"""
+
+
 def with_probability(spark: SparkSession, root: str) -> DataFrame:
     """Saved scores turned into probabilities of the positive class."""
     p = predictions(spark, root)

@@ -135,6 +135,36 @@ def class_counts(spark: SparkSession, root: str) -> DataFrame:
     return ds.class_counts(instances(spark, root)).select("batch", "positives", "negatives", "minority", "majority")
 
 
+PARSE_INSTANCE_LINES_SQL = r"""
+SELECT file_name, line_no, parts[1] AS doc_id,
+       CASE WHEN parts[2] = 'pos' THEN 1 ELSE 0 END AS label,
+       list_transform(parts[3:], lambda x: CAST(x AS INTEGER)) AS features
+FROM (SELECT file_name, line_no, string_split(rtrim(line, ' '), ' ') AS parts FROM instance_lines)
+"""
+
+FEATURE_FREQUENCY_SQL = f"""
+WITH i AS ({PARSE_INSTANCE_LINES_SQL}),
+o AS (SELECT file_name, line_no, unnest(features) AS feature FROM i)
+SELECT feature, count(*) AS occurrences, count(DISTINCT (file_name, line_no)) AS docs
+FROM o GROUP BY feature
+"""
+
+TOP_FEATURES_SQL = f"""
+WITH f AS ({FEATURE_FREQUENCY_SQL})
+SELECT rank, feature, occurrences FROM (
+  SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, feature) AS INTEGER) AS rank, feature, occurrences FROM f
+) WHERE rank <= 100
+"""
+
+CLASS_COUNTS_SQL = f"""
+WITH i AS ({PARSE_INSTANCE_LINES_SQL}),
+b AS (SELECT regexp_extract(file_name, '(?:^|/)([^/.]*)[^/]*$', 1) AS batch, label FROM i),
+c AS (SELECT batch, count_if(label = 1) AS positives, count_if(label <> 1) AS negatives FROM b GROUP BY batch)
+SELECT batch, positives, negatives, least(positives, negatives) AS minority, greatest(positives, negatives) AS majority
+FROM c
+"""
+
+
 def balance_classes(spark: SparkSession, root: str) -> DataFrame:
     """Equally many instances of both classes per batch, earliest lines first."""
     kept = ds.balance_classes(instances(spark, root))

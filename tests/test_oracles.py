@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from moodspark.plans import crawl, evaluation, labelling
+from moodspark.plans import crawl, evaluation, instances, labelling
 
 TABLES = ["crawl_lines", "tweets", "model_lines", "prediction_lines", "instance_lines", "tagged_lines", "lexicon"]
 
@@ -18,7 +18,16 @@ CASES = [
     (crawl.posts_by_language, crawl.POSTS_BY_LANGUAGE_SQL),
     (crawl.min_length_posts, crawl.FILTER_MIN_LENGTH_SQL),
     (labelling.strip_url_schemes, labelling.STRIP_URL_SCHEMES_SQL),
+    (instances.parse_instances, instances.PARSE_INSTANCE_LINES_SQL),
+    (instances.feature_frequency, instances.FEATURE_FREQUENCY_SQL),
+    (instances.top_features, instances.TOP_FEATURES_SQL),
+    (instances.class_counts, instances.CLASS_COUNTS_SQL),
     (evaluation.models, evaluation.PARSE_MODEL_LINES_SQL),
+    (evaluation.score_instances, evaluation.SCORE_INSTANCES_SQL),
+    (evaluation.with_probability, evaluation.WITH_PROBABILITY_SQL),
+    (evaluation.classify, evaluation.CLASSIFY_SQL),
+    (evaluation.majority_baseline, evaluation.MAJORITY_BASELINE_SQL),
+    (evaluation.rank_predictions, evaluation.RANK_PREDICTIONS_SQL),
     (evaluation.predictions, evaluation.PARSE_PREDICTION_LINES_SQL),
     (evaluation.accuracy, evaluation.ACCURACY_SQL),
     (evaluation.accuracy_by_year, evaluation.ACCURACY_BY_YEAR_SQL),
