@@ -437,7 +437,7 @@ def train_sgd_many(
     shard starts from the current model and updates after every row; then
     each touched feature moves by the mean change over the shards that
     touched it.  With ``restart`` every epoch starts from zero and the epoch
-    models are summed, the original rule.  Returns ``(cfg, feature, weight)``.
+    models are summed (the restart rule).  Returns ``(cfg, feature, weight)``.
 
     The occurrences are laid out once: repeated per configuration,
     partitioned by ``(cfg, shard)``, sorted into stream order and persisted.

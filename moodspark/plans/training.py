@@ -62,7 +62,7 @@ def train_sgd_sharded(
 
 
 def train_sgd_restart(spark: SparkSession, root: str, epochs: int = 10, lr: float = 0.002, reg: float = 0.0) -> DataFrame:
-    """Per-row model under the original rule: every epoch from zero, epoch models summed."""
+    """Per-row model under the restart rule: every epoch from zero, epoch models summed."""
     return tr.train_sgd(_instances(spark, root), epochs, lr, reg, shards=1, restart=True)
 
 
