@@ -219,6 +219,37 @@ def apply_gradient(model: DataFrame, grad: DataFrame, lr: Column | float, reg: C
     )
 
 
+def updated_model(
+    rows: list[DataFrame], model: DataFrame, lr: Column | float, reg: Column | float, keys: tuple[str, ...] = (),
+    broadcast: bool | None = None,
+) -> DataFrame:
+    """The model after one batch step over the union of ``rows`` (occurrence tables).
+
+    Same rule as :func:`gradient_table` then :func:`apply_gradient`, in one
+    aggregate: every occurrence contributes ``c (y - p)`` and ``c``, every
+    model row its weight, and a single partial-then-final aggregate by
+    feature merges them, so the step shuffles once.
+    """
+    lr = F.lit(lr) if not isinstance(lr, Column) else lr
+    reg = F.lit(reg) if not isinstance(reg, Column) else reg
+    on = [*keys, "feature"]
+    none = F.lit(None).cast("double")
+    parts = [
+        scored_occurrences(r, model, keys, broadcast).select(
+            *on, (F.col("c") * (F.col("y") - F.col("p"))).alias("_r"), F.col("c").alias("_n"), none.alias("_w")
+        )
+        for r in rows
+    ]
+    parts.append(model.select(*on, none.alias("_r"), none.alias("_n"), F.col("weight").alias("_w")))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    merged = stacked.groupBy(*on).agg(F.sum("_r").alias("_r"), F.sum("_n").alias("_n"), F.max("_w").alias("_w"))
+    w = F.coalesce(F.col("_w"), F.lit(0.0))
+    moved = w + lr * (F.col("_r") / F.col("_n") - F.lit(2.0) * reg * w)
+    return merged.select(*on, F.when(F.col("_n").isNotNull(), moved).otherwise(F.col("_w")).alias("weight"))
+
+
 def merge_weights(base: DataFrame, delta: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Add ``delta`` to ``base`` by feature; a missing side counts 0."""
     on = [*keys, "feature"]
@@ -353,8 +384,8 @@ def train_many(
     configuration with more than ``s`` steps.  Configurations that use every
     row share one scan of the persisted occurrences, each occurrence repeated
     once per configuration; sampling configurations read only their step's
-    rows from the table of :func:`write_samples`.  The two gradient tables
-    are small (one row per configuration and feature) and are stacked.
+    rows from the table of :func:`write_samples`.  Both feed the one
+    aggregate of :func:`updated_model`.
     ``on_step(step, model)`` is called after each step with the
     ``(cfg, feature, weight)`` model.
     """
@@ -380,16 +411,14 @@ def train_many(
         while step < total:
             active = [c for c in configs if c.steps > step]
             dense = [c for c in active if _dense(c)]
-            grads = []
+            parts = []
             if dense:
                 ids = F.array(*[F.lit(c.cfg).cast("bigint") for c in dense])
-                grads.append(gradient_table(occ.withColumn("cfg", F.explode(ids)), model, keys, broadcast))
+                parts.append(occ.withColumn("cfg", F.explode(ids)))
             if len(dense) < len(active):
-                rows = samples.where(F.col("step") == step).drop("step")
-                grads.append(gradient_table(rows, model, keys, broadcast))
-            grad = grads[0] if len(grads) == 1 else grads[0].unionByName(grads[1])
+                parts.append(samples.where(F.col("step") == step).drop("step"))
             lr, reg = _by_cfg(active, "lr"), _by_cfg(active, "reg")
-            moved = apply_gradient(model, grad, lr, reg, keys)
+            moved = updated_model(parts, model, lr, reg, keys, broadcast)
             model = ctx.save(moved, f"step={step + 1}")
             step += 1
             if on_step is not None:
