@@ -250,6 +250,22 @@ def updated_model(
     return merged.select(*on, F.when(F.col("_n").isNotNull(), moved).otherwise(F.col("_w")).alias("weight"))
 
 
+def mixed_model(model: DataFrame, deltas: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``model`` plus, per feature, the mean of the streams' changes (parameter mixing).
+
+    ``deltas`` holds one ``delta`` per stream and touched feature.  The
+    changes and the model rows meet in one aggregate by feature, so the
+    epoch's merge shuffles once.
+    """
+    on = [*keys, "feature"]
+    none = F.lit(None).cast("double")
+    stacked = deltas.select(*on, F.col("delta").alias("_d"), none.alias("_w")).unionByName(
+        model.select(*on, none.alias("_d"), F.col("weight").alias("_w"))
+    )
+    merged = stacked.groupBy(*on).agg(F.avg("_d").alias("_d"), F.max("_w").alias("_w"))
+    return merged.select(*on, (F.coalesce("_w", F.lit(0.0)) + F.coalesce("_d", F.lit(0.0))).alias("weight"))
+
+
 def merge_weights(base: DataFrame, delta: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Add ``delta`` to ``base`` by feature; a missing side counts 0."""
     on = [*keys, "feature"]
@@ -513,8 +529,7 @@ def train_sgd_many(
             start = start.withColumn("w0", F.coalesce("w0", F.lit(0.0))).sortWithinPartitions(*order)
             params = {c.cfg: (float(c.lr), float(c.reg)) for c in active}
             deltas = start.select("cfg", "shard", "k", "y", "feature", "w0").mapInPandas(sgd_pass.sgd_pass(params), _SGD_OUT)
-            mean = deltas.groupBy("cfg", "feature").agg(F.avg("delta").alias("weight"))
-            model = ctx.save(merge_weights(model, mean, keys), f"epoch={epoch + 1}")
+            model = ctx.save(mixed_model(model, deltas, keys), f"epoch={epoch + 1}")
         if restart:
             epochs = _by_cfg(configs, "epochs")
             model = model.select("cfg", "feature", (F.col("weight") * epochs).alias("weight"))
