@@ -51,14 +51,54 @@ def majority_baseline(pred: DataFrame, by: list[str] | None = None) -> DataFrame
     ).withColumn("lift", F.col("accuracy") - F.col("baseline"))
 
 
+# Chunk levels for counting the negatives below a score: whole units, then
+# 2**-20 units.  Both are exact floors (multiplying by a power of two is
+# exact), so they keep the order of scores and the finer one refines the
+# coarser; scores beyond +-2**40 and infinities use the scaled score itself.
+FINE_CHUNKS = float(1 << 20)
+CHUNK_LIMIT = float(1 << 40)
+
+
+def _chunk(key: Column, scale: float) -> Column:
+    scaled = key * F.lit(scale)
+    exact = key.between(-CHUNK_LIMIT, CHUNK_LIMIT)
+    return F.when(exact, F.floor(scaled).cast("double")).otherwise(scaled)
+
+
+def _negatives_below(groups: DataFrame, by: list[str], key: str) -> DataFrame:
+    """``groups`` plus ``_neg_below``: the run's negatives with a smaller key.
+
+    A running sum over all distinct keys of a run would put the run in one
+    task.  Keys are cut into two levels of order-keeping chunks instead:
+    small tables give each chunk the negatives of the chunks before it, and
+    the last running sum spans only the keys inside one fine chunk.
+    """
+    k = F.col(key)
+    g = groups.withColumns({"_c0": _chunk(k, 1.0), "_c1": _chunk(k, FINE_CHUNKS)})
+    fine = g.groupBy(*by, "_c0", "_c1").agg(F.sum("neg").alias("_n1"))
+    coarse = fine.groupBy(*by, "_c0").agg(F.sum("_n1").alias("_n0"))
+
+    def before(total: str, part: list[str], order: str) -> Column:
+        w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(total).over(w), F.lit(0.0))
+
+    coarse = coarse.select(*by, "_c0", before("_n0", by, "_c0").alias("_b0"))
+    fine = fine.select(*by, "_c0", "_c1", before("_n1", [*by, "_c0"], "_c1").alias("_b1")).join(
+        coarse, on=[*by, "_c0"]
+    )
+    placed = g.join(fine, on=[*by, "_c0", "_c1"])
+    return placed.withColumn(
+        "_neg_below", F.col("_b0") + F.col("_b1") + before("neg", [*by, "_c1"], key)
+    ).drop("_c0", "_c1", "_b0", "_b1")
+
+
 def _auc_from_groups(groups: DataFrame, by: list[str], key: str) -> DataFrame:
     """AUC from per-(by, key) class counts, keys ordered as the scores are.
 
     Each positive counts the negatives with a lower key plus half the
     negatives with the same key.
     """
-    below = Window.partitionBy(*by).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    withcum = groups.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    withcum = _negatives_below(groups, by, key)
     return (
         withcum.groupBy(*by)
         .agg(
@@ -89,8 +129,9 @@ def roc_auc(pred: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Exact ROC AUC per ``by``; ties count one half, 0.0 and -0.0 tie.
 
     Rows are first reduced to one row per distinct score and class counts
-    (a partial aggregate), then a running sum over the distinct scores of
-    each run counts the negatives below each score.
+    (a partial aggregate); then chunked running sums (see
+    :func:`_negatives_below`) count the negatives below each score without
+    putting a whole run in one task.
     """
     by = by if by is not None else ["run"]
     key = F.col("score") + F.lit(0.0)  # folds -0.0 into 0.0

@@ -157,3 +157,29 @@ def test_sweep_mixes_full_and_sampled_configs(spark):
     for c in (a, b):
         alone = weights(tr.train_many(df, [c]).where(F.col("cfg") == c.cfg))
         close(weights(both.where(F.col("cfg") == c.cfg)), alone)
+
+
+def test_roc_auc_matches_pair_count_across_chunks(spark):
+    import random
+
+    rng = random.Random(11)
+    # Scores that straddle unit and fine-chunk edges, repeat, and reach extremes.
+    pool = [0.0, -0.0, 1.0, 1.0 - 2**-21, 1.0 + 2**-21, -3.5, 2.0**41, -(2.0**45), float("inf"), float("-inf")]
+    pool += [rng.uniform(-4, 4) for _ in range(40)]
+    rows = []
+    for i in range(300):
+        s = rng.choice(pool)
+        rows.append(("r", f"d{i}", rng.randint(0, 1), s, 0))
+    rows.append(("q", "x", 1, 0.5, 0))
+    rows.append(("q", "y", 0, 0.5, 0))
+    df = spark.createDataFrame(rows, "run string, doc_id string, gold int, score double, predicted int")
+    got = {r["run"]: r["auc"] for r in roc_auc(df).collect()}
+
+    def brute(run):
+        pos = [s for (r, _, g, s, _) in rows if r == run and g == 1]
+        neg = [s for (r, _, g, s, _) in rows if r == run and g == 0]
+        wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+        return wins / (len(pos) * len(neg))
+
+    assert got["r"] == pytest.approx(brute("r"), abs=1e-12)
+    assert got["q"] == pytest.approx(0.5)
