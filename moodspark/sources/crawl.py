@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodspark.functions.keys import crawl_batch
+from moodspark.operators.datasets import number_rows
 from moodspark.sources.jsonlines import has_key, integer_field, string_field, with_object
 
 CRAWL_LINE_SCHEMA = T.StructType(
@@ -41,19 +42,20 @@ DECODED_COLUMNS = [
 def read_crawl_files(spark: SparkSession, path: str) -> DataFrame:
     """Read crawl text files (gzip or plain) into ``(file_name, line_no, line)``.
 
-    Line numbers come from each line's byte offset order within its file,
-    which needs one window per file; gzip files are not splittable, so a
-    file is one task anyway.
+    A file may be read in several splits, and splits of different files
+    share partitions in any order, so a line's place in its file is (start
+    of its split, position inside the split).  Lines are numbered per file
+    with one chunk per split (see :func:`moodspark.operators.datasets.number_rows`),
+    so a large file is numbered by as many tasks as it has splits.
     """
-    from pyspark.sql import Window
-
     raw = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return raw.select("file_name", F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+    numbered = number_rows(raw, ["file_name"], ["_split", "_pos"], out="line_no", chunk=F.col("_split"))
+    return numbered.select("file_name", "line_no", "line")
 
 
 def _kind(obj: Column) -> Column:

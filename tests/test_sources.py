@@ -85,3 +85,30 @@ def test_round_trips(spark, scratch):
     fm.write_instances(inst, f"{scratch}/inst")
     back = {r["doc_id"]: (r["label"], r["features"]) for r in fm.read_instances(spark, f"{scratch}/inst").collect()}
     assert back == {"d-1": (1, [5, 5, 6]), "d-2": (0, [])}
+
+
+def test_read_crawl_files_numbers_lines_across_splits(spark, scratch):
+    import gzip
+    import os
+
+    from moodspark.sources.crawl import read_crawl_files
+
+    folder = os.path.join(scratch, "crawl")
+    os.makedirs(folder)
+    # Made-up crawl lines for the test; one plain file large enough to be split, one gzip file.
+    plain = [f'{{"id": {i}, "text": "line {i} {"x" * (i % 37)}"}}' for i in range(1, 4001)]
+    zipped = [f'{{"id": {i}}}' for i in range(1, 301)]
+    with open(os.path.join(folder, "feed.2015-07-01-13.json"), "w") as f:
+        f.write("\n".join(plain) + "\n")
+    with gzip.open(os.path.join(folder, "feed.2015-07-01-14.json.gz"), "wt") as f:
+        f.write("\n".join(zipped) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = read_crawl_files(spark, folder)
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = {("feed.2015-07-01-13.json", i + 1): line for i, line in enumerate(plain)}
+    expected.update({("feed.2015-07-01-14.json.gz", i + 1): line for i, line in enumerate(zipped)})
+    assert got == expected
