@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodspark.functions.keys import parse_created_at, year_of
 from moodspark.functions.features import featurize
+from moodspark.functions.text import clean_text
 from moodspark.operators import metrics as mt
 from moodspark.operators import models as md
 from moodspark.operators.posts import is_complete, is_language
@@ -81,12 +82,15 @@ def apply_model(spark: SparkSession, root: str, run: str = DEFAULT_RUN, out: str
 def score_posts(tweets: DataFrame, model: DataFrame) -> DataFrame:
     """Complete English posts scored on the hashed 4-grams of their text, with a prediction.
 
-    Repeated identical rows are scored once each: a row id keeps them apart
-    through the per-row sum.
+    The text is cleaned as training text is (emoji, character references,
+    links, handles, hashtags, phone numbers, link schemes); lexicon markers
+    stay, since an unlabelled post has no polarity to strip.  Repeated
+    identical rows are scored once each: a row id keeps them apart through
+    the per-row sum.
     """
     posts = tweets.where(is_complete() & is_language("en"))
     inst = posts.select(
-        "id", "file_name", "line_no", "created_at", featurize(F.col("text")).alias("features"),
+        "id", "file_name", "line_no", "created_at", featurize(clean_text(F.col("text"))).alias("features"),
         F.monotonically_increasing_id().alias("_row"),
     )
     scored = score(inst, model)
