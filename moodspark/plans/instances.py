@@ -165,6 +165,34 @@ FROM c
 """
 
 
+KEPT_ROWS_SQL = f"""
+WITH i AS ({PARSE_INSTANCE_LINES_SQL}),
+b AS (SELECT *, regexp_extract(file_name, '(?:^|/)([^/.]*)[^/]*$', 1) AS batch FROM i),
+r AS (SELECT *, row_number() OVER (PARTITION BY batch, label ORDER BY file_name, line_no) AS class_rank,
+             least(count_if(label = 1) OVER (PARTITION BY batch),
+                   count_if(label <> 1) OVER (PARTITION BY batch)) AS minority
+      FROM b)
+SELECT *, row_number() OVER (PARTITION BY batch ORDER BY file_name, line_no) AS i
+FROM r WHERE class_rank < minority
+"""
+
+BALANCE_CLASSES_SQL = f"""
+SELECT file_name, line_no, batch, doc_id, label, class_rank FROM ({KEPT_ROWS_SQL})
+"""
+
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT file_name, line_no, batch, doc_id, label, i,
+       CASE WHEN i % 10 IN (0, 1) THEN 'test' ELSE 'train' END AS split
+FROM ({KEPT_ROWS_SQL})
+"""
+
+BALANCE_AND_SPLIT_SQL = f"""
+SELECT doc_id, batch, label, CASE WHEN i % 10 IN (0, 1) THEN 'test' ELSE 'train' END AS split,
+       features, file_name, line_no
+FROM ({KEPT_ROWS_SQL})
+"""
+
+
 def balance_classes(spark: SparkSession, root: str) -> DataFrame:
     """Equally many instances of both classes per batch, earliest lines first."""
     kept = ds.balance_classes(instances(spark, root))

@@ -73,3 +73,35 @@ def test_split_sizes_by_year(spark):
     assert sum(v[0] for v in rows.values()) == 12
     assert sum(v[1] for v in rows.values()) == sum(v[2] for v in rows.values())
     assert df.select(F.collect_set("year")).first()[0] == ["2015"]
+
+
+def test_positions_across_small_chunks_match_brute_force(spark):
+    import random
+
+    from moodspark.operators import datasets as dsx
+
+    rng = random.Random(3)
+    rows = []
+    for batch in ("b1", "b2", "b3"):
+        for f in ("f1", "f2"):
+            for line in range(1, rng.randint(4, 30)):
+                rows.append((batch, f"{batch}/{f}", line, rng.choice([0, 1, 1])))
+    df = spark.createDataFrame(rows, "batch string, file_name string, line_no bigint, label int")
+    got = {
+        (r["file_name"], r["line_no"]): (r["n"], r["class_rank"], r["kept"], r["i"])
+        for r in dsx.positions(df, chunk_rows=3).collect()
+    }
+
+    expected = {}
+    for batch in ("b1", "b2", "b3"):
+        mine = sorted((r for r in rows if r[0] == batch), key=lambda r: (r[1], r[2]))
+        pos = sum(1 for r in mine if r[3] == 1)
+        minority = min(pos, len(mine) - pos)
+        seen = {0: 0, 1: 0}
+        kept_so_far = 0
+        for n, (_, f, line, y) in enumerate(mine, start=1):
+            seen[y] += 1
+            kept = seen[y] < minority
+            kept_so_far += kept
+            expected[(f, line)] = (n, seen[y], kept, kept_so_far if kept else None)
+    assert {k: v if v[2] else v[:3] + (None,) for k, v in got.items()} == expected

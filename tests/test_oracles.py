@@ -22,6 +22,9 @@ CASES = [
     (instances.feature_frequency, instances.FEATURE_FREQUENCY_SQL),
     (instances.top_features, instances.TOP_FEATURES_SQL),
     (instances.class_counts, instances.CLASS_COUNTS_SQL),
+    (instances.balance_classes, instances.BALANCE_CLASSES_SQL),
+    (instances.split_train_test, instances.SPLIT_TRAIN_TEST_SQL),
+    (instances.balance_and_split, instances.BALANCE_AND_SPLIT_SQL),
     (evaluation.models, evaluation.PARSE_MODEL_LINES_SQL),
     (evaluation.score_instances, evaluation.SCORE_INSTANCES_SQL),
     (evaluation.with_probability, evaluation.WITH_PROBABILITY_SQL),
