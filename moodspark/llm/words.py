@@ -94,3 +94,9 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
             yield mix(np.sum(hashes[a:b] * weight[: b - a], keepdims=True) + np.uint64(b - a))
         else:
             yield hashes[:0]
+
+
+def array_slices(texts: pa.Array, size: int = 4_000_000) -> Iterator[pa.Array]:
+    """A string array in runs of about ``size`` bytes."""
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", size):
+        yield part.column("text")
