@@ -28,10 +28,13 @@ INDEPENDENT = 200.0
 #: Chance that a declared language is right.
 DECLARED = 0.9
 #: Documents that a suffix's or all documents' shares weigh in a host's, and chance of text in no known language.
-STRENGTH, UNKNOWN = 20.0, 1e-4
+STRENGTH, UNKNOWN = 20.0, 1e-12
 #: The name for text in no known language.
 NONE = "und"
 
+#: Letters A-Z in lower case; digits, signs and controls, which belong to no language, as spaces.
+_LETTERS = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower()], np.uint32)
+
 
 @dataclass(frozen=True)
 class Profiles:
@@ -42,14 +45,14 @@ class Profiles:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bin of every byte trigram (A-Z in lower case), and the text it belongs to."""
+    """The bin of every byte trigram that holds letters, and the text it belongs to."""
     data, offsets = byte_view(texts)
-    low = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint32)
+    low = _LETTERS[data]
     if len(low) < 3:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     code = (low[:-2] << np.uint32(16)) | (low[1:-1] << np.uint32(8)) | low[2:]
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    inside = owner[:-2] == owner[2:]
+    inside = (owner[:-2] == owner[2:]) & (code != 0x202020)
     bins = (code * np.uint32(2654435761)) >> np.uint32(17)
     return bins[inside].astype(np.int64), owner[:-2][inside]
 
