@@ -136,7 +136,7 @@ def token_counts(docs: DataFrame, model: str, limit: int = LIMIT, id_col: str =
     keyed = rows.withColumns({"text_key": F.xxhash64("text"), "n_bytes": F.octet_length("text").cast("long")})
     kept = "doc_id long, text_key long, n_bytes long, tokens long"
     spread = keyed.mapInArrow(_frequencies(model, common), f"{kept}, word string, times long")
-    place = F.coalesce(F.xxhash64("word"), F.xxhash64("doc_id", "text_key"))
+    place = F.when(F.col("word").isNotNull(), F.xxhash64("word")).otherwise(F.xxhash64("doc_id", "text_key"))
     met = spread.withColumn("place", place).repartition("place").drop("place").sortWithinPartitions("word")
     summed = met.mapInArrow(_rare(model), f"{kept}, copies long").groupBy("doc_id", "text_key", "n_bytes")
     summed = summed.agg(F.sum("tokens").alias("tokens"), F.sum("copies").alias("copies"))
