@@ -10,10 +10,8 @@ into a document score.
 
 from __future__ import annotations
 
-import heapq
 import re
-import zlib
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodspark.llm.store import stored
 from moodspark.llm.training import labelled_sample, learning_rows, logistic
-from moodspark.llm.words import array_slices
+from moodspark.llm.words import array_slices, shingle_sets
 
 #: Labelled documents per class to learn from, and words in a stretch that the field is trained on.
 SAMPLE, STRETCH = 2_500, 32
@@ -41,23 +40,29 @@ def word_features(word: str) -> list[str]:
     return [core, *(core[:n] + "-" for n in (4, 5, 6) if len(core) > n), *(["-" + core[-4:]] if len(core) > 4 else [])] if core else []
 
 
-def without_copies(documents: list[set[str]]) -> list[set[str]]:
-    """One document of each group of near copies: those that share their three least-hashed rare features."""
-    spread = Counter(f for d in documents for f in d)
-    seen: dict[tuple[int, ...], set[str]] = {}
-    for d in documents:
-        rare = heapq.nsmallest(3, (zlib.crc32(f.encode()) for f in d if spread[f] <= 0.05 * len(documents)))
-        seen.setdefault(tuple(rare) or (len(seen),), d)
-    return list(seen.values())
+def marking_features(sample: DataFrame) -> set[str]:
+    """Features that occur in many different toxic documents of ``sample`` and hardly in others.
 
+    Near copies, which share the three least hashes of their word shingles, count once.
+    """
 
-def marking_features(toxic: list[set[str]], clean: list[set[str]]) -> set[str]:
-    """Features that occur in many different toxic documents and hardly in others."""
-    toxic, clean = without_copies(toxic), without_copies(clean)
-    elsewhere = Counter(f for d in clean for f in d)
-    share = max(len(clean), 1) / max(len(toxic), 1)
-    least = max(LEAST, SPREAD * len(toxic))
-    return {f for f, n in Counter(f for d in toxic for f in d).items() if n >= least and n >= PRECISION * (n + elsewhere[f] / share)}
+    def describe(batches):
+        for batch in batches:
+            found = [sorted({f for w in set(t.split()) for f in word_features(w)}) for t in batch.column("text").to_pylist()]
+            keys = [s[:3].tobytes() for part in array_slices(batch.column("text")) for s in shingle_sets(part)]
+            columns = [batch.column("id"), batch.column("label"), pa.array(keys, pa.binary()), pa.array(found, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "label", "copy_key", "found"])
+
+    described = sample.mapInArrow(describe, "id long, label int, copy_key binary, found array<string>")
+    distinct = described.groupBy("label", "copy_key").agg(F.min(F.struct("id", "found")).alias("x"))
+    distinct = stored(distinct.select("label", "x.found"), "word-features")
+    number = {r.label: r["count"] for r in distinct.groupBy("label").count().collect()}
+    toxic, clean = number.get(1, 0), number.get(0, 0)
+    counts = distinct.select("label", F.explode("found").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.count_if(F.col("label") == 1).alias("n"), F.count_if(F.col("label") == 0).alias("elsewhere"))
+    expected = F.col("elsewhere") * (toxic / max(clean, 1))
+    marks = counts.where((F.col("n") >= max(LEAST, SPREAD * toxic)) & (F.col("n") >= PRECISION * (F.col("n") + expected)))
+    return {r.feature for r in marks.select("feature").collect()}  # at most each toxic document's features / (SPREAD * toxic)
 
 
 @dataclass(frozen=True)
@@ -117,14 +122,14 @@ def marginals(emission: np.ndarray, starts: np.ndarray, first: np.ndarray, step:
 def train(stretches: list[list[str]], labels: list[list[int]], rounds: int = 60) -> Field:
     """Fit the field by gradient steps on the likelihood of the labelled stretches."""
     names: dict[str, int] = {}
-    word, feature, position = [], [], 0
+    word, feature, position = array("i"), array("i"), 0
     for stretch in stretches:
         for w in stretch:
             for f in word_features(w):
                 word.append(position)
                 feature.append(names.setdefault(f, len(names)))
             position += 1
-    word, feature = np.array(word, int), np.array(feature, int)
+    word, feature = np.frombuffer(word, np.int32), np.frombuffer(feature, np.int32)
     y = np.concatenate([np.array(x, float) for x in labels])
     starts = np.r_[0, np.cumsum([len(x) for x in labels])[:-1]]
     inner = np.setdiff1d(np.arange(1, len(y)), starts)
@@ -186,24 +191,16 @@ def read_texts(texts: pa.Array, field: Field, emissions: _Emissions) -> tuple[np
 def learn(sample: DataFrame) -> Field:
     """Fit word labels, field and calibration on a bounded sample with ``id``, ``text`` and ``label``."""
 
-    def describe(batches):
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            found = [sorted({f for w in set(t.split()) for f in word_features(w)}) for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(found, pa.list_(pa.string()))], ["id", "label", "found"])
-
-    rows = sample.mapInArrow(describe, "id long, label int, found array<string>").collect()
-    marks = marking_features([set(r.found) for r in rows if r.label == 1], [set(r.found) for r in rows if r.label == 0])
-    del rows
+    marks = marking_features(sample)
 
     def stretches(batches):
-        """The stretches around the first toxic words of a text, and one from a seeded place."""
+        """The stretch around the first toxic word of a text, and one from a seeded place."""
         for batch in batches:
             out = []
             for i, text, label in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "label")), strict=True):
                 words = text.split()
                 tags = [int(label == 1 and not marks.isdisjoint(word_features(w))) for w in words] if label == 1 else [0] * len(words)
-                begins = [max(0, k - STRETCH // 2) for k in range(len(words)) if tags[k]][:2]
+                begins = [max(0, k - STRETCH // 2) for k in range(len(words)) if tags[k]][:1]
                 for at in {*begins, i * 7919 % max(1, len(words) - STRETCH)}:
                     if words:
                         out.append({"id": i, "words": words[at : at + STRETCH], "tags": tags[at : at + STRETCH]})
