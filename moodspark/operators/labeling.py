@@ -2,8 +2,8 @@
 
 The lexicon is a small table ``(marker, polarity, ord)``.  It is read once
 when the plan is built and becomes two literal arrays inside the plan, so
-matching is a per-row array filter with no join and no shuffle.  Its size is
-checked: a lexicon is a list of markers, not data that grows with the corpus.
+matching is a per-row array filter with no join and no shuffle.  A lexicon is
+a list of markers kept by hand, not data that grows with the corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from moodspark.operators.posts import MIN_LENGTH, is_complete, is_language
 
 POSITIVE = "pos"
 NEGATIVE = "neg"
-MAX_MARKERS = 10_000
 
 
 @dataclass(frozen=True)
@@ -32,9 +31,7 @@ class Lexicon:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Lexicon":
-        rows = table.select("marker", "polarity", "ord").limit(MAX_MARKERS + 1).collect()
-        if len(rows) > MAX_MARKERS:
-            raise ValueError(f"a lexicon holds at most {MAX_MARKERS} markers")
+        rows = table.select("marker", "polarity", "ord").collect()
         ordered = sorted(rows, key=lambda r: (r["polarity"], r["ord"]))
         return cls(
             positive=tuple(r["marker"] for r in ordered if r["polarity"] == POSITIVE),

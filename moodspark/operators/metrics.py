@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 QUANTILE_ACCURACY = 10_000
-AUC_SIGNIFICANT_DIGITS = 3
+#: Bins of the approximate area under the curve.
+AUC_BINS = 256
 
 
 def accuracy(pred: DataFrame, by: list[str] | None = None, gold: str = "gold", predicted: str = "predicted") -> DataFrame:
@@ -138,22 +139,22 @@ def roc_auc(pred: DataFrame, by: list[str] | None = None) -> DataFrame:
     return _auc_from_groups(_class_groups(pred, by, key), by, "_key")
 
 
-def score_bin(score: Column, digits: int = AUC_SIGNIFICANT_DIGITS) -> Column:
-    """The score rounded to ``digits`` significant digits, keeping order."""
-    mag = F.floor(F.log10(F.abs(score)))
-    scale = F.pow(F.lit(10.0), mag - (digits - 1))
-    return F.when(score == 0, F.lit(0.0)).otherwise(F.round(score / scale) * scale)
+def roc_auc_binned(pred: DataFrame, by: list[str] | None = None, bins: int = AUC_BINS) -> DataFrame:
+    """Approximate ROC AUC from scores binned at each run's own quantiles.
 
-
-def roc_auc_binned(pred: DataFrame, by: list[str] | None = None, digits: int = AUC_SIGNIFICANT_DIGITS) -> DataFrame:
-    """Approximate ROC AUC from scores binned to ``digits`` significant digits.
-
-    The number of bins per run is bounded by the digits and the exponent
-    range, not by the number of predictions; only pairs of different scores
-    inside one bin are miscounted (as ties).
+    Every bin holds about the same share of a run, wherever its scores lie, so
+    taking pairs inside a bin as ties changes the area by at most about
+    1 / (2 * bins).  A run has at most ``bins`` edges.
     """
     by = by if by is not None else ["run"]
-    return _auc_from_groups(_class_groups(pred, by, score_bin(F.col("score"), digits)), by, "_key")
+    shares = [k / bins for k in range(1, bins)]
+    edges = pred.groupBy(*by).agg(F.percentile_approx("score", shares, 10 * bins).alias("_edges"))
+    own = edges.select(*[F.col(c).alias(f"_{c}") for c in by], F.array_distinct("_edges").alias("_edges"))
+    same = F.lit(True)
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    below = F.size(F.filter("_edges", lambda e: e < F.col("score"))).cast("double")
+    return _auc_from_groups(_class_groups(pred.join(own, same), by, below), by, "_key")
 
 
 def score_quantiles(pred: DataFrame, by: list[str] | None = None, qs: tuple[float, ...] = QUANTILES) -> DataFrame:

@@ -1,8 +1,8 @@
 """Post tokenizing and token typing, as corpus-wide jobs.
 
 Tokens come from one Java regex that keeps links, emails, emoticons,
-handles, hashtags and phone numbers whole, then words, numbers, ellipses
-and single other characters.  ``posexplode`` turns them into one row per
+handles, hashtags and phone numbers whole, then numbers and times, words, and
+runs of one sign.  ``posexplode`` turns them into one row per
 token; typing is a chain of ``rlike`` tests, first match wins.
 """
 
@@ -14,23 +14,34 @@ from pyspark.sql import functions as F
 from moodspark.functions.text import EMAIL_PATTERN, HASHTAG_PATTERN, PHONE_PATTERN, USER_PATTERN, decode_entities, squeeze_runs
 
 URL_TOKEN = r"https?://\S+|www\.\S+"
-# Western emoticons (eyes, optional nose, mouth, either way round), hearts,
-# and common kaomoji.
-EMOTICON_PATTERN = (
-    r"(?:[<>]?[:;=8xX][\-o*'\x{2011}]?[)\](\[dDpP/:}{@|\\]"
-    r"|[)\](\[dDpP/:}{@|\\][\-o*'\x{2011}]?[:;=8][<>]?"
-    r"|</?3|\(?\^_?\^\)?|\(?T_T\)?|;_;|\\o/)"
-)
+
+# Emoticons stand apart from letters and digits on both sides, so they never split a word or a time.
+_FACE = r"[:;=]['’]?[\-\x{2011}^]?[)(\[\]DPpOo/|\\*3]+"  # eyes first, with or without a nose
+_TURNED = r"[)(\[\]]+[\-\x{2011}^]?[:;=]"  # mouth first
+_OTHER = r"[xX]D+|</?3+|\([\^TQ;][._]?[\^TQ;]\)|[\^TQ;][._][\^TQ;]|\^\^"
+EMOTICON_PATTERN = rf"(?<![\p{{L}}\p{{N}}])(?:{_FACE}|{_TURNED}|{_OTHER})(?![\p{{L}}\p{{N}}])"
 EMOJI_TOKEN = r"[\x{1F000}-\x{1FAFF}\x{2600}-\x{27BF}]\x{FE0F}?"
-WORD_PATTERN = (
-    r"(?:[^\W\d_](?:[^\W\d_]|['\-_])+[^\W\d_])"  # words with apostrophes or dashes
-    r"|(?:[+\-]?\d+[,/.:-]\d+[+\-]?)"  # numbers, fractions, decimals
-    r"|(?:\w+)"  # other words
-    r"|(?:\.(?:\s*\.)+)"  # ellipses
-    r"|(?:\S)"  # any other non-space character
-)
+
+# Digits keep their separators and what is glued to them: 8:30, 1,000.5, 8/10, 8pm, 50%.
+NUMBER_TOKEN = r"\p{N}+(?:[.,:/]\p{N}+)*(?:%|[\p{L}\p{M}]+)?"
+# Letters with inner apostrophes and hyphens: don't, follow-up.
+WORD_TOKEN = r"[\p{L}_][\p{L}\p{M}\p{N}_]*(?:['’\-][\p{L}\p{N}][\p{L}\p{M}\p{N}_]*)*"
+# One sign, as often as it repeats: ?, !!!, ...
+SIGN_TOKEN = r"(?<sign>[^\s\p{L}\p{N}])\k<sign>*"
+
 TOKEN_PATTERN = "(?iU)" + "|".join(
-    [URL_TOKEN, EMAIL_PATTERN, EMOTICON_PATTERN, EMOJI_TOKEN, USER_PATTERN, HASHTAG_PATTERN, PHONE_PATTERN, WORD_PATTERN]
+    [
+        URL_TOKEN,
+        EMAIL_PATTERN,
+        EMOTICON_PATTERN,
+        EMOJI_TOKEN,
+        USER_PATTERN,
+        HASHTAG_PATTERN,
+        rf"(?:{PHONE_PATTERN})(?![\p{{L}}\p{{N}}])",
+        NUMBER_TOKEN,
+        WORD_TOKEN,
+        SIGN_TOKEN,
+    ]
 )
 
 # English stopwords (the common NLTK list) plus 'rt' and 'via'.

@@ -44,7 +44,7 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Files and lines (broken lines included) per batch key of the file name."""
-    lines = table(spark, root, "crawl_lines", spread=False)
+    lines = table(spark, root, "crawl_lines")
     return (
         lines.groupBy(crawl_batch(F.col("file_name")).alias("batch"))
         .agg(F.countDistinct("file_name").alias("files"), F.count("*").alias("lines"))
@@ -79,7 +79,7 @@ def ingest_crawl(spark: SparkSession, root: str, out: str | None = None, quarant
 
 def drop_incomplete_posts(spark: SparkSession, root: str) -> DataFrame:
     """Decoded records with id, text, lang and created_at all present."""
-    return drop_incomplete(table(spark, root, "tweets", spread=False), POST_FIELDS).select(*TWEET_COLUMNS)
+    return drop_incomplete(table(spark, root, "tweets"), POST_FIELDS).select(*TWEET_COLUMNS)
 
 
 DROP_INCOMPLETE_POSTS_SQL = """
@@ -92,7 +92,7 @@ WHERE id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL AND created_at IS
 
 def english(spark: SparkSession, root: str) -> DataFrame:
     """Complete posts whose language is exactly 'en', with the batch."""
-    return english_posts(table(spark, root, "tweets", spread=False))
+    return english_posts(table(spark, root, "tweets"))
 
 
 ENGLISH_POSTS_SQL = r"""
@@ -106,7 +106,7 @@ WHERE id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL AND created_at IS
 
 def ingest_funnel_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: rows, notices, incomplete, non-English and kept posts."""
-    t = table(spark, root, "tweets", spread=False)
+    t = table(spark, root, "tweets")
     complete = is_complete()
     return t.groupBy(crawl_batch(F.col("file_name")).alias("batch")).agg(
         F.count("*").alias("rows"),
@@ -132,7 +132,7 @@ FROM tweets GROUP BY 1
 
 def posts_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Posts and distinct ids per language code (null as its own row)."""
-    t = table(spark, root, "tweets", spread=False)
+    t = table(spark, root, "tweets")
     return (
         t.where(F.col("id").isNotNull() & F.col("text").isNotNull() & F.col("created_at").isNotNull())
         .groupBy("lang")
@@ -149,7 +149,7 @@ GROUP BY lang
 
 def min_length_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts whose text has at least 20 code points."""
-    t = table(spark, root, "tweets", spread=False)
+    t = table(spark, root, "tweets")
     return filter_min_length(t.where(F.col("text").isNotNull())).select("id", "text", "lang", "file_name", "line_no")
 
 

@@ -106,7 +106,8 @@ def tweet_scores(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> Data
 def daily_positive_share(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
     """Per creation day: scored posts, predicted positives and their share."""
     scored = score_posts(table(spark, root, "tweets"), run_model(spark, root, run))
-    day = F.to_date(parse_created_at(F.col("created_at")))
+    # the UTC date, whatever the session's time zone
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(parse_created_at(F.col("created_at"))) / 86_400).cast("int"))
     return (
         scored.where(day.isNotNull())
         .groupBy(day.alias("day"))
@@ -260,7 +261,7 @@ FROM counts c LEFT JOIN pairs ON c.run = pairs.run
 
 
 def roc_auc_approx(spark: SparkSession, root: str) -> DataFrame:
-    """ROC AUC per run from scores binned to three significant digits."""
+    """ROC AUC per run from scores binned at each run's quantiles."""
     return mt.roc_auc_binned(predictions(spark, root))
 
 

@@ -96,7 +96,7 @@ def _english(spark: SparkSession, root: str) -> DataFrame:
 
 def marker_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per lexicon row: complete English posts matched, distinct ids, and conflicted posts."""
-    lex_table = table(spark, root, "lexicon", spread=False)
+    lex_table = table(spark, root, "lexicon")
     lex = lb.Lexicon.from_table(lex_table)
     m = lb.match_lexicon(_english(spark, root), lex)
     conflicted = (F.size("pos_markers") > 0) & (F.size("neg_markers") > 0)

@@ -152,7 +152,7 @@ def accuracy_by_epoch(spark: SparkSession, root: str, epochs: int = HELD_OUT_EPO
 
 def grid(spark: SparkSession, root: str) -> list[tr.Config]:
     """The configurations of the ``sweep_grid`` table (a small, fixed parameter table)."""
-    rows = table(spark, root, "sweep_grid", spread=False).limit(10_000).collect()
+    rows = table(spark, root, "sweep_grid").collect()
     return [
         tr.Config(
             cfg=int(r["config_id"]),
@@ -216,7 +216,7 @@ def best_configs(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import Window
 
     results = sweep(spark, root)
-    g = table(spark, root, "sweep_grid", spread=False)
+    g = table(spark, root, "sweep_grid")
     w = Window.partitionBy("optimizer").orderBy(F.col("accuracy").desc_nulls_last(), F.col("config_id").asc())
     best = results.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     return best.join(g.drop("optimizer"), on="config_id").select(

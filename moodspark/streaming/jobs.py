@@ -52,12 +52,12 @@ def source_path(spark: SparkSession, root: str, name: str) -> str:
     return path if _is_dir(spark, path) else path + "*"
 
 
-def read_stream(spark: SparkSession, root: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_path(spark, root, name))
-    )
+def read_stream(spark: SparkSession, root: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream; a batch takes all files that have arrived unless it is limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_path(spark, root, name))
 
 
 def _run(writer: DataStreamWriter) -> None:
@@ -138,7 +138,7 @@ def label_tweets_stream(spark: SparkSession, root: str, path: str | None = None)
     return out.select("id", "file_name", "line_no", "batch", "text", "label", "markers")
 
 
-HOURLY_SCHEMA = "hour timestamp, positive bigint, negative bigint"
+HOURLY_SCHEMA = "seen timestamp, hour timestamp, positive bigint, negative bigint"
 
 
 def labelled_hours(tweets: DataFrame, lex: Lexicon) -> DataFrame:
@@ -159,9 +159,10 @@ def labelled_hours(tweets: DataFrame, lex: Lexicon) -> DataFrame:
 def hourly_label_counts_stream(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Labelled posts per creation hour from the arriving crawl, late arrivals apart.
 
-    On-time rows feed an hourly event-time aggregate whose state the
-    watermark bounds to the 2-hour lateness limit; updated hours are written
-    per batch.  Late rows bypass the state and are appended as they come, so
+    On-time rows feed an hourly aggregate whose state a watermark bounds to the
+    2-hour lateness limit; updated hours are written per batch.  The watermark
+    follows the earlier of creation and receipt, so a post dated ahead moves it
+    no further than the crawl has come.  Late rows bypass the state and are appended as they come, so
     they are counted rather than dropped.
     """
     from moodspark.plans.tables import lexicon
@@ -170,10 +171,11 @@ def hourly_label_counts_stream(spark: SparkSession, root: str, path: str | None
     rows = labelled_hours(read_stream(spark, root, "tweets", TWEET_SCHEMA), lexicon(spark, root))
     on_time = (
         rows.where(~F.col("late"))
-        .withWatermark("created", LATENESS)
-        .groupBy(F.window("created", "1 hour").alias("w"))
+        .withColumn("seen", F.least("created", "received_at"))
+        .withWatermark("seen", LATENESS)
+        .groupBy(F.window("seen", "1 hour").alias("w"), F.date_trunc("hour", "created").alias("hour"))
         .agg(F.count_if(F.col("label") == 1).alias("positive"), F.count_if(F.col("label") == 0).alias("negative"))
-        .select(F.col("w.start").alias("hour"), "positive", "negative")
+        .select(F.col("w.start").alias("seen"), "hour", "positive", "negative")
     )
     _run(
         on_time.writeStream.outputMode("update")
@@ -186,12 +188,13 @@ def hourly_label_counts_stream(spark: SparkSession, root: str, path: str | None
         .option("path", f"{base}/late")
         .option("checkpointLocation", f"{base}/checkpoint/late")
     )
-    latest = Window.partitionBy("hour").orderBy(F.col("epoch").desc())
+    latest = Window.partitionBy("seen", "hour").orderBy(F.col("epoch").desc())
     counts = (
         _read_epochs(spark, f"{base}/on_time", HOURLY_SCHEMA)
         .withColumn("_r", F.row_number().over(latest))
         .where(F.col("_r") == 1)
-        .drop("_r", "epoch")
+        .groupBy("hour")
+        .agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
     )
     late_counts = spark.read.schema("hour timestamp").parquet(f"{base}/late").groupBy("hour").agg(
         F.count("*").alias("late")
