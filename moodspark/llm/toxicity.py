@@ -119,7 +119,7 @@ def marginals(emission: np.ndarray, starts: np.ndarray, first: np.ndarray, step:
     return both[:, 1] / both.sum(axis=1)
 
 
-def train(stretches: list[list[str]], labels: list[list[int]], rounds: int = 60) -> Field:
+def train(stretches: list[list[str]], labels: list[list[int]], rounds: int = 80) -> Field:
     """Fit the field by gradient steps on the likelihood of the labelled stretches."""
     names: dict[str, int] = {}
     word, feature, position = array("i"), array("i"), 0
@@ -145,8 +145,8 @@ def train(stretches: list[list[str]], labels: list[list[int]], rounds: int = 60)
         error = y - marginals(emission, starts, first, step)
         slope = np.bincount(feature, error[word], len(names)) - 0.05 * weights
         size, size_bias = size + slope**2, size_bias + error.sum() ** 2
-        weights = weights + 0.5 * slope / np.sqrt(size)
-        bias += 0.5 * error.sum() / size_bias**0.5
+        weights = weights + slope / np.sqrt(size)
+        bias += error.sum() / size_bias**0.5
     kept = {name: float(weights[i]) for name, i in names.items() if abs(weights[i]) > 0.05}
     return Field(kept, float(bias), first, step, np.array([0.0, 1.0, 0.0]))
 
