@@ -35,9 +35,9 @@ _EDGE = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
 
 def word_features(word: str) -> list[str]:
-    """The word in lower case without punctuation around it, its first 4 to 6 letters and its last 4."""
+    """The word in lower case without punctuation around it and its first 4 to 6 letters."""
     core = _EDGE.sub("", word).lower()
-    return [core, *(core[:n] + "-" for n in (4, 5, 6) if len(core) > n), *(["-" + core[-4:]] if len(core) > 4 else [])] if core else []
+    return [core, *(core[:n] + "-" for n in (4, 5, 6) if len(core) > n)] if core else []
 
 
 def marking_features(sample: DataFrame) -> set[str]:
@@ -119,7 +119,7 @@ def marginals(emission: np.ndarray, starts: np.ndarray, first: np.ndarray, step:
     return both[:, 1] / both.sum(axis=1)
 
 
-def train(stretches: list[list[str]], labels: list[list[int]], rounds: int = 80) -> Field:
+def train(stretches: list[list[str]], labels: list[list[int]], rounds: int = 120) -> Field:
     """Fit the field by gradient steps on the likelihood of the labelled stretches."""
     names: dict[str, int] = {}
     word, feature, position = array("i"), array("i"), 0
@@ -188,8 +188,12 @@ def read_texts(texts: pa.Array, field: Field, emissions: _Emissions) -> tuple[np
     return evidence, spans
 
 
-def learn(sample: DataFrame) -> Field:
-    """Fit word labels, field and calibration on a bounded sample with ``id``, ``text`` and ``label``."""
+def learn(sample: DataFrame, toxic_share: float = 0.5) -> Field:
+    """Fit word labels, field and calibration on a bounded sample with ``id``, ``text`` and ``label``.
+
+    ``toxic_share`` is the share of toxic documents where the scores will be
+    used; the sample may hold more of them.
+    """
 
     marks = marking_features(sample)
 
@@ -220,7 +224,10 @@ def learn(sample: DataFrame) -> Field:
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found[:, 0]), pa.array(found[:, 1])], ["label", "top", "number"])
 
     x = np.array([(r.label, 1, r.top / 10, r.number) for r in sample.mapInArrow(weigh, "label int, top double, number double").collect()])
-    return Field(field.weights, field.bias, field.first, field.step, logistic(x[:, 1:], x[:, 0]))
+    calibration = logistic(x[:, 1:], x[:, 0])
+    share, sampled = np.clip([toxic_share, x[:, 0].mean()], 1e-4, 1 - 1e-4)
+    calibration[0] += np.log(share / (1 - share)) - np.log(sampled / (1 - sampled))
+    return Field(field.weights, field.bias, field.first, field.step, calibration)
 
 
 def toxicity(text: Column, field: Field) -> Column:
@@ -253,6 +260,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{root}/documents.parquet")
     labels = spark.read.parquet(f"{root}/labels.parquet").where(learning_rows("doc_id", 5, 0))
-    field = learn(labelled_sample(docs, labels, "toxic", SAMPLE))
+    share = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    field = learn(labelled_sample(docs, labels, "toxic", SAMPLE), share)
     scored = docs.select("doc_id", (~learning_rows("doc_id", 5, 0)).alias("held_out"), toxicity(F.col("text"), field).alias("x"))
     return scored.select("doc_id", "held_out", "x.score", (F.col("x.score") >= 0.5).cast("int").alias("predicted"), "x.spans")
