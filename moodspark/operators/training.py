@@ -462,11 +462,23 @@ _SGD_OUT = T.StructType(
 cloudpickle.register_pickle_by_value(sgd_pass)
 
 
-def sgd_rows(instances: DataFrame) -> DataFrame:
-    """Rows numbered ``k`` = 1.. in (file_name, line_no) order, with their occurrences in order."""
-    numbered = number_rows(instances.select(*ROW_KEYS, "label", "features"), [], list(ROW_KEYS), out="k")
+def sgd_rows(instances: DataFrame, seed: int | None = None) -> DataFrame:
+    """Rows with a place ``k`` in the training order and a number ``deal`` that picks their shard.
+
+    Without a seed, ``k`` is 1.. in (file_name, line_no) order and shards are
+    dealt in turn.  With one, both come from the MD5 of seed, file and line, so
+    the order is random but the same on any cluster, and no numbering is needed.
+    """
+    rows = instances.select(*ROW_KEYS, "label", "features")
+    if seed is None:
+        numbered = number_rows(rows, [], list(ROW_KEYS), out="k").withColumn("deal", F.col("k") - 1)
+    else:
+        code = F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in ROW_KEYS]).cast("binary"))
+        numbered = rows.withColumns(
+            {"k": F.conv(F.substring(code, 1, 15), 16, 10).cast("bigint"), "deal": F.conv(F.substring(code, 1, 8), 16, 10).cast("bigint")}
+        )
     return numbered.select(
-        "k", F.col("label").cast("double").alias("y"), F.posexplode("features").alias("pos", "feature")
+        "k", "deal", F.col("label").cast("double").alias("y"), F.posexplode("features").alias("pos", "feature")
     )
 
 
@@ -475,6 +487,7 @@ def train_sgd_many(
     configs: list[Config],
     restart: bool = False,
     path: str | None = None,
+    order_seed: int | None = None,
 ) -> DataFrame:
     """Per-row training of several configurations, each on its own shards.
 
@@ -498,11 +511,11 @@ def train_sgd_many(
     order = ("cfg", "shard", "k", "pos")
     shard_of = None
     for c in configs:
-        s = F.pmod(F.col("k") - 1, F.lit(int(c.shards or 1)))
+        s = F.pmod(F.col("deal"), F.lit(int(c.shards or 1)))
         shard_of = F.when(F.col("cfg") == c.cfg, s) if shard_of is None else shard_of.when(F.col("cfg") == c.cfg, s)
     all_ids = F.array(*[F.lit(c.cfg).cast("bigint") for c in configs])
     laid = (
-        sgd_rows(instances)
+        sgd_rows(instances, order_seed)
         .withColumn("cfg", F.explode(all_ids))
         .withColumn("shard", shard_of.cast("bigint"))
         .repartition(max(streams, 1), "cfg", "shard")
@@ -546,7 +559,8 @@ def train_sgd(
     shards: int = 1,
     restart: bool = False,
     path: str | None = None,
+    order_seed: int | None = None,
 ) -> DataFrame:
-    """Per-row training on ``shards`` parallel shards whose changes are averaged."""
+    """Per-row training on ``shards`` parallel shards whose changes are averaged, in file order or a seeded one."""
     cfg = Config(cfg=0, optimizer="sgd", epochs=epochs, lr=lr, reg=reg, shards=shards)
-    return train_sgd_many(instances, [cfg], restart=restart, path=path).drop("cfg")
+    return train_sgd_many(instances, [cfg], restart=restart, path=path, order_seed=order_seed).drop("cfg")

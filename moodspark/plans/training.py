@@ -61,6 +61,17 @@ def train_sgd_sharded(
     return model
 
 
+def train_sgd_shuffled(
+    spark: SparkSession, root: str, shards: int = 64, seed: int = 17, epochs: int = 3, lr: float = 0.002,
+    reg: float = 0.0001, out: str | None = None,
+) -> DataFrame:
+    """Per-row model trained on rows in a seeded random order, spread over many shards."""
+    model = tr.train_sgd(_instances(spark, root), epochs, lr, reg, shards, order_seed=seed)
+    if out is not None:
+        write_model(model, out)
+    return model
+
+
 def train_sgd_restart(spark: SparkSession, root: str, epochs: int = 10, lr: float = 0.002, reg: float = 0.0) -> DataFrame:
     """Per-row model under the restart rule: every epoch from zero, epoch models summed."""
     return tr.train_sgd(_instances(spark, root), epochs, lr, reg, shards=1, restart=True)
