@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodspark.operators.training import MAX_BROADCAST_ROWS, fits_broadcast, sigmoid
+# Largest model (rows) that is broadcast for scoring.
+MAX_BROADCAST_ROWS = 4_000_000
 
 
 def model_side(model: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The model, hinted for broadcast when its row count is under ``max_rows``.
+    """The model, hinted for broadcast when it has at most ``max_rows`` rows.
 
     Counting a model costs one small job; a model over the bound is joined
     by shuffling on the feature instead.
     """
-    return F.broadcast(model) if fits_broadcast(model, max_rows) else model
+    return F.broadcast(model) if model.limit(max_rows + 1).count() <= max_rows else model
 
 
 def score(instances: DataFrame, model: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
@@ -34,7 +35,7 @@ def score(instances: DataFrame, model: DataFrame, keys: tuple[str, ...] = ("file
 
 def probability(score_col: Column) -> Column:
     """Logistic function of a score; 0 and 1 at the extremes, never null for a number."""
-    return sigmoid(score_col)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-score_col))
 
 
 def classify(score_col: Column, threshold: float = 0.0) -> Column:

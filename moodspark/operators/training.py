@@ -8,44 +8,48 @@ start of the step, every feature ``f`` that occurs in the step's rows gets
 features keep their weight.  The gradient is averaged per feature, which
 keeps rare features from being drowned by frequent ones.
 
-Layout.  Instances are exploded once into occurrences ``(row, y, feature,
-c)``, hash-partitioned by row and persisted.  A step joins the model to the
-occurrences (broadcast when its size is under a checked bound, else a
-shuffle join), sums ``c * w`` per row in a window, and aggregates residuals
-by feature with a partial and a final aggregate, so the only corpus-sized
-exchange of a step is the partially aggregated gradient.  The new model is
-written to the shared checkpoint folder and read back, which cuts lineage
-and lets a stopped run resume.
-
-Several configurations can train in one pass: ``cfg`` then prefixes the
-model key and each occurrence is repeated once per active configuration.
-
-Per-row steps (SGD) are sequential by definition.  Rows are numbered in file
-order, dealt to shards, and every shard streams its rows in order through
-``mapInPandas`` with a dictionary of the weights it touched; the shards'
-changes are averaged per feature (iterative parameter mixing).
+Layout.  Feature ids are hashed into a fixed range, so a model has a bounded
+size whatever the corpus (12 MB for a million features).  It lives on the
+driver and is broadcast to the tasks of a step; rows stay whole where they
+were read.  Tasks turn each batch of rows into sums per feature, which one
+aggregate merges.  A step therefore shuffles at most one
+row per feature and task, and neither shuffles nor sorts the corpus.
+
+Models are saved below the shared checkpoint folder after every epoch, so a
+stopped run resumes there.
+
+Per-row steps (SGD) are sequential by definition.  Rows are dealt to shards,
+every shard takes its rows in order, and the shards' changes are averaged per
+feature (iterative parameter mixing).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from contextlib import contextmanager
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from moodspark.operators import sgd_pass
+from moodspark.operators import passes
 from moodspark.operators.datasets import number_rows, sample_steps
+from moodspark.operators.passes import Model
 from moodspark.session import work_path
 
 ROW_KEYS = ("file_name", "line_no")
-MODEL_SCHEMA = T.StructType([T.StructField("feature", T.IntegerType()), T.StructField("weight", T.DoubleType())])
-# Largest model (rows) that a step broadcasts to every task; larger models
-# are joined by shuffling both sides on the feature.
-MAX_BROADCAST_ROWS = 4_000_000
-# Occurrences per partition of the written mini-batch samples (about 100 MB).
-SAMPLE_ROWS_PER_PARTITION = 4_000_000
+MODELS_SCHEMA = "cfg bigint, feature int, weight double"
+# Configurations whose models are trained and broadcast together; further ones take further passes.
+MODELS_PER_PASS = 12
+ALL_ROWS = -1
+# A task reads a sample file as a whole (about 50 MB).
+ROWS_PER_FILE = 100_000
+
+# Tasks get the passes by value, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(passes)
 
 
 @dataclass
@@ -61,234 +65,217 @@ class Config:
     shards: int | None = None
     seed: int = 17
 
+    @property
+    def share(self) -> float:
+        """The share of all rows that a step learns from."""
+        if self.optimizer != "mbsgd":
+            return 1.0
+        share = float(self.fraction if self.fraction is not None else 0.01)
+        if not 0 < share <= 1:
+            raise ValueError("fraction must lie in (0, 1]")
+        return share
+
     @property
     def steps(self) -> int:
-        """Batch steps: epochs for full batch, ``int(epochs / fraction)`` for mini-batch."""
-        if self.optimizer == "mbsgd":
-            frac = float(self.fraction if self.fraction is not None else 0.01)
-            if not 0 < frac <= 1:
-                raise ValueError("fraction must lie in (0, 1]")
-            return int(self.epochs / frac)
-        return int(self.epochs)
+        """Steps of the whole run: epochs divided by the share of rows per step, truncated."""
+        return int(self.epochs / self.share)
 
 
-@dataclass
-class TrainContext:
-    """Where a training run keeps its per-step models."""
+# -- models and their storage ----------------------------------------------------
 
-    spark: SparkSession
-    path: str
-    keep: int | None = 2
-    _written: list[str] = field(default_factory=list)
 
-    def save(self, model: DataFrame, name: str) -> DataFrame:
-        target = f"{self.path}/{name}"
-        model.write.mode("overwrite").parquet(target)
-        self._written.append(target)
-        while self.keep is not None and len(self._written) > self.keep:
-            _delete(self.spark, self._written.pop(0))
-        return self.spark.read.parquet(target)
+def _models_of(table: pa.Table, configs: list[Config]) -> dict[int, Model]:
+    """Models by configuration from ``(cfg, feature, weight)`` rows."""
+    cfg, feature, weight = (table.column(c).to_numpy() for c in ("cfg", "feature", "weight"))
+    models = {}
+    for c in configs:
+        own = np.flatnonzero(cfg == c.cfg)
+        own = own[np.argsort(feature[own])]
+        models[c.cfg] = feature[own], weight[own]
+    return models
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def _save(spark: SparkSession, models: dict[int, Model], path: str) -> DataFrame:
+    """Write models as ``(cfg, feature, weight)`` rows and return them as read back."""
+    columns = {
+        "cfg": pa.array(np.concatenate([np.full(len(ids), cfg) for cfg, (ids, _) in models.items()]), pa.int64()),
+        "feature": pa.array(np.concatenate([ids for ids, _ in models.values()]), pa.int32()),
+        "weight": pa.array(np.concatenate([weights for _, weights in models.values()]), pa.float64()),
+    }
+    spark.createDataFrame(pa.table(columns), MODELS_SCHEMA).write.mode("overwrite").parquet(path)
+    return spark.read.schema(MODELS_SCHEMA).parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    fs, target = _file_system(spark, path)
+    return bool(fs.exists(target))
 
 
 def _last_step(spark: SparkSession, path: str, total: int) -> int:
     """The highest completed step saved under ``path`` (0 when none)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, root = _file_system(spark, path)
     if not fs.exists(root):
         return 0
-    best = 0
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("step=") and name[5:].isdigit():
-            n = int(name[5:])
-            if n <= total and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                best = max(best, n)
-    return best
-
-
-def empty_model(spark: SparkSession, keys: tuple[str, ...] = ()) -> DataFrame:
-    fields = [T.StructField(k, T.LongType()) for k in keys] + list(MODEL_SCHEMA.fields)
-    return spark.createDataFrame([], T.StructType(fields))
-
-
-# -- occurrences ---------------------------------------------------------------
-
-
-def occurrences(instances: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Explode ``(file_name, line_no, label, features)`` into ``(file_name, line_no, y, feature, c)``.
-
-    ``c`` counts the feature in its row.  The result is hash-partitioned by
-    row, so per-row sums need no further exchange.
-    """
-    spark = instances.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    rows = instances.select(*ROW_KEYS, F.col("label").cast("int").alias("y"), "features").repartition(
-        n, *ROW_KEYS
-    )
-    return (
-        rows.select(*ROW_KEYS, "y", F.explode("features").alias("feature"))
-        .groupBy(*ROW_KEYS, "y", "feature")
-        .agg(F.count("*").cast("double").alias("c"))
-    )
-
-
-def persist_occurrences(instances: DataFrame, partitions: int | None = None) -> DataFrame:
-    occ = occurrences(instances, partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    occ.count()
-    return occ
+    names = [s.getPath().getName() for s in fs.listStatus(root)]
+    steps = [int(n[5:]) for n in names if n.startswith("step=") and n[5:].isdigit()]
+    return max((s for s in steps if s <= total and _exists(spark, f"{path}/step={s}/_SUCCESS")), default=0)
 
 
-def _distinct_features(occ: DataFrame) -> int:
-    return occ.select("feature").distinct().count()
+@contextmanager
+def _broadcast(spark: SparkSession, models: dict[int, Model]):
+    """Models on every executor while the block runs."""
+    sent = spark.sparkContext.broadcast(models)
+    try:
+        yield sent
+    finally:
+        sent.destroy()
 
 
-# -- one batch step ------------------------------------------------------------
+def merge_weights(base: DataFrame, delta: DataFrame) -> DataFrame:
+    """Add ``delta`` to ``base`` by feature; a missing side counts 0."""
+    both = base.select("feature", "weight").unionByName(delta.select("feature", "weight"))
+    return both.groupBy("feature").agg(F.sum("weight").alias("weight"))
 
 
-def sigmoid(score: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+# -- batch training --------------------------------------------------------------
 
 
-def _by_cfg(configs: list[Config], attr: str) -> Column:
-    expr = None
-    for c in configs:
-        v = F.lit(float(getattr(c, attr)))
-        expr = F.when(F.col("cfg") == c.cfg, v) if expr is None else expr.when(F.col("cfg") == c.cfg, v)
-    return expr
+def training_rows(instances: DataFrame) -> DataFrame:
+    """Instances as the passes read them, all in the sample of all rows."""
+    return instances.select(F.lit(ALL_ROWS).alias("draw"), F.col("label").cast("double").alias("y"), "features")
 
 
-def fits_broadcast(model: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``model`` has at most ``max_rows`` rows (one small counting job)."""
-    return model.limit(max_rows + 1).count() <= max_rows
+def _by_config(sums: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
+    """The columns after ``cfg`` by configuration."""
+    cfg, *columns = (sums.column(c).to_numpy() for c in sums.column_names)
+    return {c: tuple(column[cfg == c] for column in columns) for c in np.unique(cfg).tolist()}
 
 
-def scored_occurrences(
-    occ: DataFrame, model: DataFrame, keys: tuple[str, ...] = (), broadcast: bool | None = None
-) -> DataFrame:
-    """Occurrences with the current weight ``w`` and their row's probability ``p``.
+def _sample_sums(spark: SparkSession, path: str, sent, draws: dict[int, list[int]]) -> passes.Sums:
+    """The sums of one written sample.
 
-    The model is broadcast when ``broadcast`` is true, or when it is None and
-    the model's row count is within the bound; otherwise both sides shuffle.
+    A run has thousands of small steps, so this reads the sample's files in a
+    plain job, which starts several times faster than a query is planned.  The
+    tasks' sums are merged in a tree, so the driver gets a few models' worth.
     """
-    if broadcast is None:
-        broadcast = fits_broadcast(model)
-    m = F.broadcast(model) if broadcast else model
-    joined = occ.join(m, on=[*keys, "feature"], how="left").withColumn("w", F.coalesce(F.col("weight"), F.lit(0.0)))
-    row = Window.partitionBy(*ROW_KEYS, *keys)
-    return joined.withColumn("p", sigmoid(F.sum(F.col("c") * F.col("w")).over(row))).drop("weight")
+    files = spark.sparkContext.binaryFiles(f"{path}/*.parquet")
+    return files.mapPartitions(passes.file_pass(sent, draws)).treeReduce(passes.merged)
 
 
-def gradient_table(
-    occ: DataFrame, model: DataFrame, keys: tuple[str, ...] = (), broadcast: bool | None = None
-) -> DataFrame:
-    """Per feature: ``residual = sum c (y - p)``, ``n = sum c`` and ``gradient = residual / n``."""
-    s = scored_occurrences(occ, model, keys, broadcast)
-    return (
-        s.groupBy(*keys, "feature")
-        .agg(
-            F.sum(F.col("c") * (F.col("y") - F.col("p"))).alias("residual"),
-            F.sum("c").cast("bigint").alias("n"),
-        )
-        .withColumn("gradient", F.col("residual") / F.col("n"))
-    )
+def _feature_sums(rows: DataFrame, sent, draws: dict[int, list[int]]) -> DataFrame:
+    """``(cfg, feature, residual, n)``: sums of ``c (y - p)`` and of ``c`` over ``rows``."""
+    parts = rows.mapInArrow(passes.gradient_pass(sent, draws), passes.GRADIENT_SCHEMA)
+    return parts.groupBy("cfg", "feature").agg(F.sum("residual").alias("residual"), F.sum("n").alias("n"))
 
 
-def apply_gradient(model: DataFrame, grad: DataFrame, lr: Column | float, reg: Column | float, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Move every feature with a gradient; keep the others (lazy L2)."""
-    lr = F.lit(lr) if not isinstance(lr, Column) else lr
-    reg = F.lit(reg) if not isinstance(reg, Column) else reg
-    on = [*keys, "feature"]
-    merged = model.join(grad.select(*on, "gradient"), on=on, how="full")
-    w = F.coalesce(F.col("weight"), F.lit(0.0))
-    moved = w + lr * (F.col("gradient") - F.lit(2.0) * reg * w)
-    return merged.select(
-        *on, F.when(F.col("gradient").isNotNull(), moved).otherwise(F.col("weight")).alias("weight")
-    )
+def gradient_table(instances: DataFrame, model: DataFrame) -> DataFrame:
+    """Per feature: ``residual = sum c (y - p)``, ``n = sum c`` and ``gradient = residual / n``."""
+    start = _models_of(model.select(F.lit(0).alias("cfg"), "feature", "weight").toArrow(), [Config()])
+    sent = instances.sparkSession.sparkContext.broadcast(start)
+    sums = _feature_sums(training_rows(instances), sent, {ALL_ROWS: [0]})
+    return sums.select("feature", "residual", "n", (F.col("residual") / F.col("n")).alias("gradient"))
 
 
-def updated_model(
-    rows: list[DataFrame], model: DataFrame, lr: Column | float, reg: Column | float, keys: tuple[str, ...] = (),
-    broadcast: bool | None = None,
-) -> DataFrame:
-    """The model after one batch step over the union of ``rows`` (occurrence tables).
+def write_samples(instances: DataFrame, draws: dict[tuple[int, float], int], steps: dict[int, int], path: str) -> None:
+    """Write the rows of every step's sample to its own folder ``step=<s>``, from one pass over all rows.
 
-    Same rule as :func:`gradient_table` then :func:`apply_gradient`, in one
-    aggregate: every occurrence contributes ``c (y - p)`` and ``c``, every
-    model row its weight, and a single partial-then-final aggregate by
-    feature merges them, so the step shuffles once.
+    ``draws`` numbers the pairs of seed and fraction; ``steps`` has the steps
+    of each number.  A row is in the sample of a step by the test of
+    :func:`moodspark.operators.datasets.sample_rows`.  Rebalancing sizes the
+    files by the data: small steps share a task, a large one is split.
     """
-    lr = F.lit(lr) if not isinstance(lr, Column) else lr
-    reg = F.lit(reg) if not isinstance(reg, Column) else reg
-    on = [*keys, "feature"]
-    none = F.lit(None).cast("double")
-    parts = [
-        scored_occurrences(r, model, keys, broadcast).select(
-            *on, (F.col("c") * (F.col("y") - F.col("p"))).alias("_r"), F.col("c").alias("_n"), none.alias("_w")
-        )
-        for r in rows
+    plans = [
+        F.struct(F.lit(n).alias("draw"), sample_steps(fraction, seed, steps[n]).alias("steps"))
+        for (seed, fraction), n in draws.items()
     ]
-    parts.append(model.select(*on, none.alias("_r"), none.alias("_n"), F.col("weight").alias("_w")))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    merged = stacked.groupBy(*on).agg(F.sum("_r").alias("_r"), F.sum("_n").alias("_n"), F.max("_w").alias("_w"))
-    w = F.coalesce(F.col("_w"), F.lit(0.0))
-    moved = w + lr * (F.col("_r") / F.col("_n") - F.lit(2.0) * reg * w)
-    return merged.select(*on, F.when(F.col("_n").isNotNull(), moved).otherwise(F.col("_w")).alias("weight"))
-
-
-def mixed_model(model: DataFrame, deltas: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """``model`` plus, per feature, the mean of the streams' changes (parameter mixing).
-
-    ``deltas`` holds one ``delta`` per stream and touched feature.  The
-    changes and the model rows meet in one aggregate by feature, so the
-    epoch's merge shuffles once.
-    """
-    on = [*keys, "feature"]
-    none = F.lit(None).cast("double")
-    stacked = deltas.select(*on, F.col("delta").alias("_d"), none.alias("_w")).unionByName(
-        model.select(*on, none.alias("_d"), F.col("weight").alias("_w"))
-    )
-    merged = stacked.groupBy(*on).agg(F.avg("_d").alias("_d"), F.max("_w").alias("_w"))
-    return merged.select(*on, (F.coalesce("_w", F.lit(0.0)) + F.coalesce("_d", F.lit(0.0))).alias("weight"))
+    planned = instances.select(F.col("label").cast("double").alias("y"), "features", F.explode(F.array(*plans)).alias("plan"))
+    sampled = planned.select("plan.draw", "y", "features", F.explode("plan.steps").alias("step"))
+    files = sampled.hint("rebalance", "step").write.partitionBy("step").option("maxRecordsPerFile", ROWS_PER_FILE)
+    files.mode("overwrite").parquet(path)
 
 
-def merge_weights(base: DataFrame, delta: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``delta`` to ``base`` by feature; a missing side counts 0."""
-    on = [*keys, "feature"]
-    return (
-        base.select(*on, F.col("weight").alias("_a"))
-        .join(delta.select(*on, F.col("weight").alias("_b")), on=on, how="full")
-        .select(*on, (F.coalesce("_a", F.lit(0.0)) + F.coalesce("_b", F.lit(0.0))).alias("weight"))
-    )
+def train_models(
+    instances: DataFrame,
+    configs: list[Config],
+    start: DataFrame | None = None,
+    path: str | None = None,
+    on_epoch: Callable[[int, dict[int, Model]], None] | None = None,
+) -> tuple[dict[int, Model], DataFrame]:
+    """Train up to ``MODELS_PER_PASS`` batch configurations (``gd`` or ``mbsgd``) together.
+
+    Step ``s`` updates every configuration with more than ``s`` steps, in one
+    Spark job.  Configurations with the same rows in a step share them, and
+    sampling ones read only their step's folder of :func:`write_samples`.
+    Returns the models, and the same as a saved ``(cfg, feature, weight)``
+    table.  ``on_epoch(step, models)`` is called after each save.
+    """
+    spark = instances.sparkSession
+    path = path or work_path(spark, "train")
+    total = max(c.steps for c in configs)
+    epoch = max(round(1 / c.share) for c in configs)
+    sampling = [c for c in configs if c.share < 1]
+    draws = {key: n for n, key in enumerate(sorted({(c.seed, c.share) for c in sampling}))}
+    draw_of = {c.cfg: draws.get((c.seed, c.share), ALL_ROWS) if c.share < 1 else ALL_ROWS for c in configs}
+    step = _last_step(spark, path, total)
+    if step:
+        saved = spark.read.schema(MODELS_SCHEMA).parquet(f"{path}/step={step}")
+        models = _models_of(saved.toArrow(), configs)
+    else:
+        first = (np.array([], np.int32), np.array([], float))
+        if start is not None:
+            first = _models_of(start.select(F.lit(0).alias("cfg"), "feature", "weight").toArrow(), [Config()])[0]
+        models = {c.cfg: first for c in configs}
+        saved = None
+    rows = training_rows(instances).persist(StorageLevel.MEMORY_AND_DISK)
+    samples = f"{path}/samples"
+    try:
+        if sampling and step < total and not _exists(spark, f"{samples}/_SUCCESS"):
+            steps = {n: max(c.steps for c in sampling if draw_of[c.cfg] == n) for n in draws.values()}
+            write_samples(instances, draws, steps, samples)
+        while step < total:
+            active = {c.cfg: c for c in configs if c.steps > step}
+            learners: dict[int, list[int]] = {}
+            for cfg in active:
+                learners.setdefault(draw_of[cfg], []).append(cfg)
+            own = f"{samples}/step={step}"
+            with _broadcast(spark, {cfg: models[cfg] for cfg in active}) as sent:
+                sums = _by_config(_feature_sums(rows, sent, learners).toArrow()) if ALL_ROWS in learners else {}
+                if set(learners) - {ALL_ROWS} and _exists(spark, own):
+                    sums |= _sample_sums(spark, own, sent, learners)
+            for cfg, (features, residual, n) in sums.items():
+                models[cfg] = passes.moved(models[cfg], features, residual / n, active[cfg].lr, active[cfg].reg)
+            step += 1
+            if step % epoch == 0 or step == total:
+                saved = _save(spark, models, f"{path}/step={step}")
+                if on_epoch is not None:
+                    on_epoch(step, models)
+    finally:
+        rows.unpersist()
+    return models, saved if saved is not None else _save(spark, models, f"{path}/step=0")
 
 
-def batch_step(
-    occ: DataFrame, model: DataFrame, lr, reg, keys: tuple[str, ...] = (), broadcast: bool | None = None
-) -> DataFrame:
-    """One batch update of ``model`` over the rows of ``occ``."""
-    return apply_gradient(model, gradient_table(occ, model, keys, broadcast), lr, reg, keys)
+def train_many(instances: DataFrame, configs: list[Config]) -> DataFrame:
+    """``(cfg, feature, weight)`` of any number of batch configurations, those with like step counts together."""
+    return _union([train_models(instances, group)[1] for group in groups(configs)])
 
 
-# -- batch trainers --------------------------------------------------------------
+def groups(configs: list[Config]) -> list[list[Config]]:
+    """Configurations in groups of at most ``MODELS_PER_PASS``, longest runs first."""
+    ordered = sorted(configs, key=lambda c: (-c.steps, c.cfg))
+    return [ordered[i : i + MODELS_PER_PASS] for i in range(0, len(ordered), MODELS_PER_PASS)]
 
 
-def _broadcastable(occ: DataFrame, start: DataFrame | None, groups: int) -> bool:
-    rows = _distinct_features(occ) + (start.count() if start is not None else 0)
-    return rows * max(groups, 1) <= MAX_BROADCAST_ROWS
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
 
 
 def train_gd(
@@ -298,19 +285,15 @@ def train_gd(
     reg: float = 0.0,
     start: DataFrame | None = None,
     path: str | None = None,
-    on_epoch=None,
+    on_epoch: Callable[[int, dict[int, Model]], None] | None = None,
 ) -> DataFrame:
-    """Full-batch training: one batch step over all rows per epoch.
+    """Full-batch training: one step over all rows per epoch, from zero or from the model ``start``.
 
-    The model after every epoch is saved under ``path`` (a new folder below
-    the checkpoint root by default).  A rerun with the same ``path`` resumes
-    from the last completed epoch and gives the same result.
-    ``on_epoch(epoch, model)`` is called after each epoch.
+    A rerun with the same ``path`` resumes from the last completed epoch and
+    gives the same result.
     """
-    return train_many(
-        instances, [Config(cfg=0, optimizer="gd", epochs=epochs, lr=lr, reg=reg)], start=start, path=path,
-        on_step=on_epoch,
-    ).drop("cfg")
+    config = Config(epochs=epochs, lr=lr, reg=reg)
+    return train_models(instances, [config], start, path, on_epoch)[1].drop("cfg")
 
 
 def train_minibatch(
@@ -326,229 +309,80 @@ def train_minibatch(
     """Mini-batch training: ``int(epochs / fraction)`` steps on Bernoulli samples.
 
     Step ``s`` keeps each row with probability ``fraction``, seeded by
-    ``(seed, s)`` (see :func:`moodspark.operators.datasets.sample_rows`);
-    an empty sample changes nothing.  With ``fraction=1`` this is
-    :func:`train_gd`.
-    """
-    cfg = Config(cfg=0, optimizer="mbsgd", epochs=epochs, lr=lr, reg=reg, fraction=fraction, seed=seed)
-    return train_many(instances, [cfg], start=start, path=path).drop("cfg")
-
-
-def _dense(c: Config) -> bool:
-    """Whether every step of ``c`` uses every row."""
-    return c.optimizer != "mbsgd" or float(c.fraction if c.fraction is not None else 0.01) >= 1
-
-
-def write_samples(occ: DataFrame, configs: list[Config], path: str) -> tuple[DataFrame | None, bool]:
-    """The occurrences of every mini-batch sample, written once and ordered by step.
-
-    For each configuration that samples (``mbsgd`` with fraction below 1),
-    every row carries the steps whose sample holds it (the test of
-    :func:`moodspark.operators.datasets.in_sample`); exploding those and
-    joining them to the row-partitioned occurrences, with no exchange, gives
-    ``(file_name, line_no, y, feature, c, cfg, step)``.  The table is
-    range-partitioned on ``(step, cfg, row)`` and sorted by step inside each
-    file, so a step's filter prunes files and row groups by their statistics
-    and reads about ``fraction`` of the corpus instead of all of it; a large
-    step still spreads over many files because the row keys split it.
-    Returns the table (None when no configuration samples) and whether this
-    call wrote it; an existing complete table under ``path`` is reused.
+    ``(seed, s)``; an empty sample changes nothing.  With ``fraction=1`` this
+    is :func:`train_gd`.
     """
-    sparse = [c for c in configs if not _dense(c)]
-    if not sparse:
-        return None, False
-    spark = occ.sparkSession
-    target = f"{path}/samples"
-    made = False
-    if not _exists(spark, f"{target}/_SUCCESS"):
-        rows = occ.select(*ROW_KEYS).distinct()
-        plans = F.array(
-            *[
-                F.struct(
-                    F.lit(c.cfg).cast("bigint").alias("cfg"),
-                    sample_steps(float(c.fraction), c.seed, c.steps).alias("steps"),
-                )
-                for c in sparse
-            ]
-        )
-        schedule = rows.select(*ROW_KEYS, F.explode(plans).alias("_p")).select(
-            *ROW_KEYS, F.col("_p.cfg").alias("cfg"), F.explode("_p.steps").alias("step")
-        )
-        expected = occ.count() * sum(float(c.fraction) * c.steps for c in sparse)
-        parts = max(spark.sparkContext.defaultParallelism, int(expected // SAMPLE_ROWS_PER_PARTITION) + 1)
-        (
-            occ.join(schedule, on=list(ROW_KEYS))
-            .repartitionByRange(parts, "step", "cfg", *ROW_KEYS)
-            .sortWithinPartitions("step", "cfg")
-            .write.mode("overwrite")
-            .parquet(target)
-        )
-        made = True
-    return spark.read.parquet(target), made
-
-
-def train_many(
-    instances: DataFrame,
-    configs: list[Config],
-    start: DataFrame | None = None,
-    path: str | None = None,
-    on_step=None,
-) -> DataFrame:
-    """Train several batch configurations (``gd`` or ``mbsgd``) in one pass.
-
-    Returns ``(cfg, feature, weight)``.  Step ``s`` updates every
-    configuration with more than ``s`` steps.  Configurations that use every
-    row share one scan of the persisted occurrences, each occurrence repeated
-    once per configuration; sampling configurations read only their step's
-    rows from the table of :func:`write_samples`.  Both feed the one
-    aggregate of :func:`updated_model`.
-    ``on_step(step, model)`` is called after each step with the
-    ``(cfg, feature, weight)`` model.
-    """
-    spark = instances.sparkSession
-    keep_all = all(c.optimizer == "gd" for c in configs)
-    ctx = TrainContext(spark, path or work_path(spark, "train"), keep=None if keep_all else 2)
-    occ = persist_occurrences(instances)
-    keys = ("cfg",)
-    samples = None
-    made = False
-    try:
-        broadcast = _broadcastable(occ, start, len(configs))
-        samples, made = write_samples(occ, configs, ctx.path)
-        if start is None:
-            model = empty_model(spark, keys)
-        else:
-            ids = F.explode(F.array(*[F.lit(c.cfg).cast("bigint") for c in configs]))
-            model = start.select(ids.alias("cfg"), "feature", "weight")
-        total = max(c.steps for c in configs)
-        step = _last_step(spark, ctx.path, total)
-        if step > 0:
-            model = spark.read.parquet(f"{ctx.path}/step={step}")
-        while step < total:
-            active = [c for c in configs if c.steps > step]
-            dense = [c for c in active if _dense(c)]
-            parts = []
-            if dense:
-                ids = F.array(*[F.lit(c.cfg).cast("bigint") for c in dense])
-                parts.append(occ.withColumn("cfg", F.explode(ids)))
-            if len(dense) < len(active):
-                parts.append(samples.where(F.col("step") == step).drop("step"))
-            lr, reg = _by_cfg(active, "lr"), _by_cfg(active, "reg")
-            moved = updated_model(parts, model, lr, reg, keys, broadcast)
-            model = ctx.save(moved, f"step={step + 1}")
-            step += 1
-            if on_step is not None:
-                on_step(step, model)
-    finally:
-        occ.unpersist()
-        if made:
-            _delete(spark, f"{ctx.path}/samples")
-    return model
+    config = Config(optimizer="mbsgd", epochs=epochs, lr=lr, reg=reg, fraction=fraction, seed=seed)
+    return train_models(instances, [config], start, path)[1].drop("cfg")
 
 
-# -- per-row trainer -------------------------------------------------------------
+def correct_counts(instances: DataFrame, models: dict[int, Model]) -> list[tuple[int, int, int]]:
+    """``(cfg, rows, rows classified as labelled)`` for every model, from one pass over the rows."""
+    with _broadcast(instances.sparkSession, models) as sent:
+        counts = training_rows(instances).mapInArrow(passes.correct_pass(sent), passes.CORRECT_SCHEMA)
+        found = {r.cfg: (r.n, r.correct) for r in counts.groupBy("cfg").agg(F.sum("n").alias("n"), F.sum("correct").alias("correct")).collect()}
+    return [(cfg, *found.get(cfg, (0, 0))) for cfg in models]
 
-_SGD_OUT = T.StructType(
-    [
-        T.StructField("cfg", T.LongType()),
-        T.StructField("shard", T.LongType()),
-        T.StructField("feature", T.IntegerType()),
-        T.StructField("delta", T.DoubleType()),
-    ]
-)
 
-# The per-partition pass runs in Python workers; it is shipped by value so
-# executors need only pandas and numpy, not this package.
-cloudpickle.register_pickle_by_value(sgd_pass)
+# -- per-row training ------------------------------------------------------------
 
 
-def sgd_rows(instances: DataFrame, seed: int | None = None) -> DataFrame:
-    """Rows with a place ``k`` in the training order and a number ``deal`` that picks their shard.
+def dealt_rows(instances: DataFrame, seed: int | None = None) -> DataFrame:
+    """Rows with their place ``k`` in the training order and a number ``deal`` that picks their shard.
 
-    Without a seed, ``k`` is 1.. in (file_name, line_no) order and shards are
-    dealt in turn.  With one, both come from the MD5 of seed, file and line, so
-    the order is random but the same on any cluster, and no numbering is needed.
+    Without a seed, ``k`` is 1, 2, ... in (file_name, line_no) order and shards
+    are dealt in turn.  With one, both come from the MD5 of seed, file and line,
+    so the order is random but the same on any cluster, and needs no numbering.
     """
-    rows = instances.select(*ROW_KEYS, "label", "features")
     if seed is None:
-        numbered = number_rows(rows, [], list(ROW_KEYS), out="k").withColumn("deal", F.col("k") - 1)
+        numbered = number_rows(instances.select(*ROW_KEYS, "label", "features"), [], list(ROW_KEYS), out="k")
+        numbered = numbered.withColumn("deal", F.col("k") - 1)
     else:
         code = F.md5(F.concat_ws(":", F.lit(str(seed)), *[F.col(c).cast("string") for c in ROW_KEYS]).cast("binary"))
-        numbered = rows.withColumns(
-            {"k": F.conv(F.substring(code, 1, 15), 16, 10).cast("bigint"), "deal": F.conv(F.substring(code, 1, 8), 16, 10).cast("bigint")}
-        )
-    return numbered.select(
-        "k", "deal", F.col("label").cast("double").alias("y"), F.posexplode("features").alias("pos", "feature")
-    )
+        numbered = instances.withColumn("k", code).withColumn("deal", F.conv(F.substring("k", 1, 8), 16, 10).cast("bigint"))
+    return numbered.select("k", "deal", F.col("label").cast("double").alias("y"), "features")
 
 
-def train_sgd_many(
+def train_shards(
     instances: DataFrame,
     configs: list[Config],
     restart: bool = False,
     path: str | None = None,
     order_seed: int | None = None,
-) -> DataFrame:
+) -> tuple[dict[int, Model], DataFrame]:
     """Per-row training of several configurations, each on its own shards.
 
-    Row ``k`` belongs to shard ``(k - 1) mod shards``.  Each epoch, every
-    shard starts from the current model and updates after every row; then
-    each touched feature moves by the mean change over the shards that
-    touched it.  With ``restart`` every epoch starts from zero and the epoch
-    models are summed (the restart rule).  Returns ``(cfg, feature, weight)``.
-
-    The occurrences are laid out once: repeated per configuration,
-    partitioned by ``(cfg, shard)``, sorted into stream order and persisted.
-    An epoch then joins the model by broadcast, which keeps that layout, so
-    it neither shuffles nor sorts the corpus again; only a model above the
-    broadcast bound is joined by a shuffle, after which the streams are
-    re-partitioned and re-sorted.
+    Each epoch, every shard starts from the current model and updates after
+    every row; then each touched feature moves by the mean change over the
+    shards that touched it.  With ``restart`` every epoch starts from zero and
+    the epoch models are summed.  Rows are laid out by shard once; epochs only
+    shuffle the changes.  Returns what :func:`train_models` returns.
     """
     spark = instances.sparkSession
-    ctx = TrainContext(spark, path or work_path(spark, "sgd"))
-    keys = ("cfg",)
-    streams = sum(int(c.shards or 1) for c in configs)
-    order = ("cfg", "shard", "k", "pos")
-    shard_of = None
-    for c in configs:
-        s = F.pmod(F.col("deal"), F.lit(int(c.shards or 1)))
-        shard_of = F.when(F.col("cfg") == c.cfg, s) if shard_of is None else shard_of.when(F.col("cfg") == c.cfg, s)
-    all_ids = F.array(*[F.lit(c.cfg).cast("bigint") for c in configs])
+    path = path or work_path(spark, "shards")
+    sizes = F.array(*[F.struct(F.lit(c.cfg).cast("bigint").alias("cfg"), F.lit(int(c.shards or 1)).alias("shards")) for c in configs])
     laid = (
-        sgd_rows(instances, order_seed)
-        .withColumn("cfg", F.explode(all_ids))
-        .withColumn("shard", shard_of.cast("bigint"))
-        .repartition(max(streams, 1), "cfg", "shard")
-        .sortWithinPartitions(*order)
+        dealt_rows(instances, order_seed)
+        .withColumn("c", F.explode(sizes))
+        .select("c.cfg", F.pmod("deal", "c.shards").alias("shard"), "k", "y", "features")
+        .repartition(sum(int(c.shards or 1) for c in configs), "cfg", "shard")
+        .sortWithinPartitions("cfg", "shard", "k")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    model = empty_model(spark, keys)
-    total = max(c.epochs for c in configs)
+    models = {c.cfg: (np.array([], np.int32), np.array([], float)) for c in configs}
     try:
-        features = laid.select("feature").distinct().count()
-        broadcast = features * len(configs) <= MAX_BROADCAST_ROWS
-        for epoch in range(total):
-            if restart and epoch > 0:
-                break
-            active = [c for c in configs if c.epochs > epoch]
-            occ = laid
-            if len(active) < len(configs):
-                occ = laid.where(F.col("cfg").isin([c.cfg for c in active]))
-            start_w = model.withColumnRenamed("weight", "w0")
-            if broadcast:
-                start = occ.join(F.broadcast(start_w), on=["cfg", "feature"], how="left")
-            else:
-                start = occ.join(start_w, on=["cfg", "feature"], how="left").repartition(max(streams, 1), "cfg", "shard")
-            start = start.withColumn("w0", F.coalesce("w0", F.lit(0.0))).sortWithinPartitions(*order)
-            params = {c.cfg: (float(c.lr), float(c.reg)) for c in active}
-            deltas = start.select("cfg", "shard", "k", "y", "feature", "w0").mapInPandas(sgd_pass.sgd_pass(params), _SGD_OUT)
-            model = ctx.save(mixed_model(model, deltas, keys), f"epoch={epoch + 1}")
-        if restart:
-            epochs = _by_cfg(configs, "epochs")
-            model = model.select("cfg", "feature", (F.col("weight") * epochs).alias("weight"))
+        for epoch in range(1 if restart else max(c.epochs for c in configs)):
+            rates = {c.cfg: (c.lr, c.reg) for c in configs if c.epochs > epoch}
+            with _broadcast(spark, models) as sent:
+                changes = laid.where(F.col("cfg").isin(list(rates))).mapInArrow(passes.shard_pass(sent, rates), passes.CHANGE_SCHEMA)
+                mean = changes.groupBy("cfg", "feature").agg(F.avg("delta").alias("delta")).toArrow()
+            for cfg, (features, delta) in _by_config(mean).items():
+                models[cfg] = passes.moved(models[cfg], features, delta, 1.0, 0.0)
     finally:
         laid.unpersist()
-    return model
+    if restart:
+        models = {c.cfg: (models[c.cfg][0], models[c.cfg][1] * c.epochs) for c in configs}
+    return models, _save(spark, models, f"{path}/final")
 
 
 def train_sgd(
@@ -562,5 +396,5 @@ def train_sgd(
     order_seed: int | None = None,
 ) -> DataFrame:
     """Per-row training on ``shards`` parallel shards whose changes are averaged, in file order or a seeded one."""
-    cfg = Config(cfg=0, optimizer="sgd", epochs=epochs, lr=lr, reg=reg, shards=shards)
-    return train_sgd_many(instances, [cfg], restart=restart, path=path, order_seed=order_seed).drop("cfg")
+    config = Config(optimizer="sgd", epochs=epochs, lr=lr, reg=reg, shards=shards)
+    return train_shards(instances, [config], restart, path, order_seed)[1].drop("cfg")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodspark.operators import datasets as ds
 from moodspark.operators import training as tr
-from moodspark.operators.metrics import accuracy
 from moodspark.operators.scoring import apply_model as apply_model_op
 from moodspark.plans.evaluation import DEFAULT_RUN, run_model
 from moodspark.plans.instances import instances, parse_instances
@@ -79,14 +78,12 @@ def train_sgd_restart(spark: SparkSession, root: str, epochs: int = 10, lr: floa
 
 def gradient(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
     """One full-batch gradient of all instances under a saved run."""
-    occ = tr.occurrences(_instances(spark, root))
-    return tr.gradient_table(occ, run_model(spark, root, run))
+    return tr.gradient_table(_instances(spark, root), run_model(spark, root, run))
 
 
 def gradient_step(spark: SparkSession, root: str, run: str = DEFAULT_RUN, lr: float = 0.002, reg: float = 0.0) -> DataFrame:
     """A saved run after one more full-batch step with lazy L2 decay."""
-    occ = tr.occurrences(_instances(spark, root))
-    return tr.batch_step(occ, run_model(spark, root, run), lr, reg)
+    return continue_training(spark, root, run, 1, lr, reg)
 
 
 def continue_training(
@@ -110,13 +107,9 @@ def split_instances(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _held_out(pred: DataFrame) -> DataFrame:
-    return accuracy(pred.withColumn("_all", F.lit(1)), ["_all"], gold="gold", predicted="prediction").drop("_all")
-
-
 def train_and_evaluate(spark: SparkSession, root: str, model_out: str | None = None, predictions_out: str | None = None) -> DataFrame:
     """Train on the train split (3 epochs, lr 0.1), score the test split, compare with the majority class."""
-    data = split_instances(spark, root).persist()
+    data = split_instances(spark, root)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     model = tr.train_gd(train, HELD_OUT_EPOCHS, HELD_OUT_LR, 0.0)
@@ -139,26 +132,17 @@ def train_and_evaluate(spark: SparkSession, root: str, model_out: str | None = N
 
 
 def accuracy_by_epoch(spark: SparkSession, root: str, epochs: int = HELD_OUT_EPOCHS, lr: float = HELD_OUT_LR) -> DataFrame:
-    """Held-out accuracy of full-batch training after each epoch (a learning curve).
+    """Held-out accuracy of full-batch training after each epoch (a learning curve)."""
+    data = split_instances(spark, root)
+    test = data.where("split = 'test'")
+    curve = []
 
-    The test split is scored after every epoch inside the training loop and
-    the small per-epoch counts are kept; they are assembled at the end.
-    """
-    data = split_instances(spark, root).persist()
-    train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
-    curve: list[DataFrame] = []
+    def after_epoch(epoch: int, models: dict) -> None:
+        curve.extend((epoch, n, correct) for _, n, correct in tr.correct_counts(test, models))
 
-    def after_epoch(epoch: int, model: DataFrame) -> None:
-        pred = apply_model_op(test, model.drop("cfg"))
-        stats = pred.agg(
-            F.count("*").alias("n"), F.count_if(F.col("gold") == F.col("prediction")).alias("correct")
-        ).collect()[0]
-        curve.append((epoch, stats["n"], stats["correct"]))
-
-    tr.train_gd(train, epochs, lr, 0.0, on_epoch=after_epoch)
-    rows = [(int(e), int(n), int(c), (c / n) if n else None) for e, n, c in curve]
-    return spark.createDataFrame(rows, "epoch int, n bigint, correct bigint, accuracy double")
+    tr.train_gd(data.where("split = 'train'"), epochs, lr, 0.0, on_epoch=after_epoch)
+    counts = spark.createDataFrame(curve, "epoch int, n bigint, correct bigint")
+    return counts.withColumn("accuracy", F.try_divide("correct", "n"))
 
 
 def grid(spark: SparkSession, root: str) -> list[tr.Config]:
@@ -179,53 +163,34 @@ def grid(spark: SparkSession, root: str) -> list[tr.Config]:
     ]
 
 
-def sweep_models(train: DataFrame, configs: list[tr.Config]) -> DataFrame:
-    """``(cfg, feature, weight)`` for every configuration, batch ones trained together."""
-    batch = [c for c in configs if c.optimizer in ("gd", "mbsgd")]
-    per_row = [c for c in configs if c.optimizer == "sgd"]
-    unknown = [c.optimizer for c in configs if c.optimizer not in ("gd", "mbsgd", "sgd")]
-    if unknown:
-        raise ValueError(f"unknown optimizers: {sorted(set(unknown))}")
-    parts = []
-    if batch:
-        parts.append(tr.train_many(train, batch))
-    if per_row:
-        parts.append(tr.train_sgd_many(train, per_row))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out accuracy of every grid configuration on the same split."""
+    """Held-out accuracy of every grid configuration on the same split.
+
+    Configurations are trained and tested in groups, so any number of them
+    needs the memory of one group's models; only their counts are kept.
+    """
     configs = grid(spark, root)
-    data = split_instances(spark, root).persist()
-    train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
-    models = sweep_models(train, configs)
-    test_occ = test.select("file_name", "line_no", "label", F.explode_outer("features").alias("feature"))
-    scored = (
-        test_occ.join(models, on="feature", how="left")
-        .groupBy("file_name", "line_no", "label", "cfg")
-        .agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("score"))
-    )
-    # Rows whose features are all unknown to a configuration score 0 for it.
-    ids = [c.cfg for c in configs]
-    per_cfg = test.select("file_name", "line_no", "label", F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids])).alias("cfg"))
-    full = per_cfg.join(scored.drop("label"), on=["file_name", "line_no", "cfg"], how="left").withColumn(
-        "score", F.coalesce("score", F.lit(0.0))
-    )
-    pred = full.withColumn("prediction", (F.col("score") > 0).cast("int"))
-    acc = accuracy(pred, ["cfg"], gold="label", predicted="prediction")
-    opt = spark.createDataFrame([(c.cfg, c.optimizer) for c in configs], "cfg bigint, optimizer string")
-    return acc.join(opt, on="cfg").select(F.col("cfg").alias("config_id"), "optimizer", "n", "correct", "accuracy")
+    unknown = {c.optimizer for c in configs} - {"gd", "mbsgd", "sgd"}
+    if unknown:
+        raise ValueError(f"unknown optimizers: {sorted(unknown)}")
+    data = split_instances(spark, root).select("file_name", "line_no", "label", "features", "split").persist()
+    train, test = data.where("split = 'train'"), data.where("split = 'test'")
+    counts = []
+    for trainer, own in (
+        (tr.train_models, [c for c in configs if c.optimizer != "sgd"]),
+        (tr.train_shards, [c for c in configs if c.optimizer == "sgd"]),
+    ):
+        for group in tr.groups(own):
+            counts += tr.correct_counts(test, trainer(train, group)[0])
+    data.unpersist()
+    optimizers = {c.cfg: c.optimizer for c in configs}
+    rows = [(cfg, optimizers[cfg], n, correct) for cfg, n, correct in counts]
+    found = spark.createDataFrame(rows, "config_id bigint, optimizer string, n bigint, correct bigint")
+    return found.withColumn("accuracy", F.try_divide("correct", "n"))
 
 
 def best_configs(spark: SparkSession, root: str) -> DataFrame:
     """Best held-out accuracy per optimizer, ties by smaller config id."""
-    from pyspark.sql import Window
-
     results = sweep(spark, root)
     g = table(spark, root, "sweep_grid")
     w = Window.partitionBy("optimizer").orderBy(F.col("accuracy").desc_nulls_last(), F.col("config_id").asc())

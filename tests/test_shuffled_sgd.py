@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from moodspark.operators.sgd_pass import sigmoid
+from moodspark.operators.passes import sigmoid
 from moodspark.operators.training import train_sgd
 
 

@@ -183,3 +183,29 @@ def test_roc_auc_matches_pair_count_across_chunks(spark):
 
     assert got["r"] == pytest.approx(brute("r"), abs=1e-12)
     assert got["q"] == pytest.approx(0.5)
+
+
+def test_gradient_and_continued_training_match_a_plain_loop(spark):
+    import math
+
+    model = {1: 0.4, 2: -0.2, 50: 1.5}  # 50 occurs in no row and keeps its weight
+    start = spark.createDataFrame(list(model.items()), "feature int, weight double")
+    residual, n = {}, {}
+    for _, _, _, y, features in ROWS:
+        p = 1 / (1 + math.exp(-sum(model.get(f, 0.0) for f in features)))
+        for f in features:
+            residual[f] = residual.get(f, 0.0) + y - p
+            n[f] = n.get(f, 0) + 1
+    got = {r.feature: (r.residual, r.n, r.gradient) for r in tr.gradient_table(inst(spark), start).collect()}
+    assert got == {f: (pytest.approx(residual[f]), n[f], pytest.approx(residual[f] / n[f])) for f in n}
+    expected = model | {f: model.get(f, 0.0) + 0.5 * (residual[f] / n[f] - 0.2 * model.get(f, 0.0)) for f in n}
+    close(weights(tr.train_gd(inst(spark), 1, 0.5, 0.1, start=start)), expected)
+
+
+def test_counts_of_correct_rows_and_empty_tables(spark):
+    import numpy as np
+
+    models = {7: (np.array([1, 3]), np.array([1.0, -1.0])), 9: (np.array([], int), np.array([]))}
+    assert tr.correct_counts(inst(spark), models) == [(7, 3, 3), (9, 3, 1)]
+    assert tr.correct_counts(inst(spark, []), models) == [(7, 0, 0), (9, 0, 0)]
+    assert tr.train_gd(inst(spark, []), 2).count() == 0
