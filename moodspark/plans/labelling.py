@@ -9,7 +9,7 @@ from moodspark.functions import text as tx
 from moodspark.functions.keys import crawl_batch
 from moodspark.operators import labeling as lb
 from moodspark.operators import tokens as tk
-from moodspark.operators.posts import MIN_LENGTH, is_complete, is_language
+from moodspark.operators.posts import MIN_LENGTH, drop_incomplete, is_complete, is_language
 from moodspark.plans.tables import lexicon, table
 from moodspark.sources.posts import write_labelled
 
@@ -38,6 +38,23 @@ def lexicon_matches(spark: SparkSession, root: str) -> DataFrame:
     return m.select(*POSITION, "pos_markers", "neg_markers")
 
 
+def lexicon_coverage_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """Per language code, the share of complete posts that hold any marker, to judge other language filters."""
+    posts = drop_incomplete(table(spark, root, "tweets")).select("lang", "text")
+    found = lb.match_lexicon(posts, lexicon(spark, root))
+    matched = F.count_if((F.size("pos_markers") > 0) | (F.size("neg_markers") > 0))
+    counts = found.groupBy("lang").agg(F.count("*").alias("posts"), matched.alias("matched"))
+    return counts.withColumn("share", F.col("matched") / F.col("posts"))
+
+
+LEXICON_COVERAGE_BY_LANGUAGE_SQL = """
+SELECT lang, count(*) AS posts, count(*) FILTER (hit) AS matched, count(*) FILTER (hit) / count(*) AS share
+FROM (SELECT lang, EXISTS (SELECT 1 FROM lexicon WHERE contains(t.text, marker)) AS hit
+      FROM tweets t WHERE id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL AND created_at IS NOT NULL)
+GROUP BY lang
+"""
+
+
 def strip_markers(spark: SparkSession, root: str) -> DataFrame:
     """Post text without its matched markers, once per polarity."""
     m = lb.strip_markers(_texts(spark, root), lexicon(spark, root))

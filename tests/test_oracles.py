@@ -18,6 +18,7 @@ CASES = [
     (crawl.posts_by_language, crawl.POSTS_BY_LANGUAGE_SQL),
     (crawl.min_length_posts, crawl.FILTER_MIN_LENGTH_SQL),
     (labelling.strip_url_schemes, labelling.STRIP_URL_SCHEMES_SQL),
+    (labelling.lexicon_coverage_by_language, labelling.LEXICON_COVERAGE_BY_LANGUAGE_SQL),
     (instances.parse_instances, instances.PARSE_INSTANCE_LINES_SQL),
     (instances.feature_frequency, instances.FEATURE_FREQUENCY_SQL),
     (instances.top_features, instances.TOP_FEATURES_SQL),
