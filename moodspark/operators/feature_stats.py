@@ -13,16 +13,15 @@ DISTINCT_RSD = 0.01
 def feature_frequency(instances: DataFrame) -> DataFrame:
     """Per feature: ``occurrences`` (repeats counted) and ``docs`` (rows holding it).
 
-    Occurrences come from the features as listed, documents from each row's
-    distinct features; both feed one partial-then-final aggregate by feature,
-    so no per-row grouping is shuffled.
+    Each row's features are sorted, and the first of every run of equal ones
+    stands for the row, so one scan and one partial-then-final aggregate give
+    both counts.
     """
-    occ = instances.select(F.explode("features").alias("feature"), F.lit(1).alias("_o"), F.lit(0).alias("_d"))
-    docs = instances.select(
-        F.explode(F.array_distinct("features")).alias("feature"), F.lit(0).alias("_o"), F.lit(1).alias("_d")
-    )
-    return occ.unionByName(docs).groupBy("feature").agg(
-        F.sum("_o").cast("bigint").alias("occurrences"), F.sum("_d").cast("bigint").alias("docs")
+    rows = instances.select(F.explode(F.array(F.array_sort("features"))).alias("sorted"))
+    occurrences = rows.select(F.posexplode("sorted").alias("at", "feature"), "sorted")
+    first = (F.col("at") == 0) | ~F.col("feature").eqNullSafe(F.get("sorted", F.col("at") - 1))
+    return occurrences.select("feature", first.alias("first")).groupBy("feature").agg(
+        F.count("*").alias("occurrences"), F.count_if("first").alias("docs")
     )
 
 
