@@ -178,19 +178,10 @@ def balance_classes(
     return positions(df, by, order, label).where("kept").drop("n", "kept", "i")
 
 
-def split_train_test(
-    balanced: DataFrame, by: str = "batch", order: list[str] | None = None
-) -> DataFrame:
-    """Number kept rows per ``by`` across both classes; ``i mod 10`` in {0, 1} is test."""
-    order = order or ["file_name", "line_no"]
-    numbered = number_rows(balanced, [by], order, out="i")
-    return numbered.withColumn("split", split_of(F.col("i")))
-
-
 def balance_and_split(
     df: DataFrame, by: str = "batch", order: list[str] | None = None, label: str = "label"
 ) -> DataFrame:
-    """:func:`balance_classes` then :func:`split_train_test`, from one pass of :func:`positions`."""
+    """:func:`balance_classes`, then ``i mod 10`` in {0, 1} of the kept rows is test, from one pass of :func:`positions`."""
     kept = positions(df, by, order, label).where("kept").drop("n", "kept")
     return kept.withColumn("split", split_of(F.col("i")))
 
@@ -230,8 +221,17 @@ def shuffle_positions(df: DataFrame, seed: int = 17, keys: tuple[str, ...] = ("f
 
 
 def subsample(df: DataFrame, n: int = 1000, seed: int = 17, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Exactly ``min(n, N)`` distinct rows, each equally likely, repeatable for a seed."""
-    return shuffle_positions(df, seed, keys).where(F.col("position") <= n).drop("position")
+    """Exactly ``min(n, N)`` distinct rows, each equally likely, repeatable for a seed.
+
+    Rows per hash chunk tell which chunks can hold the first ``n`` of the
+    shuffled order; only their rows are shuffled and numbered.
+    """
+    chunk = F.shiftright(row_hash(seed, SHUFFLE_TAG, *[F.col(k) for k in keys]), HASH_CHUNK_SHIFT)
+    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = df.groupBy(chunk.alias("_chunk")).count().withColumn("_before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    last = sizes.where(F.col("_before") < n).agg(F.max("_chunk"))
+    candidates = df.where(chunk <= last.scalar())
+    return shuffle_positions(candidates, seed, keys).where(F.col("position") <= n).drop("position")
 
 
 def sample_rows(

@@ -1,8 +1,8 @@
 """Ingest jobs over the raw crawl and the decoded crawl records.
 
 Each function takes a session and the folder that holds the input tables and
-returns the job's result as a DataFrame.  ``ingest_crawl`` also writes its
-outputs when given a target folder.
+returns the job's result as a DataFrame.  The ingest jobs also write their
+outputs when given target folders.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from moodspark.functions.keys import crawl_batch
 from moodspark.operators.posts import POST_FIELDS, drop_incomplete, english_posts, filter_min_length, is_complete
 from moodspark.plans.tables import table
-from moodspark.sources.crawl import crawl_posts, decode_crawl_lines, quarantine_lines
+from moodspark.session import work_path
+from moodspark.sources.crawl import accepted, classify_crawl_lines, decode_crawl_lines, quarantine_lines, read_crawl_files, rejected
 from moodspark.sources.posts import write_posts
 
 TWEET_COLUMNS = [
@@ -58,25 +59,41 @@ FROM crawl_lines GROUP BY 1
 """
 
 
-def ingest_crawl(spark: SparkSession, root: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
-    """Complete English posts from the raw crawl, one output folder per batch hour.
+def ingest_lines(lines: DataFrame, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Complete English posts of ``(file_name, line_no, line)`` rows.
 
     With ``out`` the posts are written as JSON lines below ``out/batch=*``
     and with ``quarantine`` the rejected lines go to their own output; both
-    replace what a previous run wrote.
+    replace what a previous run wrote.  The lines are then decoded once, into
+    a table below the checkpoint folder that all outputs and the returned
+    posts read.
     """
-    lines = table(spark, root, "crawl_lines")
-    posts = crawl_posts(lines)
-    kept = posts.where(is_complete() & (F.col("lang") == "en")).select(
+    classified = classify_crawl_lines(lines)
+    if out is not None or quarantine is not None:
+        spark = lines.sparkSession
+        path = work_path(spark, "decoded-lines")
+        classified.write.parquet(path)
+        classified = spark.read.schema(classified.schema).parquet(path)
+    kept = accepted(classified).where(is_complete() & (F.col("lang") == "en")).select(
         "file_name", "line_no", "batch", "id", "text", "lang", "created_at"
     )
     if out is not None:
         write_posts(kept, out)
     if quarantine is not None:
-        quarantine_lines(lines).write.mode("overwrite").json(quarantine)
+        rejected(classified).write.mode("overwrite").json(quarantine)
     return kept
 
 
+def ingest_crawl(spark: SparkSession, root: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Complete English posts from the ``crawl_lines`` table; see :func:`ingest_lines` for the outputs."""
+    return ingest_lines(table(spark, root, "crawl_lines"), out, quarantine)
+
+
+def ingest_crawl_files(spark: SparkSession, folder: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Complete English posts from a folder of crawl files (gzip or plain JSON lines), as :func:`ingest_lines` gives them."""
+    return ingest_lines(read_crawl_files(spark, folder), out, quarantine)
+
+
 def drop_incomplete_posts(spark: SparkSession, root: str) -> DataFrame:
     """Decoded records with id, text, lang and created_at all present."""
     return drop_incomplete(table(spark, root, "tweets"), POST_FIELDS).select(*TWEET_COLUMNS)

@@ -95,45 +95,42 @@ def decode_crawl_lines(lines: DataFrame) -> DataFrame:
 
 
 def classify_crawl_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``reason``: 'malformed', 'no_text' or null when accepted.
+    """Every line with its post fields and ``reason``: 'malformed', 'no_text' or null when accepted.
 
-    One parse serves both the kept posts and the quarantine, so a job that
-    writes both outputs decodes each line once.
+    One decode serves both the kept posts and the quarantine; ``line`` stays
+    only where the line is rejected.
     """
     parsed = with_object(lines.select("file_name", "line_no", "line"))
-    return parsed.select(
+    obj = F.col("_obj")
+    fields = parsed.select(
         "file_name",
         "line_no",
         "line",
-        "_obj",
-        F.when(F.col("_obj").isNull(), "malformed")
-        .when(string_field(F.col("_obj"), "$.text").isNull(), "no_text")
-        .alias("reason"),
+        crawl_batch(F.col("file_name")).alias("batch"),
+        integer_field(obj, "$.id").alias("id"),
+        string_field(obj, "$.text").alias("text"),
+        string_field(obj, "$.lang").alias("lang"),
+        string_field(obj, "$.created_at").alias("created_at"),
+        F.when(obj.isNull(), "malformed").when(string_field(obj, "$.text").isNull(), "no_text").alias("reason"),
     )
+    return fields.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    """The rejected lines of :func:`classify_crawl_lines`, unchanged, with the reason."""
+    return classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+
+
+def accepted(classified: DataFrame) -> DataFrame:
+    """The posts of :func:`classify_crawl_lines`."""
+    return classified.where(F.col("reason").isNull()).drop("reason", "line")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines that ingestion rejects: 'malformed' (not exactly one object) or 'no_text'."""
-    return (
-        classify_crawl_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "reason", "line")
-    )
+    return rejected(classify_crawl_lines(lines))
 
 
 def crawl_posts(lines: DataFrame) -> DataFrame:
     """Decoded posts with the four post fields; notices and broken lines give no row."""
-    obj = F.col("_obj")
-    return (
-        classify_crawl_lines(lines)
-        .where(F.col("reason").isNull())
-        .select(
-            "file_name",
-            "line_no",
-            crawl_batch(F.col("file_name")).alias("batch"),
-            integer_field(obj, "$.id").alias("id"),
-            string_field(obj, "$.text").alias("text"),
-            string_field(obj, "$.lang").alias("lang"),
-            string_field(obj, "$.created_at").alias("created_at"),
-        )
-    )
+    return accepted(classify_crawl_lines(lines))

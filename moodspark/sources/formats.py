@@ -17,18 +17,22 @@ from moodspark.functions.keys import class_name, class_of, run_name, stem_batch
 
 
 def _line_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(
+    """Lines with their file, and one string column for each ``name=value`` folder level below ``path``."""
+    folders = spark.read.text(path).columns[1:]
+    schema = ", ".join(f"`{c}` string" for c in ["value", *folders])
+    return spark.read.schema(schema).text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
+        *folders,
     )
 
 
 # -- instances ---------------------------------------------------------------
 
 
-def parse_instance_lines(lines: DataFrame) -> DataFrame:
-    """``(file_name, line_no, doc_id, label, features)`` from instance lines.
+def parse_instance_lines(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``(file_name, line_no, doc_id, label, features)`` from instance lines, and the columns ``carry``.
 
     Trailing spaces are removed first, so a line without features gives an
     empty list, never a 0 feature.  Label 1 is 'pos'; anything else is 0.
@@ -40,6 +44,7 @@ def parse_instance_lines(lines: DataFrame) -> DataFrame:
         F.element_at(parts, 1).alias("doc_id"),
         class_of(F.try_element_at(parts, F.lit(2))).alias("label"),
         F.slice(parts, 3, F.greatest(F.size(parts) - 2, F.lit(0))).cast("array<int>").alias("features"),
+        *carry,
     )
 
 
@@ -64,8 +69,16 @@ def write_instances(df: DataFrame, path: str, partition_by: list[str] | None = N
 
 
 def read_instances(spark: SparkSession, path: str) -> DataFrame:
-    """Read instance text files written by :func:`write_instances` or the project's tools."""
-    return parse_instance_lines(_line_table(spark, path))
+    """Read instance text files, with the ``batch``, ``split`` and ``year`` that their folders name.
+
+    Files outside batch folders have their own name up to its first dot as
+    ``batch``; ``split`` and ``year`` are null where no folder names them.
+    Filters on columns that folders name skip the other folders.
+    """
+    lines = _line_table(spark, path)
+    missing = {"batch": instance_batch(F.col("file_name")), "split": F.lit(None).cast("string"), "year": F.lit(None).cast("string")}
+    lines = lines.withColumns({name: c for name, c in missing.items() if name not in lines.columns})
+    return parse_instance_lines(lines, ("batch", "split", "year"))
 
 
 # -- models ------------------------------------------------------------------
