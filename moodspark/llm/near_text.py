@@ -101,7 +101,8 @@ def _candidates(documents: DataFrame, floor: float) -> DataFrame:
     rows = rows.withColumn("node", F.xxhash64("tree", token(0)))
     links = None
     for depth in range(1, DEPTH + 1):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        # written first: a join with a plain table can split the rows of a large node among tasks
+        sizes = stored(rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node-sizes")
         rows = stored(rows.join(sizes, "node"), "nodes")
         small = rows.where(F.col("size") <= NODE_DOCUMENTS)
         rows = rows.where(F.col("size") > NODE_DOCUMENTS)
