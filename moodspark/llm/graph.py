@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 from moodspark.llm.store import stored
 
 
+def lowest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The lowest of the nodes ``0..n-1`` that each one reaches over the links."""
+    low = np.arange(n)
+    while True:
+        before = low.copy()
+        least = np.minimum(low[a], low[b])
+        np.minimum.at(low, a, least)
+        np.minimum.at(low, b, least)
+        low = low[low]
+        if np.array_equal(before, low):
+            return low
+
+
 def spanning_forest(n: int, left: np.ndarray, right: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Positions of the links of a maximum-weight spanning forest of nodes ``0..n-1``.
 
@@ -31,17 +44,7 @@ def spanning_forest(n: int, left: np.ndarray, right: np.ndarray, weight: np.ndar
         np.minimum.at(best, b, alive)
         taken = np.unique(best[best < len(left)])
         chosen.append(taken)
-        a, b = part[left[taken]], part[right[taken]]
-        low = np.arange(n)
-        while True:  # lowest part reachable over the links just taken
-            before = low.copy()
-            least = np.minimum(low[a], low[b])
-            np.minimum.at(low, a, least)
-            np.minimum.at(low, b, least)
-            low = low[low]
-            if np.array_equal(before, low):
-                break
-        part = low[part]
+        part = lowest_reachable(n, part[left[taken]], part[right[taken]])[part]
     return order[np.concatenate(chosen)] if chosen else np.zeros(0, dtype=np.int64)
 
 

@@ -5,8 +5,11 @@ consecutive lower-cased words.  Every tree sends each document down a path of
 minwise tokens: at each node the documents that share the next minwise token
 stay together.  A node is compared exhaustively as soon as it is small, so
 rare tokens settle after one step and common ones branch further.  Trees are
-independent, so a pair that one tree separates meets in another.  Links are
-confirmed on the full shingle sets.
+independent, so a pair that one tree separates meets in another.
+
+Links are confirmed on the full shingle sets, first those that join what looks
+alike at the lowest cost: a spanning forest per node.  Where one of them fails,
+everything it was to join is compared on the full sets.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodspark.llm.graph import components, spanning_forest
+from moodspark.llm.graph import components, lowest_reachable, spanning_forest
 from moodspark.llm.runs import mapped, pairs_within
 from moodspark.llm.store import stored
 from moodspark.llm.words import mix, shingle_sets, slices
@@ -62,7 +65,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _node_links(floor: float):
-    """Links of the most similar documents inside each node: a spanning forest of those above ``floor``."""
+    """Links of the most similar documents inside each node: a spanning forest of those above ``floor``.
+
+    ``cluster`` names the documents that a tree of the forest joins; the same
+    documents have the same name in every node.
+    """
 
     def links(table: pa.Table) -> pa.Table:
         keys = table["node"].to_numpy()
@@ -84,14 +91,18 @@ def _node_links(floor: float):
             return None
         left, right, rank = (np.concatenate(x) for x in zip(*found, strict=True))
         kept = spanning_forest(len(keys), left, right, rank)
-        a, b = ids[left[kept]], ids[right[kept]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        left, right = left[kept], right[kept]
+        low = lowest_reachable(len(keys), left, right)
+        name = np.zeros(len(keys), np.uint64)
+        np.add.at(name, low, mix(ids.astype(np.uint64)))
+        a, b = ids[left], ids[right]
+        return pa.table({"cluster": name[low[left]].view(np.int64), "a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return mapped(links, "node")
 
 
 def _candidates(documents: DataFrame, floor: float) -> DataFrame:
-    """Distinct pairs (a < b) that some tree brings together and whose sketches are alike."""
+    """Distinct links (a < b), by cluster, that some tree brings together and whose sketches are alike."""
 
     def token(depth: int) -> Column:
         """The minwise token that a tree takes at ``depth``: four bytes of the signature."""
@@ -126,7 +137,7 @@ def _candidates(documents: DataFrame, floor: float) -> DataFrame:
 
 def _compare(rows: DataFrame, floor: float) -> DataFrame:
     placed = rows.select("node", "tree", "doc_id", "minima").repartition("node").sortWithinPartitions("node")
-    return placed.mapInArrow(_node_links(floor), "a long, b long")
+    return placed.mapInArrow(_node_links(floor), "cluster long, a long, b long")
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +160,66 @@ def _confirm(percent: int):
     return confirm
 
 
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values every two sets have in common."""
+    every = np.concatenate(sets)
+    order = np.argsort(every, kind="stable")
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+    column = np.cumsum(np.r_[False, every[order][1:] != every[order][:-1]])
+    common = np.bincount(column)[column] > 1
+    owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
+    both = np.zeros((len(sets), len(sets)))
+    width = max(1, 4_000_000 // len(sets))
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, [at, at + width])
+        holds = np.zeros((len(sets), int(column[high - 1]) + 1 - at), np.float32)
+        holds[owner[low:high], column[low:high] - at] = 1
+        both += holds @ holds.T
+    return both
+
+
+def _cluster_links(percent: int):
+    """Links between the components of each cluster, from all its pairs of full sets."""
+
+    def links(table: pa.Table) -> pa.Table | None:
+        keys, ids, component = (table[c].to_numpy() for c in ("cluster", "doc_id", "component"))
+        starts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
+        found = []
+        for at, to in zip(starts[:-1], starts[1:], strict=True):
+            sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["shingles"].slice(at, to - at)]
+            size = np.array([len(s) for s in sets])
+            both = _shared(sets)
+            own = component[at:to]
+            near = (100 * both >= percent * (size[:, None] + size - both)) & (own[:, None] != own)
+            left, right = np.nonzero(np.triu(near))
+            kept = spanning_forest(to - at, left, right, np.zeros(len(left)))
+            found.append((ids[at + left[kept]], ids[at + right[kept]]))
+        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return mapped(links, "cluster", 1_000)
+
+
+def _confirmed(candidates: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links on full sets that join all documents of a cluster which any of its pairs can join."""
+    pairs = candidates.select("a", "b").distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    full = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
+    full = stored(full, "shingles")
+    sides = pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+    sides = sides.join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+    links = stored(sides.select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long"), "confirmed")
+
+    members = candidates.select("cluster", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    members = members.join(components(links), F.col("doc_id") == F.col("node"), "left")
+    members = stored(members.select("cluster", "doc_id", F.coalesce("component", "doc_id").alias("component")), "members")
+    # the one pair of a cluster of two has been checked
+    apart = members.groupBy("cluster").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    again = members.join(apart.where("n > 2 and low < high"), "cluster", "left_semi").join(full, "doc_id")
+    again = again.select("cluster", "doc_id", "component", "shingles").repartition("cluster").sortWithinPartitions("cluster")
+    return links.unionByName(stored(again.mapInArrow(_cluster_links(percent), "a long, b long"), "confirmed"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -164,14 +235,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     signed = stored(signed, "signatures")
     sets = signed.where("set_key is not null and doc_id is not null").groupBy("set_key")
     sets = stored(sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("minima").alias("minima")), "sets")
-    pairs = _candidates(sets.select(F.col("first").alias("doc_id"), "minima"), percent / 100 - SLACK)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
-    full = stored(full, "shingles")
-    sides = pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-    sides = sides.join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-    links = sides.select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long")
-    linked = components(links)
+    candidates = _candidates(sets.select(F.col("first").alias("doc_id"), "minima"), percent / 100 - SLACK)
+    linked = components(_confirmed(candidates, texts, percent))
     groups = sets.join(linked, F.col("first") == F.col("node"), "left")
     groups = groups.where("copies > 1 or component is not null")
     groups = groups.select("set_key", F.coalesce("component", "first").alias("component"))

@@ -65,6 +65,34 @@ def test_near_documents_equal_brute_force(spark):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), expected[r.doc_id], expected[r.doc_id] == r.doc_id)
 
 
+def expected_groups(texts, percent):
+    sets = {i: shingles(t) for i, t in texts.items()}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    return groups(links, sets)
+
+
+def template_family(pairs):
+    """Pages of one template, mostly 0.81 alike, in pairs that are 0.85 alike."""
+    random = np.random.default_rng(3)
+    texts = {}
+    for pair in range(pairs):
+        places = random.permutation(150)[:14] * 5 + 4
+        for page in range(2):
+            words = [f"w{i}" for i in range(754)]
+            for k in places[:2]:
+                words[k] = f"p{pair}"
+            for k in places[2 + 6 * page : 8 + 6 * page]:
+                words[k] = f"p{pair}-{page}"
+            texts[2 * pair + page] = " ".join(words)
+    return texts
+
+
+def test_pairs_are_found_among_pages_just_below_the_threshold(spark):
+    texts = template_family(60)
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected_groups(texts, 85)
+
+
 def test_a_node_that_no_path_splits_is_still_joined(spark):
     """More near copies than a node compares at once: each differs from the others in one word."""
     words = [f"w{i}" for i in range(300)]
