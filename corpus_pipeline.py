@@ -38,9 +38,14 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that sources have their target weights."""
+    """Repeat or leave out whole documents so that sources have their target weights.
+
+    A part of a document counts as a chance to take all of it, so that long
+    documents, of which the mix takes equal parts, are kept in proportion.
+    """
     taken = mix(docs).where("size > 0")
-    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
+    copies = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
     times = taken.groupBy("doc_id").agg(F.max(copies).alias("_copies")).where("_copies > 0")
     repeated = docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*docs.columns)

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import numpy as np
 
+from corpus_pipeline import mixed_sources
 from moodspark.llm.addresses import filter_addresses
 from moodspark.llm.languages import identify
 from moodspark.llm.mixing import mix
@@ -100,6 +101,13 @@ def test_mix_reaches_its_targets(spark):
         assert abs(taken[s] - target[s]) <= 200
 
 
+def test_long_documents_are_mixed_in_proportion(spark):
+    """Every document spans several shards, of which the mix takes 1.9, 0.75 and 0.375 times the words."""
+    docs = spark.range(120).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', 200000)").alias("text"), F.expr("array('a', 'b', 'c')[id % 3]").alias("source"))
+    found = {r.source: r["count"] for r in mixed_sources(spark, docs, "").groupBy("source").count().collect()}
+    assert all(abs(found.get(s, 0) - 40 * share) <= 10 for s, share in (("a", 1.875), ("b", 0.75), ("c", 0.375)))
+
+
 def test_marginals_equal_enumeration():
     random = np.random.default_rng(4)
     emission, first, step = random.normal(size=9), random.normal(size=2), random.normal(size=(2, 2))
