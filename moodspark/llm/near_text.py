@@ -32,8 +32,8 @@ TREES, DEPTH = 10, 12
 NODE_DOCUMENTS = 128
 #: Minwise values per document; a path uses them in full, a comparison their last byte.
 SKETCH = 128
-#: Shared reference documents in every part of a node that no path splits.
-ANCHORS = 8
+#: Shared reference documents in every part of a node that no path splits, and documents of its parts that meet in pairs.
+ANCHORS, PART_DOCUMENTS = 8, 512
 #: Estimates this far below the wanted similarity are still confirmed (three standard errors).
 SLACK = 3 * (0.85 * 0.15 / SKETCH) ** 0.5
 
@@ -67,6 +67,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _node_links(floor: float):
     """Links of the most similar documents inside each node: a spanning forest of those above ``floor``.
 
+    Only documents of different components and different sides are compared.
     ``cluster`` names the documents that a tree of the forest joins; the same
     documents have the same name in every node.
     """
@@ -74,13 +75,14 @@ def _node_links(floor: float):
     def links(table: pa.Table) -> pa.Table:
         keys = table["node"].to_numpy()
         ids = table["doc_id"].to_numpy()
-        tree = table["tree"].to_numpy()
+        tree, component, side = (table[c].to_numpy() for c in ("tree", "component", "side"))
         minima = np.frombuffer(b"".join(table["minima"].to_pylist()), np.uint32).reshape(-1, SKETCH)
         sketch = (minima & np.uint32(255)).astype(np.uint8)
         found = []
         for left, right in pairs_within(keys, 200_000):
-            alike = (sketch[left] == sketch[right]).mean(axis=1)
-            near = (alike >= floor) & (ids[left] != ids[right])
+            apart = (component[left] != component[right]) & (side[left] != side[right])
+            left, right = left[apart], right[apart]
+            near = (sketch[left] == sketch[right]).mean(axis=1) >= floor
             left, right = left[near], right[near]
             # each tree ranks links by its own half of the sketch, so that one noisy estimate can't decide for all
             half = np.array([np.random.default_rng(t).permutation(SKETCH)[: SKETCH // 2] for t in range(TREES)])
@@ -101,8 +103,12 @@ def _node_links(floor: float):
     return mapped(links, "node")
 
 
-def _candidates(documents: DataFrame, floor: float) -> DataFrame:
-    """Distinct links (a < b), by cluster, that some tree brings together and whose sketches are alike."""
+def _candidates(documents: DataFrame, floor: float) -> tuple[DataFrame, DataFrame | None]:
+    """Distinct links (a < b), by cluster, that some tree brings together and whose sketches are alike.
+
+    Also returns the rows of nodes that no path splits, if there are any: these
+    are compared in parts, and ``_meetings`` brings the parts together.
+    """
 
     def token(depth: int) -> Column:
         """The minwise token that a tree takes at ``depth``: four bytes of the signature."""
@@ -119,10 +125,11 @@ def _candidates(documents: DataFrame, floor: float) -> DataFrame:
         more = _compare(small, floor)
         links = more if links is None else links.unionByName(more)
         if rows.isEmpty():
-            return stored(links.distinct(), "candidates")
+            return stored(links.distinct(), "candidates"), None
         if depth < DEPTH:
             rows = rows.drop("size").withColumn("node", F.xxhash64("node", token(depth)))
-    # What no path splits is nearly alike throughout: compare it in parts that share reference documents.
+    # What no path splits is often nearly alike throughout: parts that share reference documents link most of it.
+    large = rows
     rows = rows.withColumn("h", F.xxhash64("tree", "doc_id")).withColumn(
         "parts", F.ceil(F.col("size") / (NODE_DOCUMENTS - ANCHORS)).cast("int")
     )
@@ -132,11 +139,41 @@ def _candidates(documents: DataFrame, floor: float) -> DataFrame:
     anchors = anchors.select("node", "tree", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "x.doc_id", "x.minima")
     dealt = rows.select("node", "tree", F.pmod(F.xxhash64("h"), F.col("parts")).cast("int").alias("part"), "doc_id", "minima")
     parts = dealt.unionByName(anchors).withColumn("node", F.xxhash64("node", "part"))
-    return stored(links.unionByName(_compare(parts, floor)).distinct(), "candidates")
+    return stored(links.unionByName(_compare(parts, floor)).distinct(), "candidates"), large
+
+
+def _meetings(large: DataFrame, linked: DataFrame) -> DataFrame:
+    """Nodes in which every two documents of different components meet, in parts of bounded size.
+
+    The members of a node's largest component need not meet each other, so a
+    node that is nearly one component costs little however large it is.
+    """
+    rows = large.select("node", "tree", "doc_id", "minima").join(linked, F.col("doc_id") == F.col("node_id"), "left")
+    rows = rows.withColumn("component", F.coalesce("component", "doc_id")).drop("node_id")
+    sizes = rows.groupBy("node", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all")).where("all > main.n")
+    parts = [F.ceil(n / PART_DOCUMENTS).cast("int") for n in (F.col("main.n"), F.col("all") - F.col("main.n"))]
+    sizes = sizes.select("node", F.col("main.component").alias("main"), parts[0].alias("main_parts"), parts[1].alias("rest_parts"))
+    rows = rows.join(sizes, "node").withColumn("is_main", F.col("component") == F.col("main"))
+    rows = rows.withColumn("mine", F.pmod(F.xxhash64("doc_id", "tree"), F.when(F.col("is_main"), F.col("main_parts")).otherwise(F.col("rest_parts"))).cast("int"))
+    rest = F.sequence(F.lit(0), F.col("rest_parts") - 1)
+    mine = F.col("mine")
+
+    def meeting(kind: str, low: Column, high: Column, side: Column) -> Column:
+        return F.struct(F.xxhash64("node", F.lit(kind), low, high).alias("node"), side.cast("long").alias("side"))
+
+    with_main = F.transform(F.sequence(F.lit(0), F.col("main_parts") - 1), lambda k: meeting("main", k, mine, F.lit(-1)))
+    # documents of one part are compared where the part meets itself
+    with_rest = F.transform(rest, lambda k: meeting("rest", F.least(k, mine), F.greatest(k, mine), F.when(k == mine, F.col("doc_id")).otherwise((k < mine).cast("long"))))
+    from_main = F.transform(rest, lambda k: meeting("main", mine, k, F.lit(-2)))
+    rows = rows.withColumn("at", F.explode(F.when(F.col("is_main"), from_main).otherwise(F.concat(with_main, with_rest))))
+    return rows.select("at.node", "tree", "doc_id", "minima", "component", "at.side")
 
 
 def _compare(rows: DataFrame, floor: float) -> DataFrame:
-    placed = rows.select("node", "tree", "doc_id", "minima").repartition("node").sortWithinPartitions("node")
+    if "side" not in rows.columns:
+        rows = rows.withColumns({"component": F.col("doc_id"), "side": F.col("doc_id")})
+    placed = rows.select("node", "tree", "doc_id", "minima", "component", "side").repartition("node").sortWithinPartitions("node")
     return placed.mapInArrow(_node_links(floor), "cluster long, a long, b long")
 
 
@@ -235,8 +272,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     signed = stored(signed, "signatures")
     sets = signed.where("set_key is not null and doc_id is not null").groupBy("set_key")
     sets = stored(sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("minima").alias("minima")), "sets")
-    candidates = _candidates(sets.select(F.col("first").alias("doc_id"), "minima"), percent / 100 - SLACK)
-    linked = components(_confirmed(candidates, texts, percent))
+    floor = percent / 100 - SLACK
+    candidates, large = _candidates(sets.select(F.col("first").alias("doc_id"), "minima"), floor)
+    links = _confirmed(candidates, texts, percent)
+    linked = components(links)
+    if large is not None:
+        met = _compare(_meetings(large, linked.withColumnRenamed("node", "node_id")), floor)
+        linked = components(links.unionByName(_confirmed(stored(met.distinct(), "candidates"), texts, percent)))
     groups = sets.join(linked, F.col("first") == F.col("node"), "left")
     groups = groups.where("copies > 1 or component is not null")
     groups = groups.select("set_key", F.coalesce("component", "first").alias("component"))
