@@ -5,7 +5,9 @@ consecutive lower-cased words.  Every tree sends each document down a path of
 minwise tokens: at each node the documents that share the next minwise token
 stay together.  A node is compared exhaustively as soon as it is small, so
 rare tokens settle after one step and common ones branch further.  Trees are
-independent, so a pair that one tree separates meets in another.
+independent, so a pair that one tree separates meets in another.  Paths end
+before too many pairs would be separated by all trees; what is still large then
+is compared in parts that meet in pairs.
 
 Links are confirmed on the full shingle sets, first those that join what looks
 alike at the lowest cost: a spanning forest per node.  Where one of them fails,
@@ -26,8 +28,8 @@ from moodspark.llm.runs import mapped, pairs_within
 from moodspark.llm.store import stored
 from moodspark.llm.words import mix, shingle_sets, slices
 
-#: Independent trees, and the most minwise tokens on one path.
-TREES, DEPTH = 10, 12
+#: Independent trees at least, and the chance that a pair right at the wanted similarity meets in none of them.
+TREES, MISSED = 10, 0.001
 #: A node of at most this many documents is compared exhaustively.
 NODE_DOCUMENTS = 128
 #: Minwise values per document; a path uses them in full, a comparison their last byte.
@@ -40,8 +42,19 @@ SLACK = 3 * (0.85 * 0.15 / SKETCH) ** 0.5
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _plan(similarity: float) -> tuple[int, int]:
+    """Number of trees, and the longest path on which a pair of ``similarity`` still meets in one of them.
+
+    A pair stays together over d tokens with a chance of similarity ** d.
+    """
+    similarity = min(similarity, 0.99)
+    trees = min(SKETCH, max(TREES, int(np.ceil(np.log(MISSED) / np.log(1 - similarity)))))
+    depth = int(np.log(1 - MISSED ** (1 / trees)) / np.log(similarity))
+    return trees, min(max(depth, 1), SKETCH // trees)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id and text to doc_id, size of the shingle set, a key of the set, and the minwise values."""
+    """doc_id and text to doc_id, size of the shingle set, a key of the set, the minwise values and their last bytes."""
     for batch in batches:
         for part in slices(batch, "text"):
             sets = list(shingle_sets(part.column("text")))
@@ -49,6 +62,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = np.flatnonzero(size)
             keys: list[bytes | None] = [None] * len(sets)
             minima: list[bytes | None] = [None] * len(sets)
+            sketch: list[bytes | None] = [None] * len(sets)
             if len(full):
                 every = np.concatenate([sets[i] for i in full])
                 starts = np.r_[0, np.cumsum(size[full])[:-1]]
@@ -57,10 +71,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for k, factor in enumerate(_FACTORS):
                     values[:, k] = np.minimum.reduceat(((every * factor) >> np.uint64(32)).astype(np.uint32), starts)
                 for i, row, value in zip(full, key, values, strict=True):
-                    keys[i], minima[i] = row.tobytes(), value.tobytes()
+                    keys[i], minima[i], sketch[i] = row.tobytes(), value.tobytes(), value.astype(np.uint8).tobytes()
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(size), pa.array(keys, pa.binary()), pa.array(minima, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "minima"],
+                [part.column("doc_id"), pa.array(size), *(pa.array(x, pa.binary()) for x in (keys, minima, sketch))],
+                ["doc_id", "n_shingles", "set_key", "minima", "sketch"],
             )
 
 
@@ -76,8 +90,7 @@ def _node_links(floor: float):
         keys = table["node"].to_numpy()
         ids = table["doc_id"].to_numpy()
         tree, component, side = (table[c].to_numpy() for c in ("tree", "component", "side"))
-        minima = np.frombuffer(b"".join(table["minima"].to_pylist()), np.uint32).reshape(-1, SKETCH)
-        sketch = (minima & np.uint32(255)).astype(np.uint8)
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
         found = []
         for left, right in pairs_within(keys, 200_000):
             apart = (component[left] != component[right]) & (side[left] != side[right])
@@ -85,7 +98,7 @@ def _node_links(floor: float):
             near = (sketch[left] == sketch[right]).mean(axis=1) >= floor
             left, right = left[near], right[near]
             # each tree ranks links by its own half of the sketch, so that one noisy estimate can't decide for all
-            half = np.array([np.random.default_rng(t).permutation(SKETCH)[: SKETCH // 2] for t in range(TREES)])
+            half = np.array([np.random.default_rng(t).permutation(SKETCH)[: SKETCH // 2] for t in range(tree.max() + 1)])
             own = half[tree[left]]
             rank = (np.take_along_axis(sketch[left], own, 1) == np.take_along_axis(sketch[right], own, 1)).mean(axis=1)
             found.append((left, right, rank))
@@ -103,21 +116,25 @@ def _node_links(floor: float):
     return mapped(links, "node")
 
 
-def _candidates(documents: DataFrame, floor: float) -> tuple[DataFrame, DataFrame | None]:
+def _candidates(documents: DataFrame, similarity: float, floor: float) -> tuple[DataFrame, DataFrame | None]:
     """Distinct links (a < b), by cluster, that some tree brings together and whose sketches are alike.
 
     Also returns the rows of nodes that no path splits, if there are any: these
     are compared in parts, and ``_meetings`` brings the parts together.
     """
 
+    trees, longest = _plan(similarity)
+
     def token(depth: int) -> Column:
-        """The minwise token that a tree takes at ``depth``: four bytes of the signature."""
-        return F.substring(F.col("minima"), F.col("tree") * (4 * DEPTH) + (4 * depth + 1), F.lit(4))
+        """The minwise token that a tree takes at ``depth``: four bytes of its path."""
+        return F.substring("path", 4 * depth + 1, 4)
 
-    rows = documents.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+    rows = documents.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    path = F.substring(F.col("minima"), F.col("tree") * (4 * longest) + 1, F.lit(4 * longest))
+    rows = rows.select("tree", "doc_id", "sketch", path.alias("path"))
     rows = rows.withColumn("node", F.xxhash64("tree", token(0)))
     links = None
-    for depth in range(1, DEPTH + 1):
+    for depth in range(1, longest + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         rows = stored(rows.join(sizes, "node"), "nodes")
         small = rows.where(F.col("size") <= NODE_DOCUMENTS)
@@ -126,7 +143,7 @@ def _candidates(documents: DataFrame, floor: float) -> tuple[DataFrame, DataFram
         links = more if links is None else links.unionByName(more)
         if rows.isEmpty():
             return stored(links.distinct(), "candidates"), None
-        if depth < DEPTH:
+        if depth < longest:
             rows = rows.drop("size").withColumn("node", F.xxhash64("node", token(depth)))
     # What no path splits is often nearly alike throughout: parts that share reference documents link most of it.
     large = rows
@@ -134,10 +151,10 @@ def _candidates(documents: DataFrame, floor: float) -> tuple[DataFrame, DataFram
         "parts", F.ceil(F.col("size") / (NODE_DOCUMENTS - ANCHORS)).cast("int")
     )
     anchors = rows.groupBy("node", "tree", "parts", F.pmod("h", F.lit(ANCHORS)).alias("slot")).agg(
-        F.min(F.struct("h", "doc_id", "minima")).alias("x")
+        F.min(F.struct("h", "doc_id", "sketch")).alias("x")
     )
-    anchors = anchors.select("node", "tree", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "x.doc_id", "x.minima")
-    dealt = rows.select("node", "tree", F.pmod(F.xxhash64("h"), F.col("parts")).cast("int").alias("part"), "doc_id", "minima")
+    anchors = anchors.select("node", "tree", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "x.doc_id", "x.sketch")
+    dealt = rows.select("node", "tree", F.pmod(F.xxhash64("h"), F.col("parts")).cast("int").alias("part"), "doc_id", "sketch")
     parts = dealt.unionByName(anchors).withColumn("node", F.xxhash64("node", "part"))
     return stored(links.unionByName(_compare(parts, floor)).distinct(), "candidates"), large
 
@@ -148,7 +165,7 @@ def _meetings(large: DataFrame, linked: DataFrame) -> DataFrame:
     The members of a node's largest component need not meet each other, so a
     node that is nearly one component costs little however large it is.
     """
-    rows = large.select("node", "tree", "doc_id", "minima").join(linked, F.col("doc_id") == F.col("node_id"), "left")
+    rows = large.select("node", "tree", "doc_id", "sketch").join(linked, F.col("doc_id") == F.col("node_id"), "left")
     rows = rows.withColumn("component", F.coalesce("component", "doc_id")).drop("node_id")
     sizes = rows.groupBy("node", "component").agg(F.count("*").alias("n"))
     sizes = sizes.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all")).where("all > main.n")
@@ -167,13 +184,13 @@ def _meetings(large: DataFrame, linked: DataFrame) -> DataFrame:
     with_rest = F.transform(rest, lambda k: meeting("rest", F.least(k, mine), F.greatest(k, mine), F.when(k == mine, F.col("doc_id")).otherwise((k < mine).cast("long"))))
     from_main = F.transform(rest, lambda k: meeting("main", mine, k, F.lit(-2)))
     rows = rows.withColumn("at", F.explode(F.when(F.col("is_main"), from_main).otherwise(F.concat(with_main, with_rest))))
-    return rows.select("at.node", "tree", "doc_id", "minima", "component", "at.side")
+    return rows.select("at.node", "tree", "doc_id", "sketch", "component", "at.side")
 
 
 def _compare(rows: DataFrame, floor: float) -> DataFrame:
     if "side" not in rows.columns:
         rows = rows.withColumns({"component": F.col("doc_id"), "side": F.col("doc_id")})
-    placed = rows.select("node", "tree", "doc_id", "minima", "component", "side").repartition("node").sortWithinPartitions("node")
+    placed = rows.select("node", "tree", "doc_id", "sketch", "component", "side").repartition("node").sortWithinPartitions("node")
     return placed.mapInArrow(_node_links(floor), "cluster long, a long, b long")
 
 
@@ -268,12 +285,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     its null id, links with nothing and is kept.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    signed = texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set_key binary, minima binary")
+    signed = texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set_key binary, minima binary, sketch binary")
     signed = stored(signed, "signatures")
     sets = signed.where("set_key is not null and doc_id is not null").groupBy("set_key")
-    sets = stored(sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("minima").alias("minima")), "sets")
+    sets = stored(sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("minima").alias("minima"), F.min("sketch").alias("sketch")), "sets")
     floor = percent / 100 - SLACK
-    candidates, large = _candidates(sets.select(F.col("first").alias("doc_id"), "minima"), floor)
+    candidates, large = _candidates(sets.select(F.col("first").alias("doc_id"), "minima", "sketch"), percent / 100, floor)
     links = _confirmed(candidates, texts, percent)
     linked = components(links)
     if large is not None:
@@ -282,7 +299,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     groups = sets.join(linked, F.col("first") == F.col("node"), "left")
     groups = groups.where("copies > 1 or component is not null")
     groups = groups.select("set_key", F.coalesce("component", "first").alias("component"))
-    out = signed.drop("minima").join(groups, "set_key", "left")
+    out = signed.drop("minima", "sketch").join(groups, "set_key", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return out.select(
         "doc_id",

@@ -101,6 +101,14 @@ def test_a_node_that_no_path_splits_is_still_joined(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_pairs_meet_in_a_node_that_no_path_splits(spark):
+    """Pages that share one template, below the threshold, with pairs right at it, of which about 2 in 1000 may be missed."""
+    texts = template_family(300)
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), percent=85).collect()
+    expected = expected_groups(texts, 85)
+    assert sum(r.component_id != expected[r.doc_id] for r in found) <= 3
+
+
 VECTORS = "vec_id long, embedding array<float>, n_links string"
 
 
