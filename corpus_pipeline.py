@@ -43,11 +43,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A part of a document counts as a chance to take all of it, so that long
     documents, of which the mix takes equal parts, are kept in proportion.
     """
-    taken = mix(docs).where("size > 0")
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
-    copies = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
-    times = taken.groupBy("doc_id").agg(F.max(copies).alias("_copies")).where("_copies > 0")
-    repeated = docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    # ids may be null or repeated, so a row is known by its content
+    known = docs.withColumn("_key", F.xxhash64("doc_id", "source", "text"))
+    taken = mix(known, id_col="_key").where("size > 0").select(F.col("doc_id").alias("_key"), (F.col("taken") / F.col("size")).alias("_share"))
+    chance = F.pmod(F.xxhash64("_key", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
+    times = taken.groupBy("_key").agg(F.avg("_share").alias("_share"))
+    times = times.select("_key", F.floor(F.col("_share") + chance).cast("int").alias("_copies")).where("_copies > 0")
+    repeated = known.join(times, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*docs.columns)
 
 

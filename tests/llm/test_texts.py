@@ -108,6 +108,12 @@ def test_long_documents_are_mixed_in_proportion(spark):
     assert all(abs(found.get(s, 0) - 40 * share) <= 10 for s, share in (("a", 1.875), ("b", 0.75), ("c", 0.375)))
 
 
+def test_documents_without_an_id_are_mixed(spark):
+    rows = [(i, f"{word} " * 640, "a") for i, word in ((None, "one"), (None, "two"), (1, "three"), (1, "four"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(r.text for r in mixed_sources(spark, docs, "").collect()) == sorted(r[1] for r in rows)
+
+
 def test_marginals_equal_enumeration():
     random = np.random.default_rng(4)
     emission, first, step = random.normal(size=9), random.normal(size=2), random.normal(size=(2, 2))
