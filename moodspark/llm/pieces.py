@@ -19,7 +19,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -259,30 +259,27 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     return rows.mapInArrow(run, "doc_id long, ids array<int>")
 
 
-def decode(encoded: DataFrame, model: str) -> DataFrame:
-    """Rows with a list ``ids``, and ``text``: what the ids spell.
+def decoded(ids: Column, model: str) -> Column:
+    """The text that a list of ids spells.
 
     Control ids spell nothing, bytes that are not UTF-8 become U+FFFD, and a
-    null list gives an empty text.  A column ``text`` is replaced.
+    null list gives an empty text.
     """
-    rows = encoded.select(*[c for c in encoded.columns if c != "text"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(lists: pa.Array) -> pa.Array:
         v = vocabulary(model)
-        for batch in batches:
-            column = batch.column("ids")
-            for at in range(0, batch.num_rows, 1_000):
-                texts = [decode_ids(v, x.values.to_numpy() if x.is_valid else np.zeros(0, int)) for x in column.slice(at, 1_000)]
-                part = batch.slice(at, 1_000)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
+        return pa.array((decode_ids(v, x.values.to_numpy() if x.is_valid else np.zeros(0, int)) for x in lists), pa.string())
+
+    return F.arrow_udf(run, T.StringType())(ids)
+
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())]))
+def ids_digest(ids: Column) -> Column:
+    """SHA-256 of a list of ids, written as little-endian 32-bit numbers."""
 
+    def run(lists: pa.Array) -> pa.Array:
+        return pa.array((hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in lists), pa.string())
 
-@F.arrow_udf(T.StringType())
-def ids_digest(ids: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids, written as little-endian 32-bit numbers."""
-    return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in ids], pa.string())
+    return F.arrow_udf(run, T.StringType())(ids)
 
 
 def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
@@ -291,10 +288,10 @@ def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = Non
     ``tokenizers`` is the folder of vocabularies (default: ``TOKENIZER_DIR``).
     """
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    both = decode(encode(spark.read.parquet(f"{root}/documents.parquet"), model), model)
-    return both.select(
+    encoded, ids = encode(spark.read.parquet(f"{root}/documents.parquet"), model), F.col("ids")
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        ids_digest(ids).alias("ids_sha256"),
+        F.sha2(decoded(ids, model), 256).alias("decoded_sha256"),
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from moodspark.llm.infill import infill, restored
-from moodspark.llm.pieces import decode, encode
+from moodspark.llm.pieces import decoded, encode
 from moodspark.llm.repeats import find_runs, most_repeated, periodic_runs
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ def test_ids_and_texts_equal_the_library(spark, tokenizers):
     model = SentencePieceProcessor(model_file=path)
     texts = [*ODD, *invented(1, "aeiou nrst", 300), *invented(2, "  \n\tab▁日é𝒳0", 300), "thequickbrownfox" * 500, "a" + " " * 3000 + "b"]
     docs = rows(spark, texts)
-    found = decode(encode(docs, path), path).collect()
+    found = encode(docs, path).withColumn("text", decoded(F.col("ids"), path)).collect()
     ids = {str(r.doc_id): model.encode(r.text or "", add_bos=True, add_eos=True) for r in docs.collect()}
     assert len(found) == len(texts) + 2
     assert all(r.ids == ids[str(r.doc_id)] and r.text == model.decode(r.ids) for r in found)
@@ -48,7 +48,7 @@ def test_any_ids_decode_as_in_the_library(spark, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     model, rng = SentencePieceProcessor(model_file=path), random.Random(4)
     lists = [[rng.randrange(32_000 if rng.random() < 0.6 else 262) for _ in range(rng.randrange(9))] for _ in range(1000)]
-    found = decode(spark.createDataFrame([(x,) for x in lists], "ids array<int>"), path).collect()
+    found = spark.createDataFrame([(x,) for x in lists], "ids array<int>").withColumn("text", decoded(F.col("ids"), path)).collect()
     assert [r.text for r in found] == [model.decode(r.ids) for r in found]
 
 
