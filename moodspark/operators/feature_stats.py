@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodspark.functions.features import char_ngrams, hash_gram, simple_lower
 from moodspark.functions.keys import year_of
 
 DISTINCT_RSD = 0.01
@@ -69,3 +70,17 @@ def heavy_features(instances: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.where(F.col("occurrences") >= F.lit(min_share * total)).select(
         "feature", (F.col("occurrences") / F.lit(float(total))).alias("share")
     )
+
+
+def gram_dictionary(texts: DataFrame) -> DataFrame:
+    """The character grams behind hashed features, from rows ``(text, positive)``.
+
+    One row per distinct gram: its ``feature``, its ``occurrences``, how many
+    of them are in positive rows, and in ``sharing`` how many other grams have
+    the same feature.  Occurrences are summed before any exchange, so frequent
+    grams cost no more than rare ones.
+    """
+    grams = texts.select(F.explode(char_ngrams(simple_lower(F.col("text")))).alias("gram"), "positive")
+    counts = grams.groupBy("gram").agg(F.count("*").alias("occurrences"), F.count_if("positive").alias("positive"))
+    others = F.count("*").over(Window.partitionBy("feature")) - 1
+    return counts.withColumn("feature", hash_gram(F.col("gram"))).withColumn("sharing", others)

@@ -97,13 +97,15 @@ def weak_label(df: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame
     )
 
 
-def label_posts(posts: DataFrame, lexicon: Lexicon, min_length: int = MIN_LENGTH, lang: str = "en") -> DataFrame:
+def label_posts(
+    posts: DataFrame, lexicon: Lexicon, min_length: int = MIN_LENGTH, lang: str = "en", carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Label complete posts in ``lang`` and clean their text.
 
     Keeps posts of at least ``min_length`` code points, labels them by
     marker polarity, deletes the matched markers, runs the cleaning chain
     and keeps posts still at least ``min_length`` long.  Output columns:
-    ``id, file_name, line_no, batch, text, label, markers``.
+    ``id, file_name, line_no, batch, text, label, markers`` and the columns ``carry``.
     """
     candidates = posts.where(
         is_complete() & is_language(lang) & (code_points(F.col("text")) >= min_length)
@@ -123,6 +125,7 @@ def label_posts(posts: DataFrame, lexicon: Lexicon, min_length: int = MIN_LENGTH
             "text",
             "label",
             "markers",
+            *carry,
         )
         .where(code_points(F.col("text")) >= min_length)
     )

@@ -52,61 +52,27 @@ def majority_baseline(pred: DataFrame, by: list[str] | None = None) -> DataFrame
     ).withColumn("lift", F.col("accuracy") - F.col("baseline"))
 
 
-# Chunk levels for counting the negatives below a score: whole units, then
-# 2**-20 units.  Both are exact floors (multiplying by a power of two is
-# exact), so they keep the order of scores and the finer one refines the
-# coarser; scores beyond +-2**40 and infinities use the scaled score itself.
-FINE_CHUNKS = float(1 << 20)
-CHUNK_LIMIT = float(1 << 40)
-
-
-def _chunk(key: Column, scale: float) -> Column:
-    scaled = key * F.lit(scale)
-    exact = key.between(-CHUNK_LIMIT, CHUNK_LIMIT)
-    return F.when(exact, F.floor(scaled).cast("double")).otherwise(scaled)
-
-
-def _negatives_below(groups: DataFrame, by: list[str], key: str) -> DataFrame:
-    """``groups`` plus ``_neg_below``: the run's negatives with a smaller key.
+def _auc_from_groups(groups: DataFrame, by: list[str], key: str, chunk: Column) -> DataFrame:
+    """AUC from per-(by, key) class counts, keys ordered as the scores are.
 
-    A running sum over all distinct keys of a run would put the run in one
-    task.  Keys are cut into two levels of order-keeping chunks instead:
-    small tables give each chunk the negatives of the chunks before it, and
-    the last running sum spans only the keys inside one fine chunk.
+    Each positive counts the negatives with a lower key plus half the
+    negatives with the same key.  ``chunk`` cuts a run's keys into
+    consecutive ranges.  Pairs inside a chunk are counted there; all other
+    pairs follow from the chunks' class counts, of which a run has few.
     """
-    k = F.col(key)
-    g = groups.withColumns({"_c0": _chunk(k, 1.0), "_c1": _chunk(k, FINE_CHUNKS)})
-    fine = g.groupBy(*by, "_c0", "_c1").agg(F.sum("neg").alias("_n1"))
-    coarse = fine.groupBy(*by, "_c0").agg(F.sum("_n1").alias("_n0"))
 
-    def before(total: str, part: list[str], order: str) -> Column:
+    def lower(part: list[str], order: str) -> Column:
         w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(total).over(w), F.lit(0.0))
-
-    coarse = coarse.select(*by, "_c0", before("_n0", by, "_c0").alias("_b0"))
-    fine = fine.select(*by, "_c0", "_c1", before("_n1", [*by, "_c0"], "_c1").alias("_b1")).join(
-        coarse, on=[*by, "_c0"]
-    )
-    placed = g.join(fine, on=[*by, "_c0", "_c1"])
-    return placed.withColumn(
-        "_neg_below", F.col("_b0") + F.col("_b1") + before("neg", [*by, "_c1"], key)
-    ).drop("_c0", "_c1", "_b0", "_b1")
+        return F.coalesce(F.sum("neg").over(w), F.lit(0.0))
 
-
-def _auc_from_groups(groups: DataFrame, by: list[str], key: str) -> DataFrame:
-    """AUC from per-(by, key) class counts, keys ordered as the scores are.
-
-    Each positive counts the negatives with a lower key plus half the
-    negatives with the same key.
-    """
-    withcum = _negatives_below(groups, by, key)
+    placed = groups.withColumn("_chunk", chunk)
+    inside = placed.withColumn("_wins", F.col("pos") * (lower([*by, "_chunk"], key) + F.col("neg") * 0.5))
+    chunks = inside.groupBy(*by, "_chunk").agg(*[F.sum(c).alias(c) for c in ("pos", "neg", "_wins")])
+    wins = F.sum(F.col("_wins") + F.col("pos") * F.col("_lower"))
     return (
-        withcum.groupBy(*by)
-        .agg(
-            F.sum("pos").alias("positives"),
-            F.sum("neg").alias("negatives"),
-            F.sum(F.col("pos") * (F.col("_neg_below") + F.col("neg") * 0.5)).alias("_wins"),
-        )
+        chunks.withColumn("_lower", lower(by, "_chunk"))
+        .groupBy(*by)
+        .agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), wins.alias("_wins"))
         .select(
             *by,
             F.col("positives").cast("bigint").alias("positives"),
@@ -129,14 +95,14 @@ def _class_groups(pred: DataFrame, by: list[str], key: Column) -> DataFrame:
 def roc_auc(pred: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Exact ROC AUC per ``by``; ties count one half, 0.0 and -0.0 tie.
 
-    Rows are first reduced to one row per distinct score and class counts
-    (a partial aggregate); then chunked running sums (see
-    :func:`_negatives_below`) count the negatives below each score without
-    putting a whole run in one task.
+    Rows are first reduced to one row per distinct score with its class
+    counts.  These are partitioned by ranges that Spark draws from a sample of
+    them, so however close together a run's scores lie, no task gets more than
+    its share.
     """
     by = by if by is not None else ["run"]
-    key = F.col("score") + F.lit(0.0)  # folds -0.0 into 0.0
-    return _auc_from_groups(_class_groups(pred, by, key), by, "_key")
+    groups = _class_groups(pred, by, F.col("score") + F.lit(0.0))  # folds -0.0 into 0.0
+    return _auc_from_groups(groups.repartitionByRange(*by, "_key"), by, "_key", F.spark_partition_id())
 
 
 def roc_auc_binned(pred: DataFrame, by: list[str] | None = None, bins: int = AUC_BINS) -> DataFrame:
@@ -154,7 +120,7 @@ def roc_auc_binned(pred: DataFrame, by: list[str] | None = None, bins: int = AUC
     for c in by:
         same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
     below = F.size(F.filter("_edges", lambda e: e < F.col("score"))).cast("double")
-    return _auc_from_groups(_class_groups(pred.join(own, same), by, below), by, "_key")
+    return _auc_from_groups(_class_groups(pred.join(own, same), by, below), by, "_key", F.lit(0))
 
 
 def score_quantiles(pred: DataFrame, by: list[str] | None = None, qs: tuple[float, ...] = QUANTILES) -> DataFrame:
@@ -179,3 +145,28 @@ def rank_predictions(pred: DataFrame, k: int | None = 100, by: list[str] | None
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
     return ranked
+
+
+def compare_runs(pred: DataFrame) -> DataFrame:
+    """How often two runs are right or wrong on the same documents, for every pair of runs.
+
+    Each document gets one list of its runs and whether they are right, and
+    equal lists are counted before pairs are made of them, so runs are never
+    joined.  Of a run's lines for one document only the first counts.  ``z`` is
+    the sign test's normal score for a difference between the two runs.
+    """
+    line = F.struct("file_name", "line_no", (F.col("gold") == F.col("predicted")).alias("right"))
+    first = pred.groupBy("run", "doc_id").agg(F.min(line).alias("line"))
+    runs = F.array_sort(F.collect_list(F.struct("run", "line.right"))).alias("runs")
+    alike = first.groupBy("doc_id").agg(runs).groupBy("runs").agg(F.count("*").alias("docs"))
+    one = alike.select("docs", "runs", F.posexplode("runs").alias("at", "a"))
+    pairs = one.select("docs", "a", F.explode(F.slice("runs", F.col("at") + 2, F.size("runs"))).alias("b"))
+
+    def docs(a: bool, b: bool) -> Column:
+        return F.sum(F.when((F.col("a.right") == a) & (F.col("b.right") == b), F.col("docs")).otherwise(0))
+
+    counts = pairs.groupBy(F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b")).agg(
+        docs(True, True).alias("both_right"), docs(True, False).alias("only_a"), docs(False, True).alias("only_b"), docs(False, False).alias("both_wrong")
+    )
+    apart = F.col("only_a") + F.col("only_b")
+    return counts.withColumn("z", F.when(apart > 0, (F.col("only_a") - F.col("only_b")) / F.sqrt(apart)))

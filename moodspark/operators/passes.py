@@ -22,7 +22,7 @@ Sums = dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 GRADIENT_SCHEMA = "cfg bigint, feature int, residual double, n bigint"
 CHANGE_SCHEMA = "cfg bigint, feature int, delta double"
-CORRECT_SCHEMA = "cfg bigint, n bigint, correct bigint"
+CORRECT_SCHEMA = "cfg bigint, draw int, n bigint, correct bigint"
 
 
 def sigmoid(s: float) -> float:
@@ -42,6 +42,12 @@ def look_up(model: Model, features: np.ndarray) -> np.ndarray:
     return np.where(ids[at] == features, weights[at], 0.0)
 
 
+def model_of(table: pa.Table) -> Model:
+    """A model from ``(feature, weight)`` rows; weights of a repeated feature add up."""
+    ids, place = np.unique(table.column("feature").to_numpy(), return_inverse=True)
+    return ids, np.bincount(place, table.column("weight").to_numpy(), len(ids))
+
+
 def moved(model: Model, features: np.ndarray, gradient: np.ndarray, lr: float, reg: float) -> Model:
     """The model after ``w += lr * (gradient - 2 reg w)`` on ``features``; other weights stay."""
     ids = np.union1d(model[0], features)
@@ -121,18 +127,37 @@ def file_pass(models, draws: dict[int, list[int]]) -> Callable:
     return run
 
 
+def score_pass(models, by: str | None = None) -> Callable:
+    """Rows with the sum of their features' weights in ``score`` instead of the features.
+
+    The column ``by`` names the model of each row; without it there is one model, 0.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, features = _flat(batch.column("features"))
+            own = batch.column(by).to_numpy() if by else np.zeros(batch.num_rows, int)
+            scores = np.zeros(batch.num_rows)
+            for number in np.unique(own).tolist():
+                mine = own[row] == number
+                scores += np.bincount(row[mine], look_up(models.value[number], features[mine]), batch.num_rows)
+            carried = batch.drop_columns(["features"])
+            yield pa.RecordBatch.from_arrays([*carried.columns, pa.array(scores, pa.float64())], [*carried.schema.names, "score"])
+
+    return run
+
+
 def correct_pass(models) -> Callable:
-    """Per batch of rows and configuration, how many rows the model classifies as labelled."""
+    """Per batch of rows, ``draw`` and configuration, how many rows the model classifies as labelled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             y = batch.column("y").to_numpy(zero_copy_only=False)
+            draws, draw = np.unique(batch.column("draw").to_numpy(), return_inverse=True)
             row, features = _flat(batch.column("features"))
-            configs = list(models.value)
-            right = [
-                int(((np.bincount(row, look_up(models.value[c], features), len(y)) > 0) == (y == 1)).sum()) for c in configs
-            ]
-            yield _batch(CORRECT_SCHEMA, np.array(configs), np.full(len(configs), len(y)), np.array(right))
+            for cfg, model in models.value.items():
+                right = (np.bincount(row, look_up(model, features), len(y)) > 0) == (y == 1)
+                yield _batch(CORRECT_SCHEMA, np.full(len(draws), cfg), draws, np.bincount(draw), np.bincount(draw, right).astype(int))
 
     return run
 

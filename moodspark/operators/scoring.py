@@ -2,35 +2,49 @@
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from moodspark.operators import passes
 
 # Largest model (rows) that is broadcast for scoring.
 MAX_BROADCAST_ROWS = 4_000_000
 
+# Tasks get the passes by value, so executors need numpy and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(passes)
+
 
-def model_side(model: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The model, hinted for broadcast when it has at most ``max_rows`` rows.
+def score(instances: DataFrame, model: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Replace ``features`` by ``score``: the sum of model weights over every feature occurrence.
 
-    Counting a model costs one small job; a model over the bound is joined
-    by shuffling on the feature instead.
+    Features missing from the model add 0 and a row without features scores
+    0; no row is dropped.  A model of at most ``max_rows`` rows, as hashed
+    feature ids give, is broadcast, and each row is summed where it was read.
+    A larger one is joined by shuffling the occurrences.
     """
-    return F.broadcast(model) if model.limit(max_rows + 1).count() <= max_rows else model
+    known = model.select("feature", "weight").dropna()
+    held = known.limit(max_rows + 1).toArrow()
+    if held.num_rows > max_rows:
+        return _joined_score(instances, known)
+    return score_with(instances, {0: passes.model_of(held)})
 
 
-def score(instances: DataFrame, model: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Add ``score``: the sum of model weights over every feature occurrence.
+def score_with(instances: DataFrame, models: dict[int, passes.Model], by: str | None = None) -> DataFrame:
+    """:func:`score` with models held on the driver; the column ``by`` names the one for each row."""
+    sent = instances.sparkSession.sparkContext.broadcast(models)
+    carried = [f for f in instances.schema.fields if f.name != "features"]
+    return instances.mapInArrow(passes.score_pass(sent, by), T.StructType([*carried, T.StructField("score", T.DoubleType())]))
 
-    Features missing from the model add 0 and a row without features scores
-    0; no row is dropped.  Occurrences are summed with a partial aggregate
-    before the exchange, so one row per instance is shuffled.
-    """
-    carry = [c for c in instances.columns if c != "features"]
-    occ = instances.select(*carry, F.explode_outer("features").alias("feature"))
-    weights = model_side(model.select("feature", "weight"))
-    joined = occ.join(weights, on="feature", how="left")
-    summed = joined.groupBy(*carry).agg(F.sum(F.coalesce(F.col("weight"), F.lit(0.0))).alias("score"))
-    return summed
+
+def _joined_score(instances: DataFrame, model: DataFrame) -> DataFrame:
+    """:func:`score` for models of any size; a row id keeps equal rows apart."""
+    carried = [c for c in instances.columns if c != "features"]
+    rows = instances.withColumn("_row", F.monotonically_increasing_id())
+    occurrences = rows.select("_row", *carried, F.explode_outer("features").alias("feature"))
+    found = occurrences.join(model, on="feature", how="left").groupBy("_row", *carried)
+    return found.agg(F.sum(F.coalesce("weight", F.lit(0.0))).alias("score")).drop("_row")
 
 
 def probability(score_col: Column) -> Column:

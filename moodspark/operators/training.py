@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from moodspark.operators import passes
 from moodspark.operators.datasets import number_rows, sample_steps
 from moodspark.operators.passes import Model
-from moodspark.session import work_path
+from moodspark.session import exists, file_system, work_path
 
 ROW_KEYS = ("file_name", "line_no")
 MODELS_SCHEMA = "cfg bigint, feature int, weight double"
@@ -106,25 +106,14 @@ def _save(spark: SparkSession, models: dict[int, Model], path: str) -> DataFrame
     return spark.read.schema(MODELS_SCHEMA).parquet(path)
 
 
-def _file_system(spark: SparkSession, path: str):
-    """Hadoop's file system for ``path``, and the path as it takes it."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, target = _file_system(spark, path)
-    return bool(fs.exists(target))
-
-
 def _last_step(spark: SparkSession, path: str, total: int) -> int:
     """The highest completed step saved under ``path`` (0 when none)."""
-    fs, root = _file_system(spark, path)
+    fs, root = file_system(spark, path)
     if not fs.exists(root):
         return 0
     names = [s.getPath().getName() for s in fs.listStatus(root)]
     steps = [int(n[5:]) for n in names if n.startswith("step=") and n[5:].isdigit()]
-    return max((s for s in steps if s <= total and _exists(spark, f"{path}/step={s}/_SUCCESS")), default=0)
+    return max((s for s in steps if s <= total and exists(spark, f"{path}/step={s}/_SUCCESS")), default=0)
 
 
 @contextmanager
@@ -235,7 +224,7 @@ def train_models(
     rows = training_rows(instances).persist(StorageLevel.MEMORY_AND_DISK)
     samples = f"{path}/samples"
     try:
-        if sampling and step < total and not _exists(spark, f"{samples}/_SUCCESS"):
+        if sampling and step < total and not exists(spark, f"{samples}/_SUCCESS"):
             steps = {n: max(c.steps for c in sampling if draw_of[c.cfg] == n) for n in draws.values()}
             write_samples(instances, draws, steps, samples)
         while step < total:
@@ -246,7 +235,7 @@ def train_models(
             own = f"{samples}/step={step}"
             with _broadcast(spark, {cfg: models[cfg] for cfg in active}) as sent:
                 sums = _by_config(_feature_sums(rows, sent, learners).toArrow()) if ALL_ROWS in learners else {}
-                if set(learners) - {ALL_ROWS} and _exists(spark, own):
+                if set(learners) - {ALL_ROWS} and exists(spark, own):
                     sums |= _sample_sums(spark, own, sent, learners)
             for cfg, (features, residual, n) in sums.items():
                 models[cfg] = passes.moved(models[cfg], features, residual / n, active[cfg].lr, active[cfg].reg)
@@ -260,6 +249,43 @@ def train_models(
     return models, saved if saved is not None else _save(spark, models, f"{path}/step=0")
 
 
+def train_groups(
+    rows: DataFrame, learners: dict[int, list[int]], epochs: int, lr: float, reg: float, path: str | None = None
+) -> tuple[dict[int, Model], DataFrame]:
+    """Full-batch models that each learn from their own groups of rows, trained in shared passes.
+
+    ``rows`` has the group of each row in ``draw``, and ``y`` and ``features``;
+    ``learners`` lists the models that learn from each group.  An epoch is one
+    pass over the rows for every ``MODELS_PER_PASS`` models.  A rerun with the
+    same ``path`` resumes after the last completed epoch.  Returns what
+    :func:`train_models` returns.
+    """
+    spark = rows.sparkSession
+    path = path or work_path(spark, "train-groups")
+    configs = [Config(cfg=cfg) for cfg in sorted({cfg for own in learners.values() for cfg in own})]
+    step = _last_step(spark, path, epochs)
+    models = {c.cfg: (np.array([], np.int32), np.array([], float)) for c in configs}
+    if not configs:
+        return models, spark.createDataFrame([], MODELS_SCHEMA)
+    saved = spark.read.schema(MODELS_SCHEMA).parquet(f"{path}/step={step}") if step else _save(spark, models, f"{path}/step=0")
+    if step:
+        models = _models_of(saved.toArrow(), configs)
+    held = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for epoch in range(step, epochs):
+            for group in groups(configs):
+                own = {c.cfg for c in group}
+                with _broadcast(spark, {cfg: models[cfg] for cfg in own}) as sent:
+                    wanted = {draw: [c for c in cfgs if c in own] for draw, cfgs in learners.items()}
+                    sums = _by_config(_feature_sums(held, sent, wanted).toArrow())
+                for cfg, (features, residual, n) in sums.items():
+                    models[cfg] = passes.moved(models[cfg], features, residual / n, lr, reg)
+            saved = _save(spark, models, f"{path}/step={epoch + 1}")
+    finally:
+        held.unpersist()
+    return models, saved
+
+
 def train_many(instances: DataFrame, configs: list[Config]) -> DataFrame:
     """``(cfg, feature, weight)`` of any number of batch configurations, those with like step counts together."""
     return _union([train_models(instances, group)[1] for group in groups(configs)])
@@ -324,6 +350,16 @@ def correct_counts(instances: DataFrame, models: dict[int, Model]) -> list[tuple
     return [(cfg, *found.get(cfg, (0, 0))) for cfg in models]
 
 
+def correct_by_group(rows: DataFrame, models: dict[int, Model]) -> list[tuple[int, int, int, int]]:
+    """``(cfg, draw, rows, rows classified as labelled)`` for every model and group of ``rows``."""
+    found = []
+    for group in groups([Config(cfg=cfg) for cfg in models]):
+        with _broadcast(rows.sparkSession, {c.cfg: models[c.cfg] for c in group}) as sent:
+            counts = rows.mapInArrow(passes.correct_pass(sent), passes.CORRECT_SCHEMA).groupBy("cfg", "draw")
+            found += [tuple(r) for r in counts.agg(F.sum("n"), F.sum("correct")).collect()]
+    return found
+
+
 # -- per-row training ------------------------------------------------------------
 
 

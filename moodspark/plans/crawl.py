@@ -14,7 +14,7 @@ from moodspark.functions.keys import crawl_batch
 from moodspark.operators.posts import POST_FIELDS, drop_incomplete, english_posts, filter_min_length, is_complete
 from moodspark.plans.tables import table
 from moodspark.session import work_path
-from moodspark.sources.crawl import accepted, classify_crawl_lines, decode_crawl_lines, quarantine_lines, read_crawl_files, rejected
+from moodspark.sources.crawl import accepted, classify_crawl_lines, decode_crawl_lines, quarantine_lines, read_crawl_files, read_crawl_lines, rejected
 from moodspark.sources.posts import write_posts
 
 TWEET_COLUMNS = [
@@ -94,6 +94,15 @@ def ingest_crawl_files(spark: SparkSession, folder: str, out: str | None = None,
     return ingest_lines(read_crawl_files(spark, folder), out, quarantine)
 
 
+def ingest_crawl_folder(spark: SparkSession, folder: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Complete English posts of all crawl files in ``folder``, without line numbers.
+
+    Numbering lines needs a second look at every file; this reads each once.
+    Outputs are those of :func:`ingest_lines`.
+    """
+    return ingest_lines(read_crawl_lines(spark, folder), out, quarantine).drop("line_no")
+
+
 def drop_incomplete_posts(spark: SparkSession, root: str) -> DataFrame:
     """Decoded records with id, text, lang and created_at all present."""
     return drop_incomplete(table(spark, root, "tweets"), POST_FIELDS).select(*TWEET_COLUMNS)

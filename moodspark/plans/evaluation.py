@@ -85,16 +85,12 @@ def score_posts(tweets: DataFrame, model: DataFrame) -> DataFrame:
     The text is cleaned as training text is (emoji, character references,
     links, handles, hashtags, phone numbers, link schemes); lexicon markers
     stay, since an unlabelled post has no polarity to strip.  Repeated
-    identical rows are scored once each: a row id keeps them apart through
-    the per-row sum.
+    identical rows are scored once each.
     """
     posts = tweets.where(is_complete() & is_language("en"))
-    inst = posts.select(
-        "id", "file_name", "line_no", "created_at", featurize(clean_text(F.col("text"))).alias("features"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    scored = score(inst, model)
-    return scored.drop("_row").withColumn("prediction", classify_col(F.col("score")))
+    features = featurize(clean_text(F.col("text"))).alias("features")
+    scored = score(posts.select("id", "file_name", "line_no", "created_at", features), model)
+    return scored.withColumn("prediction", classify_col(F.col("score")))
 
 
 def tweet_scores(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
@@ -235,6 +231,23 @@ FROM p GROUP BY run
 """
 
 
+def paired_run_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Saved runs compared document by document, to tell real differences in accuracy from chance."""
+    return mt.compare_runs(predictions(spark, root))
+
+
+PAIRED_RUN_COMPARISON_SQL = f"""
+WITH p AS ({PARSE_PREDICTION_LINES_SQL}),
+f AS (SELECT run, doc_id, gold = predicted AS ok FROM p
+      QUALIFY row_number() OVER (PARTITION BY run, doc_id ORDER BY file_name, line_no) = 1),
+c AS (SELECT a.run AS run_a, b.run AS run_b, count(*) FILTER (a.ok AND b.ok) AS both_right,
+             count(*) FILTER (a.ok AND NOT b.ok) AS only_a, count(*) FILTER (b.ok AND NOT a.ok) AS only_b,
+             count(*) FILTER (NOT a.ok AND NOT b.ok) AS both_wrong
+      FROM f a JOIN f b ON a.doc_id = b.doc_id AND a.run < b.run GROUP BY 1, 2)
+SELECT *, CASE WHEN only_a + only_b > 0 THEN (only_a - only_b) / sqrt(only_a + only_b) END AS z FROM c
+"""
+
+
 def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Constant majority-class accuracy next to each run's accuracy."""
     return mt.majority_baseline(predictions(spark, root))

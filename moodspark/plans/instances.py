@@ -9,7 +9,7 @@ from moodspark.functions.features import DEFAULT_DIM, DEFAULT_N, char_ngrams, fe
 from moodspark.functions.keys import class_name, class_of, year_of
 from moodspark.operators import datasets as ds
 from moodspark.operators import feature_stats as fs
-from moodspark.operators.labeling import label_posts
+from moodspark.operators.labeling import Lexicon, label_posts
 from moodspark.plans.tables import lexicon, table
 from moodspark.sources.formats import instance_batch, parse_instance_lines, write_instances
 from moodspark.functions.columns import with_columns_once
@@ -234,6 +234,16 @@ def combine_all(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return ds.split_sizes(s, ["split"])
 
 
+def balanced_examples(posts: DataFrame, markers: Lexicon) -> DataFrame:
+    """Posts labelled, cleaned, numbered per batch, balanced and split: ``(doc_id, batch, label, split, text)``.
+
+    Ids count the labelled posts of a batch in file order, before balancing.
+    """
+    placed = ds.positions(label_posts(posts, markers)).where("kept")
+    doc_id = F.concat_ws("-", "batch", F.col("n").cast("string"))
+    return placed.select(doc_id.alias("doc_id"), "batch", "label", ds.split_of(F.col("i")).alias("split"), "text")
+
+
 def build_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decoded crawl to balanced, featurized train and test instances, in one plan.
 
@@ -242,15 +252,7 @@ def build_dataset(spark: SparkSession, root: str, out: str | None = None) -> Dat
     and splits each batch.  With ``out`` the instance lines are written one
     folder per split and year.
     """
-    labelled = label_posts(table(spark, root, "tweets"), lexicon(spark, root))
-    placed = ds.positions(labelled).where("kept")
-    split = placed.withColumns(
-        {
-            "doc_id": F.concat_ws("-", F.col("batch"), F.col("n").cast("string")),
-            "split": ds.split_of(F.col("i")),
-            "features": featurize(F.col("text")),
-        }
-    )
+    split = balanced_examples(table(spark, root, "tweets"), lexicon(spark, root)).withColumn("features", featurize(F.col("text")))
     result = split.select(
         "doc_id",
         class_name(F.col("label")).alias("label"),

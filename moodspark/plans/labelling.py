@@ -32,6 +32,17 @@ def label_tweets(spark: SparkSession, root: str, out: str | None = None) -> Data
     return labelled
 
 
+def label_balance_by_author(spark: SparkSession, root: str) -> DataFrame:
+    """Each author's positive and negative training posts, to find accounts that dominate or skew the labels.
+
+    Shares are of the author's own posts and of all posts; posts without an author form one row.
+    """
+    labelled = lb.label_posts(table(spark, root, "tweets"), lexicon(spark, root), carry=("user_id",))
+    authors = labelled.groupBy("user_id").agg(F.count_if(F.col("label") == 1).alias("positive"), F.count_if(F.col("label") == 0).alias("negative"))
+    posts = F.col("positive") + F.col("negative")
+    return authors.withColumns({"positive_share": F.col("positive") / posts, "dataset_share": posts / authors.agg(F.sum(posts)).scalar()})
+
+
 def lexicon_matches(spark: SparkSession, root: str) -> DataFrame:
     """Positive and negative markers contained in every post."""
     m = lb.match_lexicon(_texts(spark, root), lexicon(spark, root))

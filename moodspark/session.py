@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +52,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, target = file_system(spark, path)
+    return bool(fs.exists(target))
+
+
+def once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill the folder ``path``, unless an earlier run finished it; returns ``path``.
+
+    Spark marks a finished output, so a job made of such steps continues after
+    the last one that a stopped run completed.  ``write`` must replace what an
+    unfinished run left there.
+    """
+    if not exists(spark, f"{path}/_SUCCESS"):
+        write(path)
+    return path

@@ -7,12 +7,16 @@ the file position of every line so rejected lines can be reported.
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodspark.functions.keys import crawl_batch
 from moodspark.operators.datasets import number_rows
+from moodspark.session import file_system
 from moodspark.sources.jsonlines import has_key, integer_field, string_field, with_object
 
 CRAWL_LINE_SCHEMA = T.StructType(
@@ -58,6 +62,38 @@ def read_crawl_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", "line_no", "line")
 
 
+def write_crawl_files(lines: DataFrame, folder: str) -> None:
+    """Lay ``(file_name, line_no, line)`` rows out as a crawler does: one gzip text file per ``file_name``.
+
+    Each file is written by one task, in ``line_no`` order, below a staging
+    folder; finished files then get their names in ``folder``, which must be
+    new.  A line break inside a value ends a line of the file.
+    """
+    spark = lines.sparkSession
+    fs, target = file_system(spark, folder)
+    if fs.exists(target):
+        raise FileExistsError(folder)
+    staging = f"{folder}.staging-{uuid.uuid4().hex[:12]}"
+    rows = lines.select("file_name", "line_no", "line").repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    rows.select("file_name", "line").write.partitionBy("file_name").option("compression", "gzip").option("maxRecordsPerFile", 0).text(staging)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(target)
+    for file in fs.listStatus(path(staging)):
+        key, _, name = file.getPath().getName().partition("=")
+        if key != "file_name":
+            continue
+        for part in fs.listStatus(file.getPath()):
+            fs.rename(part.getPath(), path(target, unquote(name)))
+    fs.delete(path(staging), True)
+
+
+def read_crawl_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all crawl files in ``folder`` with the name of their file, not numbered (``line_no`` is null)."""
+    return spark.read.text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
+    )
+
+
 def _kind(obj: Column) -> Column:
     return (
         F.when(has_key(obj, "text"), "post")

@@ -37,6 +37,7 @@ CASES = [
     (evaluation.accuracy_by_year, evaluation.ACCURACY_BY_YEAR_SQL),
     (evaluation.confusion_counts, evaluation.CONFUSION_COUNTS_SQL),
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
+    (evaluation.paired_run_comparison, evaluation.PAIRED_RUN_COMPARISON_SQL),
 ]
 
 
