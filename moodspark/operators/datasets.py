@@ -248,17 +248,3 @@ def in_sample(fraction: float, seed: int, step: int, keys: tuple[str, ...] = ("f
     if fraction >= 1:
         return F.lit(True)
     return uniform(seed, step, *[F.col(k) for k in keys]) < fraction
-
-
-def sample_steps(fraction: float, seed: int, steps: int, keys: tuple[str, ...] = ("file_name", "line_no")) -> Column:
-    """The steps ``s < steps`` whose :func:`sample_rows` sample holds the row, as an array.
-
-    It applies the test of :func:`in_sample` to every step at once, so a row's
-    whole sampling schedule is known from one pass over the rows.
-    """
-    if steps <= 0:
-        return F.array().cast("array<int>")
-    every = F.sequence(F.lit(0), F.lit(int(steps) - 1))
-    if fraction >= 1:
-        return every
-    return F.filter(every, lambda s: uniform(seed, s, *[F.col(k) for k in keys]) < fraction)

@@ -99,6 +99,46 @@ def gradient_pass(models, draws: dict[int, list[int]]) -> Callable:
     return run
 
 
+def _draws(keys: np.ndarray, number: int) -> np.ndarray:
+    """Draw ``number`` of each key, in (0, 1]: a hash, so that retries and other partitionings give the same."""
+    x = keys.astype(np.uint64) + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(float) / 2**53 + 2.0**-54
+
+
+def sampled_steps(keys: np.ndarray, fraction: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and steps of independent samples that keep each row with probability ``fraction`` < 1.
+
+    The number of steps between two samples that hold a row is drawn, so a row
+    costs as many draws as it has samples, not one for every step.
+    """
+    rows, at, number, found = np.arange(len(keys)), np.full(len(keys), -1.0), 0, []
+    while len(rows):
+        at = at + 1 + np.floor(np.log(_draws(keys[rows], number)) / np.log1p(-fraction))
+        rows, at, number = rows[at < steps], at[at < steps], number + 1
+        found.append((rows, at.astype(np.int32)))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (rows, rows.astype(np.int32))
+
+
+def sample_pass(plans: dict[int, tuple[float, int]]) -> Callable:
+    """Every row once for each step whose sample holds it; ``plans`` has fraction and steps by ``draw``.
+
+    Rows come with a hash of the seed and the row's keys in ``key_<draw>``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for draw, (fraction, steps) in plans.items():
+                rows, step = sampled_steps(batch.column(f"key_{draw}").to_numpy(), fraction, steps)
+                for at in range(0, len(rows), 10_000):
+                    own = batch.select(["y", "features"]).take(pa.array(rows[at : at + 10_000]))
+                    columns = [pa.array(np.full(own.num_rows, draw, np.int32)), *own.columns, pa.array(step[at : at + 10_000])]
+                    yield pa.RecordBatch.from_arrays(columns, ["draw", "y", "features", "step"])
+
+    return run
+
+
 def merged(a: Sums, b: Sums) -> Sums:
     """Both sums by configuration, added by feature."""
     out = dict(a)

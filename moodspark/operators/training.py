@@ -35,12 +35,14 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodspark.functions.random import row_hash
 from moodspark.operators import passes
-from moodspark.operators.datasets import number_rows, sample_steps
+from moodspark.operators.datasets import number_rows
 from moodspark.operators.passes import Model
 from moodspark.session import exists, file_system, work_path
 
 ROW_KEYS = ("file_name", "line_no")
+SAMPLE_TAG = 0x5354
 MODELS_SCHEMA = "cfg bigint, feature int, weight double"
 # Configurations whose models are trained and broadcast together; further ones take further passes.
 MODELS_PER_PASS = 12
@@ -175,16 +177,14 @@ def write_samples(instances: DataFrame, draws: dict[tuple[int, float], int], ste
     """Write the rows of every step's sample to its own folder ``step=<s>``, from one pass over all rows.
 
     ``draws`` numbers the pairs of seed and fraction; ``steps`` has the steps
-    of each number.  A row is in the sample of a step by the test of
-    :func:`moodspark.operators.datasets.sample_rows`.  Rebalancing sizes the
-    files by the data: small steps share a task, a large one is split.
+    of each number.  A row's samples depend on the seed and its keys alone.
+    Rebalancing sizes the files by the data: small steps share a task, a large
+    one is split.
     """
-    plans = [
-        F.struct(F.lit(n).alias("draw"), sample_steps(fraction, seed, steps[n]).alias("steps"))
-        for (seed, fraction), n in draws.items()
-    ]
-    planned = instances.select(F.col("label").cast("double").alias("y"), "features", F.explode(F.array(*plans)).alias("plan"))
-    sampled = planned.select("plan.draw", "y", "features", F.explode("plan.steps").alias("step"))
+    keys = [row_hash(seed, SAMPLE_TAG, *map(F.col, ROW_KEYS)).alias(f"key_{n}") for (seed, _), n in draws.items()]
+    keyed = instances.select(F.col("label").cast("double").alias("y"), "features", *keys)
+    plans = {n: (fraction, steps[n]) for (_, fraction), n in draws.items()}
+    sampled = keyed.mapInArrow(passes.sample_pass(plans), "draw int, y double, features array<int>, step int")
     files = sampled.hint("rebalance", "step").write.partitionBy("step").option("maxRecordsPerFile", ROWS_PER_FILE)
     files.mode("overwrite").parquet(path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -163,10 +165,11 @@ def grid(spark: SparkSession, root: str) -> list[tr.Config]:
     ]
 
 
-def sweep(spark: SparkSession, root: str) -> DataFrame:
+def sweep(spark: SparkSession, root: str, spread: int | None = None) -> DataFrame:
     """Held-out accuracy of every grid configuration on the same split.
 
-    Configurations are trained and tested in groups, so any number of them
+    With ``spread``, per-row configurations take their rows in a seeded random
+    order and on so many times their shards.  Configurations are trained and tested in groups, so any number of them
     needs the memory of one group's models; only their counts are kept.
     """
     configs = grid(spark, root)
@@ -176,12 +179,14 @@ def sweep(spark: SparkSession, root: str) -> DataFrame:
     data = split_instances(spark, root).select("file_name", "line_no", "label", "features", "split").persist()
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
     counts = []
-    for trainer, own in (
-        (tr.train_models, [c for c in configs if c.optimizer != "sgd"]),
-        (tr.train_shards, [c for c in configs if c.optimizer == "sgd"]),
-    ):
+    for group in tr.groups([c for c in configs if c.optimizer != "sgd"]):
+        counts += tr.correct_counts(test, tr.train_models(train, group)[0])
+    by_order: dict[int | None, list[tr.Config]] = {}
+    for c in (c for c in configs if c.optimizer == "sgd"):
+        by_order.setdefault(c.seed if spread else None, []).append(replace(c, shards=(c.shards or 1) * (spread or 1)))
+    for seed, own in by_order.items():
         for group in tr.groups(own):
-            counts += tr.correct_counts(test, trainer(train, group)[0])
+            counts += tr.correct_counts(test, tr.train_shards(train, group, order_seed=seed)[0])
     data.unpersist()
     optimizers = {c.cfg: c.optimizer for c in configs}
     rows = [(cfg, optimizers[cfg], n, correct) for cfg, n, correct in counts]
@@ -189,6 +194,11 @@ def sweep(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumn("accuracy", F.try_divide("correct", "n"))
 
 
+def sweep_parallel(spark: SparkSession, root: str, spread: int = 64) -> DataFrame:
+    """:func:`sweep` with per-row training spread over many shards, so that the whole grid can use a cluster."""
+    return sweep(spark, root, spread)
+
+
 def best_configs(spark: SparkSession, root: str) -> DataFrame:
     """Best held-out accuracy per optimizer, ties by smaller config id."""
     results = sweep(spark, root)

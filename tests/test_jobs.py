@@ -10,6 +10,8 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from moodspark.operators import training as tr
+from moodspark.operators.scoring import apply_model
 from moodspark.plans import crawl, evaluation, instances, labelling, training
 from moodspark.plans.tables import SCHEMAS
 from moodspark.sources.formats import read_instances
@@ -183,6 +185,11 @@ def test_held_out_evaluation_and_sweep(spark, scratch):
     assert (final.n, final.correct, final.accuracy) == (*curve[2], curve[2][1] / curve[2][0])
     results = {r.config_id: (r.n, r.correct) for r in training.sweep(spark, root).collect()}
     assert [results[c] for c in (1, 2, 3)] == [curve[0], curve[2], curve[1]] and results[4][0] == curve[0][0]
+    spread = {r.config_id: (r.n, r.correct) for r in training.sweep_parallel(spark, root, 3).collect()}
+    train, test = (instances.balanced_split(spark, root).where(f"split = '{s}'") for s in ("train", "test"))
+    model = tr.train_sgd(train, 1, 0.1, 0.0, shards=6, order_seed=17)
+    alone = apply_model(test, model).where("gold = prediction").count()
+    assert spread == {c: results[c] for c in (1, 2, 3)} | {4: (curve[0][0], alone)}
     best = {r.optimizer: r.config_id for r in training.best_configs(spark, root).collect()}
     assert best == {"gd": max((1, 2), key=lambda c: (results[c][1], -c)), "mbsgd": 3, "sgd": 4}
 

@@ -131,17 +131,19 @@ def _brute_minibatch(rows, steps, lr, reg, members):
 
 
 def test_minibatch_matches_brute_force_on_its_samples(spark):
-    from moodspark.operators.datasets import sample_rows
+    import numpy as np
+    from moodspark.functions.random import row_hash
+    from moodspark.operators.passes import sampled_steps
+    from pyspark.sql import functions as F
 
     rows = [("g", i, f"d{i}", i % 2, [i % 5, (i * 7) % 11, 3]) for i in range(1, 41)]
     rows.append(("g", 41, "d41", 1, []))  # a row with no features
     df = inst(spark, rows)
     cfg = dict(epochs=2, lr=0.3, reg=0.05, fraction=0.25, seed=5)
     steps = int(cfg["epochs"] / cfg["fraction"])
-    members = [
-        {(r["file_name"], r["line_no"]) for r in sample_rows(df, cfg["fraction"], cfg["seed"], s).collect()}
-        for s in range(steps)
-    ]
+    keyed = df.withColumn("key", row_hash(cfg["seed"], tr.SAMPLE_TAG, F.col("file_name"), F.col("line_no"))).collect()
+    sampled = sampled_steps(np.array([r.key for r in keyed]), cfg["fraction"], steps)
+    members = [{(keyed[i].file_name, keyed[i].line_no) for i in sampled[0][sampled[1] == s]} for s in range(steps)]
     assert any(members) and not all(len(m) == len(rows) for m in members)
     got = weights(tr.train_minibatch(df, **cfg))
     expected = _brute_minibatch(rows, steps, cfg["lr"], cfg["reg"], members)
@@ -209,3 +211,23 @@ def test_counts_of_correct_rows_and_empty_tables(spark):
     assert tr.correct_counts(inst(spark), models) == [(7, 3, 3), (9, 3, 1)]
     assert tr.correct_counts(inst(spark, []), models) == [(7, 0, 0), (9, 0, 0)]
     assert tr.train_gd(inst(spark, []), 2).count() == 0
+
+
+def test_samples_of_steps_are_independent_and_of_the_right_size():
+    import math
+
+    import numpy as np
+    from moodspark.operators.passes import sampled_steps
+
+    n, fraction, steps = 20_000, 0.02, 300
+    keys = np.random.default_rng(1).integers(-(2**63), 2**63, n)
+    rows, step = sampled_steps(keys, fraction, steps)
+    assert len(set(zip(rows.tolist(), step.tolist()))) == len(rows)
+    bound = 4 * math.sqrt(n * fraction * (1 - fraction)) + 1
+    assert (abs(np.bincount(step, minlength=steps) - n * fraction) <= bound).all()
+    held = np.zeros((n, steps), np.float32)
+    held[rows, step] = 1
+    both = (held.T @ held)[np.triu_indices(steps, 1)]  # rows that two steps share
+    assert abs(both.mean() - n * fraction**2) < 0.1 and both.max() < n * fraction**2 + 7 * math.sqrt(n * fraction**2)
+    again = sampled_steps(keys[::-1], fraction, steps)
+    assert set(zip((n - 1 - again[0]).tolist(), again[1].tolist())) == set(zip(rows.tolist(), step.tolist()))
