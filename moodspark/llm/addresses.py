@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Labels of a host, and folders of a path, that an entry can name.
-PARTS = 12
-
 
 def host_of(url: Column) -> Column:
     """The lower-case host of an address, without user, port and a final dot; null if it has none."""
@@ -20,17 +17,23 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.regexp_replace(host, r"\.$", ""), F.lit(""))
 
 
-def address_keys(url: Column) -> Column:
-    """What a list entry can match: the host, each domain above it, and the host with each leading path folder."""
+def address_keys(url: Column, labels: list[int], folders: list[int]) -> Column:
+    """What list entries can match: domains of so many ``labels``, and the host with so many leading ``folders``."""
     host = host_of(url)
-    labels = F.split(host, r"\.")
-    count = F.least(F.size(labels), F.lit(PARTS))
-    domains = F.transform(F.sequence(F.lit(1), count), lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    named = F.split(host, r"\.")
     path = F.regexp_extract(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^?#]*)", 1)
-    folders = F.filter(F.split(path, "/"), lambda x: x != "")
-    depth = F.least(F.size(folders), F.lit(PARTS))
-    paths = F.when(depth > 0, F.transform(F.sequence(F.lit(1), depth), lambda n: F.concat(host, F.lit("/"), F.array_join(F.slice(folders, 1, n), "/"))))
-    return F.when(host.isNotNull(), F.array_distinct(F.concat(domains, F.coalesce(paths, F.array().cast("array<string>")))))
+    parts = F.filter(F.split(path, "/"), lambda x: x != "")
+    domains = [F.when(F.size(named) >= n, F.array_join(F.slice(named, -n, n), ".")) for n in labels]
+    paths = [F.when(F.size(parts) >= n, F.concat(host, F.lit("/"), F.array_join(F.slice(parts, 1, n), "/"))) for n in folders]
+    return F.when(host.isNotNull(), F.array_compact(F.array(*domains, *paths).cast("array<string>")))
+
+
+def entry_depths(entries: DataFrame) -> tuple[list[int], list[int]]:
+    """How many labels the listed domains have, and how many folders the listed paths: a few small numbers."""
+    folders = F.size(F.split("entry", "/")) - 1
+    labels = F.when(folders == 0, F.size(F.split("entry", r"\.")))
+    found = entries.agg(F.collect_set(labels).alias("labels"), F.collect_set(F.when(folders > 0, folders)).alias("folders")).first()
+    return sorted(found.labels), sorted(found.folders)
 
 
 def validity(entries: DataFrame) -> DataFrame:
@@ -54,13 +57,14 @@ def filter_addresses(captures: DataFrame, entries: DataFrame, url: str = "url",
     The longest active entry decides; of equally long ones, one that allows.
     Captures without a usable address or fetch time match nothing and are not
     blocked.  Equal pairs of address and time are judged once, so copies cost
-    nothing.  All columns and rows are kept.
+    nothing, and an address is looked up only at depths that some entry has.  All columns and rows are kept.
     """
     asked = captures.select(F.col(url).alias("_url"), F.col(fetched_at).alias("_at")).where("_url is not null and _at is not null").distinct()
     # entries match without regard to case
-    keys = asked.select("_url", "_at", F.explode(address_keys(F.col("_url"))).alias("_key")).withColumn("_key", F.lower("_key"))
+    spans = validity(entries)
+    keys = asked.select("_url", "_at", F.explode(address_keys(F.col("_url"), *entry_depths(spans))).alias("_key")).withColumn("_key", F.lower("_key"))
     active = (F.col("_key") == F.col("entry")) & (F.col("_at") >= F.col("since")) & (F.col("until").isNull() | (F.col("_at") < F.col("until")))
-    matches = keys.join(validity(entries), active)
+    matches = keys.join(spans, active)
     rank = F.struct(F.length("entry").alias("long"), (F.col("action") == "allow").alias("allow"), "entry", "list")
     decided = matches.groupBy("_url", "_at").agg(F.max(rank).alias("_by"))
     joined = captures.join(decided, (F.col(url) == F.col("_url")) & (F.col(fetched_at) == F.col("_at")), "left")

@@ -43,14 +43,28 @@ def _encoding(ranks: str):
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens={SPECIAL: len(known)})
 
 
+@cache
+def _whole(vocabulary: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(vocabulary)
+
+
+def _ids(ranks: str, text: str) -> list[int]:
+    """The ids of a text.  The fast encoder gives up on very long runs of white space; the full one takes them."""
+    try:
+        return _encoding(ranks).encode(text, allowed_special="all")
+    except ValueError:
+        return _whole(f"{os.path.splitext(ranks)[0]}.json").encode(text, add_special_tokens=False).ids
+
+
 def _cut(ranks: str):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
         for batch in batches:
             for part in slices(batch, "text"):
                 out = []
                 for i, text in enumerate(part.column("text").to_pylist()):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), END], dtype="<u4")
+                    ids = np.array([*_ids(ranks, text or ""), END], dtype="<u4")
                     for at in range(0, len(ids), LENGTH):
                         own = ids[at : at + LENGTH]
                         out.append((i, at, len(own), zlib.crc32(own.tobytes()), len(ids)))
@@ -115,8 +129,8 @@ def patterns(demand: np.ndarray) -> list[tuple[np.ndarray, int]]:
 def pack(docs: DataFrame, ranks: str, seed: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Place every document's tokens in sequences of at most 2048, with little padding.
 
-    ``ranks`` is the path of the byte-pair vocabulary's rank file, readable on
-    every executor.  Returns one row per piece: ``doc_id``, ``start`` (tokens of
+    ``ranks`` is the path of the byte-pair vocabulary's rank file, beside which
+    lies its full ``.json`` file; every executor must be able to read both.  Returns one row per piece: ``doc_id``, ``start`` (tokens of
     its document before it), ``length``, ``ids_crc32`` (of its ids as
     little-endian 32-bit numbers), ``doc_tokens`` (with the end id),
     ``sequence_id`` and ``offset`` in the sequence.  Null and empty texts are

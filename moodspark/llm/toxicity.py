@@ -31,12 +31,13 @@ PRECISION, SPREAD, LEAST = 0.98, 0.01, 4
 #: Word weights that are kept for reuse in a task.
 REMEMBERED = 500_000
 
-_EDGE = re.compile(r"^[\W\d_]+|[\W\d_]+$")
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 def word_features(word: str) -> list[str]:
     """The word in lower case without punctuation around it and its first 4 to 6 letters."""
-    core = _EDGE.sub("", word).lower()
+    first, last = _LETTER.search(word), _LETTER.search(word[::-1])  # two scans, however long the word
+    core = word[first.start() : len(word) - last.start()].lower() if first else ""
     return [core, *(core[:n] + "-" for n in (4, 5, 6) if len(core) > n)] if core else []
 
 

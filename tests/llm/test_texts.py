@@ -7,15 +7,15 @@ from datetime import datetime
 
 import numpy as np
 
-from corpus_pipeline import mixed_sources
-from moodspark.llm.addresses import filter_addresses
+from corpus_pipeline import mixed_sources, one_of_each
+from moodspark.llm.addresses import address_keys, entry_depths, filter_addresses
 from moodspark.llm.languages import identify
 from moodspark.llm.mixing import mix
 from moodspark.llm.packing import CLASSES, pack, patterns
 from moodspark.llm.quality import features, learn, quality_score
 from moodspark.llm.token_counts import token_counts
 from moodspark.llm.toxicity import learn as learn_toxicity
-from moodspark.llm.toxicity import marginals, toxicity
+from moodspark.llm.toxicity import marginals, toxicity, word_features
 from pyspark.sql import functions as F
 
 TEXTS = ["", None, " ", "\n", "  two  spaces\n\n after ", "a▁b\t<s> ① <|endoftext|> x", "word " * 3000, "é" * 5000, "Don't stop: 12,5%!", "Don't stop: 12,5%!"]
@@ -114,6 +114,32 @@ def test_documents_without_an_id_are_mixed(spark):
     assert sorted(r.text for r in mixed_sources(spark, docs, "").collect()) == sorted(r[1] for r in rows)
 
 
+def test_one_of_each_group_stays(spark):
+    words = [f"w{i}" for i in range(60)]
+    near, other = " ".join(words), " ".join(reversed(words))
+    rows = [(3, near), (7, near + " end"), (7, other), (1, "one and the same row"), (1, "one and the same row"), (None, "no id here"), (None, "no id here"), (None, "another without id"), (3, "third text of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in one_of_each(spark, docs, "").collect()]
+    alike = {(3, near), (7, near + " end")}
+    assert len(alike & set(kept)) == 1
+    assert sorted(set(kept) - alike, key=str) == sorted({r for r in rows} - alike, key=str) and len(kept) == len(set(kept))
+    assert one_of_each(spark, docs.limit(0), "").count() == 0
+
+
+def test_very_long_words_and_blanks(spark, tokenizers):
+    from tokenizers import Tokenizer
+
+    assert word_features("-" * 500_000 + "Ab1c" + "-" * 500_000 + "d" + "." * 9)[1:] == ["ab1c-", "ab1c--", "ab1c---"]
+    assert word_features("-" * 1_000_000) == []
+    texts = ["a" + " " * 1_500_000 + "b", "\n" * 1_500_000]
+    vocabulary = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    found = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), os.path.join(tokenizers, "byte_bpe_50k.tiktoken")).collect()
+    for i, text in enumerate(texts):
+        ids = np.array([*vocabulary.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        for r in (r for r in found if r.doc_id == i):
+            assert r.doc_tokens == len(ids) and r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
+
+
 def test_marginals_equal_enumeration():
     random = np.random.default_rng(4)
     emission, first, step = random.normal(size=9), random.normal(size=2), random.normal(size=(2, 2))
@@ -194,6 +220,18 @@ def test_addresses_follow_the_entries_of_their_time(spark):
     assert filter_addresses(captures, entries.limit(0)).where("blocked").count() == 0
 
 
+def test_addresses_match_entries_of_any_depth(spark):
+    deep, hosts = "/".join(f"f{i}" for i in range(20)), ".".join(f"h{i}" for i in range(20))
+    moment = datetime(2024, 1, 1)
+    entries = spark.createDataFrame([(f"a.com/{deep}", "l", "block", moment), (hosts, "l", "block", moment)], "entry string, list string, action string, changed_at timestamp")
+    entries = entries.withColumn("listed", F.lit(True))
+    urls = [(f"http://a.com/{deep}/x", True), (f"http://a.com/{deep[:-4]}", False), (f"http://www.{hosts}/", True), ("http://a.com", False)]
+    captures = spark.createDataFrame([(u, moment, b) for u, b in urls], "url string, fetched_at timestamp, expected boolean")
+    assert all(r.blocked == r.expected for r in filter_addresses(captures, entries).collect())
+    assert entry_depths(entries) == ([20], [20])
+    assert all(r[0] in ([], [f"a.com/{deep}"], [hosts]) for r in captures.select(address_keys(F.col("url"), [20], [20])).collect())
+
+
 def test_empty_tables(spark, tokenizers):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert token_counts(empty, os.path.join(tokenizers, "piece_bpe_32k.model")).count() == 0
