@@ -32,9 +32,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
-    kept = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, and one of equal rows.
+
+    Ids may be null or repeated, so a row is known by its content.
+    """
+    known = docs.withColumn("_key", F.xxhash64(*docs.columns))
+    found = near_duplicates(known, id_col="_key").withColumnRenamed("doc_id", "_key")
+    left = known.join(found.where("not kept").select("_key").distinct(), "_key", "left_anti")
+    if not found.where("kept").groupBy("_key").count().where("count > 1").isEmpty():
+        left = left.dropDuplicates(["_key"])
+    return left.select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
