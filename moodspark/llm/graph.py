@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodspark.llm.store import stored
+from moodspark.llm.store import stored, temporary_tables
 
 
 def lowest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -56,24 +56,25 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     component's smallest.  Each pass is two aggregates and joins over the links;
     a node with very many links is pre-aggregated, and its join can be split.
     """
-    edges = links.select(F.col(a).cast("long").alias("u"), F.col(b).cast("long").alias("v"))
-    edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    edges = stored(edges, "links")
-    seen = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        larger = larger.where("u <> v").distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        joined = larger.join(least, "u")
-        smaller = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-            joined.select("u", F.col("m").alias("v"))
-        )
-        edges = stored(smaller.where("u <> v").distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
-    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+    with temporary_tables(links.sparkSession) as keep:
+        edges = links.select(F.col(a).cast("long").alias("u"), F.col(b).cast("long").alias("v"))
+        edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+        edges = stored(edges, "links")
+        seen = None
+        while True:
+            both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+            least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+            larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            larger = larger.where("u <> v").distinct()
+            least = larger.groupBy("u").agg(F.min("v").alias("m"))
+            joined = larger.join(least, "u")
+            smaller = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+                joined.select("u", F.col("m").alias("v"))
+            )
+            edges = stored(smaller.where("u <> v").distinct(), "links")
+            state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+            if state == seen:
+                break
+            seen = state
+        roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+        return keep(edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots), "components")

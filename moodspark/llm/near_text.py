@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from moodspark.llm.graph import components, lowest_reachable, spanning_forest
 from moodspark.llm.runs import mapped, pairs_within
-from moodspark.llm.store import stored
+from moodspark.llm.store import stored, temporary_tables
 from moodspark.llm.words import mix, shingle_sets, slices
 
 #: Independent trees at least, and the chance that a pair right at the wanted similarity meets in none of them.
@@ -123,6 +123,12 @@ def _candidates(documents: DataFrame, similarity: float, floor: float) -> tuple[
     are compared in parts, and ``_meetings`` brings the parts together.
     """
 
+    with temporary_tables(documents.sparkSession) as keep:
+        links, large = _branched(documents, similarity, floor)
+        return keep(links.distinct(), "candidates"), None if large is None else keep(large, "large-nodes")
+
+
+def _branched(documents: DataFrame, similarity: float, floor: float) -> tuple[DataFrame, DataFrame | None]:
     trees, longest = _plan(similarity)
 
     def token(depth: int) -> Column:
@@ -142,7 +148,7 @@ def _candidates(documents: DataFrame, similarity: float, floor: float) -> tuple[
         more = _compare(small, floor)
         links = more if links is None else links.unionByName(more)
         if rows.isEmpty():
-            return stored(links.distinct(), "candidates"), None
+            return links, None
         if depth < longest:
             rows = rows.drop("size").withColumn("node", F.xxhash64("node", token(depth)))
     # What no path splits is often nearly alike throughout: parts that share reference documents link most of it.
@@ -156,7 +162,7 @@ def _candidates(documents: DataFrame, similarity: float, floor: float) -> tuple[
     anchors = anchors.select("node", "tree", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "x.doc_id", "x.sketch")
     dealt = rows.select("node", "tree", F.pmod(F.xxhash64("h"), F.col("parts")).cast("int").alias("part"), "doc_id", "sketch")
     parts = dealt.unionByName(anchors).withColumn("node", F.xxhash64("node", "part"))
-    return stored(links.unionByName(_compare(parts, floor)).distinct(), "candidates"), large
+    return links.unionByName(_compare(parts, floor)), large
 
 
 def _meetings(large: DataFrame, linked: DataFrame) -> DataFrame:
@@ -256,22 +262,23 @@ def _cluster_links(percent: int):
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links on full sets that join all documents of a cluster which any of its pairs can join."""
-    pairs = candidates.select("a", "b").distinct()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
-    full = stored(full, "shingles")
-    sides = pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-    sides = sides.join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-    links = stored(sides.select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long"), "confirmed")
-
-    members = candidates.select("cluster", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    members = members.join(components(links), F.col("doc_id") == F.col("node"), "left")
-    members = stored(members.select("cluster", "doc_id", F.coalesce("component", "doc_id").alias("component")), "members")
-    # the one pair of a cluster of two has been checked
-    apart = members.groupBy("cluster").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    again = members.join(apart.where("n > 2 and low < high"), "cluster", "left_semi").join(full, "doc_id")
-    again = again.select("cluster", "doc_id", "component", "shingles").repartition("cluster").sortWithinPartitions("cluster")
-    return links.unionByName(stored(again.mapInArrow(_cluster_links(percent), "a long, b long"), "confirmed"))
+    with temporary_tables(texts.sparkSession) as keep:
+        pairs = candidates.select("a", "b").distinct()
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        full = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
+        full = stored(full, "shingles")
+        sides = pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+        sides = sides.join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+        links = stored(sides.select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long"), "confirmed")
+
+        members = candidates.select("cluster", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        members = members.join(components(links), F.col("doc_id") == F.col("node"), "left")
+        members = stored(members.select("cluster", "doc_id", F.coalesce("component", "doc_id").alias("component")), "members")
+        # the one pair of a cluster of two has been checked
+        apart = members.groupBy("cluster").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        again = members.join(apart.where("n > 2 and low < high"), "cluster", "left_semi").join(full, "doc_id")
+        again = again.select("cluster", "doc_id", "component", "shingles").repartition("cluster").sortWithinPartitions("cluster")
+        return keep(links.unionByName(again.mapInArrow(_cluster_links(percent), "a long, b long")), "links")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -284,29 +291,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     texts have an empty set and link with nothing; a row without an id keeps
     its null id, links with nothing and is kept.  Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    signed = texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set_key binary, minima binary, sketch binary")
-    signed = stored(signed, "signatures")
-    sets = signed.where("set_key is not null and doc_id is not null").groupBy("set_key")
-    sets = stored(sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("minima").alias("minima"), F.min("sketch").alias("sketch")), "sets")
-    floor = percent / 100 - SLACK
-    candidates, large = _candidates(sets.select(F.col("first").alias("doc_id"), "minima", "sketch"), percent / 100, floor)
-    links = _confirmed(candidates, texts, percent)
-    linked = components(links)
-    if large is not None:
-        met = _compare(_meetings(large, linked.withColumnRenamed("node", "node_id")), floor)
-        linked = components(links.unionByName(_confirmed(stored(met.distinct(), "candidates"), texts, percent)))
-    groups = sets.join(linked, F.col("first") == F.col("node"), "left")
-    groups = groups.where("copies > 1 or component is not null")
-    groups = groups.select("set_key", F.coalesce("component", "first").alias("component"))
-    out = signed.drop("minima", "sketch").join(groups, "set_key", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return out.select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
-    )
+    with temporary_tables(docs.sparkSession) as keep:
+        texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+        signed = texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set_key binary, minima binary, sketch binary")
+        signed = stored(signed, "signatures")
+        sets = signed.where("set_key is not null and doc_id is not null").groupBy("set_key")
+        sets = stored(sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("minima").alias("minima"), F.min("sketch").alias("sketch")), "sets")
+        floor = percent / 100 - SLACK
+        candidates, large = _candidates(sets.select(F.col("first").alias("doc_id"), "minima", "sketch"), percent / 100, floor)
+        links = _confirmed(candidates, texts, percent)
+        linked = components(links)
+        if large is not None:
+            met = _compare(_meetings(large, linked.withColumnRenamed("node", "node_id")), floor)
+            linked = components(links.unionByName(_confirmed(stored(met.distinct(), "candidates"), texts, percent)))
+        groups = sets.join(linked, F.col("first") == F.col("node"), "left")
+        groups = groups.where("copies > 1 or component is not null")
+        groups = groups.select("set_key", F.coalesce("component", "first").alias("component"))
+        out = signed.drop("minima", "sketch").join(groups, "set_key", "left")
+        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+        kept = F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
+        return keep(out.select("doc_id", "n_shingles", component.alias("component_id"), kept), "groups")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from moodspark.session import work_path
+from pyspark.sql import DataFrame, SparkSession
+
+from moodspark.session import file_system, work_path
+
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,5 +20,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs only its own unfinished tasks.
     """
     path = work_path(df.sparkSession, name)
+    if _made.get() is not None:
+        _made.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete the tables that are stored inside the block at its end, but for those it hands out.
+
+    The block stores what outlives it with the function that it is given.
+    """
+    outer = _made.get()
+    own: list[str] = []
+    token = _made.set(own)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        inner = _made.set(outer)
+        try:
+            return stored(df, name)
+        finally:
+            _made.reset(inner)
+
+    try:
+        yield keep
+    finally:
+        _made.reset(token)
+        for path in own:
+            fs, target = file_system(spark, path)
+            fs.delete(target, True)
