@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from moodspark.llm.store import stored
 from moodspark.llm.words import array_slices, byte_view
 
-#: Documents per declared language to learn from, and languages at most: the most common ones.
-SAMPLE, LANGUAGES = 2_000, 200
+#: Documents per declared language to learn from.
+SAMPLE = 2_000
 #: Trigrams are counted in this many hashed bins.
 BINS = 1 << 15
 #: Neighbouring trigrams repeat each other's evidence: a text counts as this many independent ones at most.
@@ -57,11 +57,19 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bins[inside].astype(np.int64), owner[:-2][inside]
 
 
+def language_code(declared: Column) -> Column:
+    """The primary language of a declared value, such as ``en`` for ``en-US`` or ``EN``; null where it has none."""
+    code = F.regexp_extract(F.lower(F.trim(declared)), r"^([a-z]{2,3})(?:[-_].*)?$", 1)
+    return F.when(code != "", code)
+
+
 def learn_profiles(docs: DataFrame, text: str, declared: str) -> Profiles:
-    """Trigram profiles of the declared languages, from at most ``SAMPLE`` documents of each."""
-    known = docs.where(F.col(declared).isNotNull() & F.col(text).isNotNull())
-    names = known.groupBy(declared).count().orderBy(F.desc("count"), declared).limit(LANGUAGES).collect()
-    share = {r[declared]: min(1.0, SAMPLE / r["count"]) for r in names}
+    """Trigram profiles of all declared languages, from about ``SAMPLE`` documents of each.
+
+    Codes have two or three letters, so their number does not grow with the documents.
+    """
+    known = docs.select(language_code(F.col(declared)).alias("name"), F.col(text).alias("text")).dropna()
+    share = {r["name"]: min(1.0, SAMPLE / r["count"]) for r in known.groupBy("name").count().collect()}
     if not share:
         return Profiles([NONE], np.full((BINS, 1), -np.log(BINS)))
 
@@ -76,13 +84,12 @@ def learn_profiles(docs: DataFrame, text: str, declared: str) -> Profiles:
             bins = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(bins), pa.string()), pa.array(bins), pa.array(total[bins])], ["name", "bin", "n"])
 
-    sample = known.select(F.col(declared).alias("name"), F.col(text).alias("text"))
     shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
-    sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("name")] * 1_000_000)
+    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("name")] * 1_000_000)
     order = sorted(share)
     counts = np.full((BINS, len(order) + 1), 0.05)
-    for r in sample.mapInArrow(count, "name string, bin long, n long").groupBy("name", "bin").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[r.bin, order.index(r.name)] += r.n
+    found = sample.mapInArrow(count, "name string, bin long, n long").groupBy("name", "bin").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["bin"].to_numpy(), np.searchsorted(order, found["name"].to_numpy())] += found["n"].to_numpy()
     counts[:, -1] = 1  # no language: every trigram is as likely
     return Profiles([*order, NONE], np.log(counts / counts.sum(axis=0)))
 
@@ -116,11 +123,12 @@ def _normal(logs: Column) -> Column:
 def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host: str = "source", suffix: Column | None = None, prefix: str = "language") -> DataFrame:
     """``docs`` with ``<prefix>`` and ``<prefix>_chance``: the most likely language and its chance.
 
-    ``declared`` is the language that the markup states, ``host`` the address's
-    host and ``suffix`` its last part (default: what follows the host's last
-    dot).  Each may be null, which gives no evidence.  Texts under three bytes
-    are judged by the rest; text in no known language is ``und``.  All columns
-    and rows are kept, repeated ones too.
+    ``declared`` is the language that the markup states, of which the primary
+    code counts (``en`` for ``en-US``), ``host`` the address's host and
+    ``suffix`` its last part (default: what follows the host's last dot).  Each
+    may be null, which gives no evidence.  Texts under three bytes are judged
+    by the rest; text in no known language is ``und``.  All columns and rows
+    are kept, repeated ones too.
     """
     profiles = learn_profiles(docs, text, declared)
     names = profiles.names
@@ -149,7 +157,8 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", host:
 
     state = F.array(*[F.lit(n) for n in names])
     wrong = float(np.log((1 - DECLARED) / max(size - 1, 1)))
-    said = F.when(F.array_contains(state, F.col(declared)), F.transform(state, lambda n: F.when(n == F.col(declared), float(np.log(DECLARED))).otherwise(wrong)))
+    code = language_code(F.col(declared))
+    said = F.when(F.array_contains(state, code), F.transform(state, lambda n: F.when(n == code, float(np.log(DECLARED))).otherwise(wrong)))
     nothing = F.array_repeat(F.lit(0.0), size)
     overall = F.array(*[F.lit(float(np.log(x))) for x in every])
     known = docs.join(priors, F.col(host) == F.col("_host"), "left").withColumn("_text", text_evidence(F.col(text), profiles))

@@ -22,27 +22,33 @@ from moodspark.llm.runs import mapped
 from moodspark.llm.store import stored
 from moodspark.llm.vectors import matrix, usable
 
-#: Rotations, and dimensions of a block.  A pair right at a cosine of 0.95 is missed with a chance below one in a thousand.
-ROTATIONS, BLOCK = 4, 8
+#: Dimensions of a block, and the least number of rotations and of blocks over all of them.
+#: A pair right at a cosine of 0.95 is missed with a chance below one in a thousand.
+BLOCK, ROTATIONS, BLOCKS = 8, 4, 32
 #: Width of a cell, in standard deviations of a rotated unit vector's coordinate.
 WIDTH = 2.0
 #: Cells with more vectors than this are compared in parts, by several tasks.
 PART_VECTORS = 2048
 
 
+def _rotations(dimensions: int) -> int:
+    """Short vectors have few blocks in a rotation, so they take more rotations."""
+    return max(ROTATIONS, -(-BLOCKS // -(-dimensions // BLOCK)))
+
+
 @cache
 def _grid(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """Random rotations side by side, and each coordinate's shift of the grid."""
     random = np.random.default_rng(dimensions)
-    turns = [np.linalg.qr(random.normal(size=(dimensions, dimensions)))[0] for _ in range(ROTATIONS)]
-    return np.concatenate(turns, axis=1), random.random(dimensions * ROTATIONS)
+    turns = [np.linalg.qr(random.normal(size=(dimensions, dimensions)))[0] for _ in range(_rotations(dimensions))]
+    return np.concatenate(turns, axis=1), random.random(dimensions * _rotations(dimensions))
 
 
 def _blocks(dimensions: int) -> list[slice]:
     """The coordinates of every block of every rotation."""
     return [
         slice(r * dimensions + at, r * dimensions + min(at + BLOCK, dimensions))
-        for r in range(ROTATIONS)
+        for r in range(_rotations(dimensions))
         for at in range(0, dimensions, BLOCK)
     ]
 

@@ -8,6 +8,7 @@ windows of enough arrays are verified by their exact distance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
@@ -15,16 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodspark.llm.runs import mapped
 from moodspark.llm.vectors import matrix, usable
 
 #: Random projections, and the share of windows that a row must lie in to be verified.
 PROJECTIONS, SHARE = 64, 0.6
 #: Each query's search stops once a neighbour as far as its k-th nearest would have been verified with this chance.
-CHANCE = 0.97
-#: Rows and queries that meet in one group.
-ROWS, QUERIES = 16_384, 256
-#: Windows grow by this factor.
+CHANCE = 0.99
+#: Rows of a block, and how many of them (one in) set the width of a query's first windows.
+ROWS, PROBED = 16_384, 16
+#: Windows grow by this factor at most.
 GROWTH = 1.25
 
 
@@ -37,55 +37,81 @@ def _reach() -> float:
     return normal.inv_cdf((1 + p) / 2)
 
 
+class _Block:
+    """Rows with their sorted projections, which answer one query after another."""
+
+    def __init__(self, ids: np.ndarray, x: np.ndarray):
+        self.ids, self.x = ids, x
+        self.directions = np.random.default_rng(11).normal(size=(x.shape[1], PROJECTIONS))
+        projected = (x @ self.directions).T
+        order = np.argsort(projected, axis=1)
+        self.low, self.high = projected.min() - 1, projected.max() + 1
+        # the arrays lie end to end, so that one search finds the windows of all
+        self.starts = np.arange(PROJECTIONS) * (self.high - self.low)
+        self.values = (np.take_along_axis(projected, order, axis=1) - self.low + self.starts[:, None]).ravel()
+        self.order = order.ravel()
+
+    def _places(self, at: np.ndarray, side: str) -> np.ndarray:
+        return np.searchsorted(self.values, np.clip(at, self.low, self.high) - self.low + self.starts, side)
+
+    def _distances(self, rows: np.ndarray | slice, query: np.ndarray) -> np.ndarray:
+        return np.sqrt(((self.x[rows] - query) ** 2).sum(axis=1))
+
+    def nearest(self, own: int, query: np.ndarray, k: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and distances of the ``k`` nearest rows but those of the id ``own``."""
+        n = len(self.x)
+        probe = self._distances(slice(0, max(k + 1, n // PROBED)), query)
+        width = reach * float(np.partition(probe, min(1, len(probe) - 1))[:2].max()) or 1e-9
+        at = query @ self.directions
+        hits = np.zeros(n, np.int64)
+        waiting = self.ids != own
+        rows, distances = np.zeros(0, np.int64), np.zeros(0)
+        left = right = self._places(at - width, "left")
+        while True:
+            lower, upper = self._places(at - width, "left"), self._places(at + width, "right")
+            fresh = [self.order[a:b] for a, b in zip(np.r_[lower, right], np.r_[left, upper], strict=True)]
+            hits += np.bincount(np.concatenate(fresh), minlength=n)
+            left, right = lower, upper
+            passed = np.flatnonzero((hits >= SHARE * PROJECTIONS) & waiting)
+            waiting[passed] = False
+            rows, distances = np.r_[rows, passed], np.r_[distances, self._distances(passed, query)]
+            # no window has to be wider than this to hold the k-th nearest
+            enough = np.partition(distances, k - 1)[k - 1] * reach if len(distances) >= k else np.inf
+            if enough <= width or (right - left).sum() == n * PROJECTIONS:
+                break
+            width = min(width * GROWTH, enough)
+        best = np.lexsort((self.ids[rows], distances))[:k]
+        return self.ids[rows[best]], distances[best]
+
+
 def _search(k: int):
+    """Answers the queries of each block, which follow its rows, as they arrive."""
     reach = _reach()
 
-    def nearest(table: pa.Table) -> pa.Table | None:
-        groups = table["part"].to_numpy()
-        out = []
-        for part in np.unique(groups):
-            group = table.filter(pa.array(groups == part))
-            asked = group["asked"].to_numpy(zero_copy_only=False)
-            x, ids = matrix(group["embedding"]), group["vec_id"].to_numpy()
-            queries, rows = np.flatnonzero(asked), np.flatnonzero(~asked)
-            if not len(queries) or not len(rows):
-                continue
-            y, own = x[rows], ids[rows]
-            directions = np.random.default_rng(11).normal(size=(x.shape[1], PROJECTIONS))
-            projected = y @ directions
-            order = np.argsort(projected, axis=0)
-            arrays = [np.ascontiguousarray(projected[order[:, j], j]) for j in range(PROJECTIONS)]
-            order = np.ascontiguousarray(order.T)
-            for q in queries:
-                at = x[q] @ directions
-                hits = np.zeros(len(y), np.int32)
-                distance = np.full(len(y), np.inf)
-                left = right = [int(np.searchsorted(a, v)) for a, v in zip(arrays, at, strict=True)]
-                # from the width that holds a few rows of each array
-                width = float(np.median([np.partition(np.abs(a[max(0, i - k) : i + k] - v), -1)[-1] for a, i, v in zip(arrays, left, at, strict=True)])) or 1e-9
-                while True:
-                    lower = [int(np.searchsorted(a, v - width, "left")) for a, v in zip(arrays, at, strict=True)]
-                    upper = [int(np.searchsorted(a, v + width, "right")) for a, v in zip(arrays, at, strict=True)]
-                    for j in range(PROJECTIONS):
-                        hits[order[j, lower[j] : min(left[j], upper[j])]] += 1
-                        hits[order[j, max(right[j], lower[j]) : upper[j]]] += 1
-                    left, right = lower, upper
-                    fresh = np.flatnonzero((hits >= SHARE * PROJECTIONS) & np.isinf(distance))
-                    distance[fresh] = np.sqrt(((y[fresh] - x[q]) ** 2).sum(axis=1))
-                    known = distance[(own != ids[q]) & ~np.isinf(distance)]
-                    whole = all(a == 0 and b == len(y) for a, b in zip(left, right, strict=True))
-                    if whole or (len(known) >= k and np.partition(known, k - 1)[k - 1] * reach <= width):
-                        break
-                    width *= GROWTH
-                near = np.flatnonzero(~np.isinf(distance) & (own != ids[q]))
-                near = near[np.lexsort((own[near], distance[near]))[:k]]
-                out.append((np.full(len(near), ids[q]), own[near], distance[near]))
-        if not out:
-            return None
-        query, found, score = (np.concatenate(v) for v in zip(*out, strict=True))
-        return pa.table({"query_id": query, "vec_id": found, "score": score})
-
-    return mapped(nearest, "part", rows=1)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held, block = None, [], None
+        for batch in batches:
+            keys = list(zip(batch["r"].to_pylist(), batch["size"].to_pylist(), batch["asked"].to_pylist(), strict=True))
+            starts = [i for i, key in enumerate(keys) if not i or key != keys[i - 1]]
+            for a, b in zip(starts, [*starts[1:], len(keys)], strict=True):
+                run = batch.slice(a, b - a)
+                if keys[a][:2] != part:
+                    part, held, block = keys[a][:2], [], None
+                if not keys[a][2]:
+                    held.append(run)
+                    continue
+                if held:
+                    table = pa.Table.from_batches(held)
+                    held, block = [], _Block(table["vec_id"].to_numpy(), matrix(table["embedding"]))
+                if block is None:
+                    continue
+                ids = run["vec_id"].to_numpy()
+                found = [block.nearest(i, x, k, reach) for i, x in zip(ids, matrix(run["embedding"]), strict=True)]
+                query = np.repeat(ids, [len(near) for near, _ in found])
+                near, score = (np.concatenate(v) for v in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(near), pa.array(score)], ["query_id", "vec_id", "score"])
+
+    return search
 
 
 def nearest_neighbours(
@@ -95,24 +121,19 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` (the exact
     distance), nearest first and ties to the smaller id.  All rows are indexed,
-    in blocks, and each block answers every query.  Rows without an id, and
+    each in one block, and the queries pass through every block.  Rows without an id, and
     vectors that are null, all zero or hold null or non-finite numbers, take no
     part; vectors of different lengths never meet.  Repeated ids are one row
     in the result for each distinct distance.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("embedding"), F.coalesce(asked, F.lit(False)).alias("asked"))
     rows = rows.where(usable(rows, "embedding") & F.col("vec_id").isNotNull())
-    total, queries = rows.agg(F.count("*"), F.count_if("asked")).first()
-    row_blocks, query_blocks = -(-total // ROWS) or 1, -(-queries // QUERIES) or 1
-    row_block, query_block = (F.pmod(F.xxhash64(F.lit(s), "vec_id"), F.lit(n)) for s, n in ((1, row_blocks), (2, query_blocks)))
-
-    def every(n: int) -> F.Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-
-    held = rows.select("vec_id", "embedding", F.lit(False).alias("asked"), row_block.alias("r"), every(query_blocks).alias("q"))
-    wanted = rows.where("asked").select("vec_id", "embedding", "asked", every(row_blocks).alias("r"), query_block.alias("q"))
-    met = held.unionByName(wanted).select("vec_id", "embedding", "asked", F.xxhash64("r", "q", F.size("embedding")).alias("part"))
-    met = met.repartition(row_blocks * query_blocks, "part").sortWithinPartitions("part")
+    blocks = -(-rows.count() // ROWS) or 1
+    block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
+    held = rows.select("vec_id", "embedding", F.lit(False).alias("asked"), block.alias("r"))
+    wanted = rows.where("asked").select("vec_id", "embedding", "asked", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("r"))
+    met = held.unionByName(wanted).withColumn("size", F.size("embedding"))
+    met = met.repartitionById(blocks, F.col("r")).sortWithinPartitions("r", "size", "asked")
     found = met.mapInArrow(_search(k), "query_id long, vec_id long, score double").distinct()
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

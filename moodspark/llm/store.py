@@ -13,16 +13,30 @@ from moodspark.session import file_system, work_path
 _made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that run inside the block delete their shuffle files when they finish."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below the session's checkpoint folder and read back.
 
     Later steps read the files instead of repeating the work, and a lost
-    executor costs only its own unfinished tasks.
+    executor costs only its own unfinished tasks.  The shuffle files of the
+    write go with its end, not whenever the driver collects garbage.
     """
     path = work_path(df.sparkSession, name)
     if _made.get() is not None:
         _made.get().append(path)
-    df.write.parquet(path)
+    with _shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

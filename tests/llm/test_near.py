@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
+from moodspark.llm import nearest
 from moodspark.llm.graph import components, spanning_forest
 from moodspark.llm.near_text import near_duplicates
-from moodspark.llm.near_vectors import near_vectors
+from moodspark.llm.near_vectors import _blocks, _cells, near_vectors
 from moodspark.llm.nearest import nearest_neighbours
 from pyspark.sql import functions as F
 
@@ -135,6 +136,19 @@ def test_near_vectors_equal_brute_force(spark, vectors):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 906)) and len(found) == len(rows)
 
 
+@pytest.mark.parametrize("dimensions", [4, 8, 16, 32, 64])
+def test_pairs_at_the_threshold_share_a_cell(dimensions):
+    """Random pairs with a cosine of 0.951 meet within some block's share of their distance."""
+    random = np.random.default_rng(dimensions)
+    a, b = random.normal(size=(2, 2000, dimensions))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.951 * a + (1 - 0.951**2) ** 0.5 * b / np.linalg.norm(b, axis=1, keepdims=True)
+    (left, p), (right, q) = _cells(a), _cells(b)
+    within = [((left[:, s] - right[:, s]) ** 2).sum(axis=1) <= 0.1 * (s.stop - s.start) / dimensions for s in _blocks(dimensions)]
+    assert ((p == q) & np.stack(within, axis=1)).any(axis=1).mean() >= 0.99
+
+
 def test_neighbours_reach_the_wanted_recall(spark, vectors):
     x, rows = vectors
     found = nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 10 == 0, k=5).collect()
@@ -150,6 +164,22 @@ def test_neighbours_reach_the_wanted_recall(spark, vectors):
     assert hits >= 0.9 * 75
 
 
+def test_neighbours_across_blocks_and_odd_rows(spark, monkeypatch):
+    """Many blocks, two lengths of vectors, a repeated row and fewer candidates than asked for."""
+    monkeypatch.setattr(nearest, "ROWS", 10)
+    random = np.random.default_rng(4)
+    x = random.normal(size=(60, 3))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(7, x[7].tolist()), (100, [1.0, 2.0]), (110, [3.0, 2.0]), (None, [1.0, 1.0, 1.0])]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=4).collect()
+    assert {(r.vec_id, r.score) for r in found if r.query_id == 100} == {(110, 2.0)}
+    hits = 0
+    for q in range(0, 60, 10):
+        distance = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        distance[q] = np.inf
+        hits += len({r.vec_id for r in found if r.query_id == q} & set(np.argsort(distance)[:4].tolist()))
+    assert hits >= 0.9 * 24
+
+
 def test_empty_tables(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     empty = spark.createDataFrame([], VECTORS)

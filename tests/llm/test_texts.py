@@ -6,10 +6,11 @@ from collections import defaultdict
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 
 from corpus_pipeline import mixed_sources, one_of_each
 from moodspark.llm.addresses import address_keys, entry_depths, filter_addresses
-from moodspark.llm.languages import identify
+from moodspark.llm.languages import _trigrams, identify, learn_profiles
 from moodspark.llm.mixing import mix
 from moodspark.llm.packing import CLASSES, pack, patterns
 from moodspark.llm.quality import features, learn, quality_score
@@ -202,6 +203,18 @@ def test_languages_fuse_text_markup_and_address(spark):
     assert [found[i].language for i in (900, 901, 902, 903, 904)] == ["de", "de", "de", "de", "und"]
 
 
+def test_every_declared_language_has_a_profile(spark):
+    """250 made-up languages of a few words each; declared variants count as their language."""
+    codes = [a + b + "x" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghij"][:250]
+    random = np.random.default_rng(1)
+    words = {c: ["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 8)) for _ in range(5)] for c in codes}
+    docs = [(" ".join(words[c] * 8), form) for c in codes for form in (c, f"{c.upper()}-Latn", f" {c}_x")]
+    profiles = learn_profiles(spark.createDataFrame([*docs, ("no code", "12"), ("none", None)], "text string, lang string"), "text", "lang")
+    assert profiles.names == [*codes, "und"]
+    bins = _trigrams(pa.array([" ".join(words["cdx"])]))[0]
+    assert profiles.names[profiles.chances[bins].sum(axis=0).argmax()] == "cdx"
+
+
 def test_addresses_follow_the_entries_of_their_time(spark):
     def at(day):
         return datetime(2024, 1, day)
