@@ -39,6 +39,11 @@ def class_name(y: Column) -> Column:
     return F.when(y == 1, F.lit(POSITIVE)).otherwise(F.lit(NEGATIVE))
 
 
+def utc_day(created_at: Column) -> Column:
+    """The UTC date of a 'Wed Jul 01 12:00:00 +0000 2015' string, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(parse_created_at(created_at)) / 86_400).cast("int"))
+
+
 def parse_created_at(created_at: Column) -> Column:
     """UTC timestamp of a 'Wed Jul 01 12:00:00 +0000 2015' string; null for other forms."""
     form = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"

@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 # Emoji and pictographs that the cleaning step deletes: four supplementary
 # blocks, then symbols that may carry a U+FE0F variation selector, then
 # keycaps ('#', '*' or a digit, optional U+FE0F, then U+20E3).
-EMOJI_PATTERN = (
+EMOJI = (
     r"[\x{1F1E0}-\x{1F1FF}\x{1F300}-\x{1F64F}\x{1F680}-\x{1F6FF}\x{1F900}-\x{1F9FF}"
     r"\x{2600}-\x{27BF}\x{2B05}-\x{2B07}"
     r"\x{00A9}\x{00AE}\x{203C}\x{2049}\x{2122}\x{2139}\x{24C2}\x{2934}\x{2935}"
     r"\x{2B1B}\x{2B1C}\x{2B50}\x{2B55}\x{3030}\x{303D}\x{3297}\x{3299}\x{1F004}\x{1F0CF}]"
-    r"\x{FE0F}?"
-    r"|[#*0-9]\x{FE0F}?\x{20E3}"
 )
+EMOJI_PATTERN = EMOJI + r"\x{FE0F}?|[#*0-9]\x{FE0F}?\x{20E3}"
 
 # Entities the scrub step deletes, tried in this order at each position:
 # link, email, user handle, hashtag, phone number.
@@ -127,6 +126,12 @@ def scrub_entities(text: Column) -> Column:
     return F.regexp_replace(text, SCRUB_PATTERN, "")
 
 
+def hashtags(text: Column) -> Column:
+    """The hashtags that :func:`clean_text` deletes, in order and without their sign."""
+    spans = F.regexp_extract_all(decode_entities(strip_emoji(text)), F.lit(SCRUB_PATTERN), 0)
+    return F.transform(F.filter(spans, lambda s: s.startswith("#")), lambda s: F.substring(s, 2, 1 << 30))
+
+
 def strip_url_schemes(text: Column) -> Column:
     """Delete the exact lower-case strings 'http://' and 'https://'."""
     return F.regexp_replace(text, SCHEME_PATTERN, "")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodspark.functions.columns import with_columns_once
 from moodspark.functions.keys import crawl_batch
-from moodspark.functions.text import code_points, decode_entities, scrub_entities, strip_emoji, strip_url_schemes
+from moodspark.functions.text import EMOJI, code_points, decode_entities, scrub_entities, strip_emoji, strip_url_schemes
 from moodspark.operators.posts import MIN_LENGTH, is_complete, is_language
 
 POSITIVE = "pos"
@@ -97,6 +97,47 @@ def weak_label(df: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame
     )
 
 
+def marker_candidates(text: Column) -> Column:
+    """Emoji anywhere in a text, and its short pieces between white space that are mostly signs."""
+
+    def is_emoticon(piece: Column) -> Column:
+        letters = code_points(F.regexp_replace(piece, r"[^\p{L}\p{Nd}]", ""))
+        return code_points(piece).between(2, 5) & ~piece.rlike(EMOJI) & (letters < code_points(piece)) & (letters <= 2)
+
+    emoji = F.regexp_extract_all(text, F.lit(EMOJI), 0)
+    return F.array_distinct(F.concat(emoji, F.filter(F.split(text, r"\p{IsWhite_Space}+"), is_emoticon)))
+
+
+def suggest_markers(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """How clearly each candidate marker leans to one polarity, counted by the authors who use it.
+
+    ``positive`` and ``negative`` count authors of labelled posts with the
+    candidate, ``unmatched`` those of posts without any marker.  ``lean`` is the
+    log ratio of positive to negative authors against that of all posts, and
+    ``known`` tells whether the lexicon covers the candidate already.
+    """
+    matched_posts = match_lexicon(posts, lexicon)
+    label = polarity_label(F.col("pos_markers"), F.col("neg_markers"))
+    none = F.size("pos_markers") + F.size("neg_markers") == 0
+    rows = matched_posts.select("user_id", label.alias("label"), none.alias("none"), marker_candidates(F.col("text")).alias("found"))
+
+    def authors(which: Column) -> Column:
+        return F.count_if(which & F.col("user_id").isNotNull())
+
+    positive, negative = authors(F.col("label") == 1), authors(F.col("label") == 0)
+    used = rows.select("user_id", "label", "none", F.explode("found").alias("candidate")).distinct()
+    counts = used.groupBy("candidate").agg(positive.alias("positive"), negative.alias("negative"), authors(F.col("none")).alias("unmatched"))
+    labelled = rows.select("user_id", "label").distinct()
+    usual = labelled.agg(F.log((positive + 1) / (negative + 1))).scalar()
+    spaced = F.concat(F.lit(" "), F.col("candidate"), F.lit(" "))
+    return counts.withColumns(
+        {
+            "lean": F.log((F.col("positive") + 1) / (F.col("negative") + 1)) - usual,
+            "known": F.size(matched(spaced, lexicon.positive + lexicon.negative)) > 0,
+        }
+    )
+
+
 def label_posts(
     posts: DataFrame, lexicon: Lexicon, min_length: int = MIN_LENGTH, lang: str = "en", carry: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodspark.functions.keys import parse_created_at, year_of
+from moodspark.functions.keys import utc_day, year_of
 from moodspark.functions.features import featurize
 from moodspark.functions.text import clean_text
 from moodspark.operators import metrics as mt
 from moodspark.operators import models as md
+from moodspark.operators.calibration import calibrate
 from moodspark.operators.posts import is_complete, is_language
 from moodspark.operators.scoring import apply_model as apply_model_op
 from moodspark.operators.scoring import classify as classify_col
@@ -102,8 +103,7 @@ def tweet_scores(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> Data
 def daily_positive_share(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
     """Per creation day: scored posts, predicted positives and their share."""
     scored = score_posts(table(spark, root, "tweets"), run_model(spark, root, run))
-    # the UTC date, whatever the session's time zone
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(parse_created_at(F.col("created_at"))) / 86_400).cast("int"))
+    day = utc_day(F.col("created_at"))
     return (
         scored.where(day.isNotNull())
         .groupBy(day.alias("day"))
@@ -248,6 +248,11 @@ SELECT *, CASE WHEN only_a + only_b > 0 THEN (only_a - only_b) / sqrt(only_a + o
 """
 
 
+def calibrate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's scores as observed probabilities, to compare optimizers and choose thresholds."""
+    return calibrate(predictions(spark, root))
+
+
 def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Constant majority-class accuracy next to each run's accuracy."""
     return mt.majority_baseline(predictions(spark, root))

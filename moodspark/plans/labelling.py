@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodspark.functions import text as tx
 from moodspark.functions.keys import crawl_batch
+from moodspark.functions.text import code_points
 from moodspark.operators import labeling as lb
 from moodspark.operators import tokens as tk
 from moodspark.operators.posts import MIN_LENGTH, drop_incomplete, is_complete, is_language
@@ -32,6 +33,12 @@ def label_tweets(spark: SparkSession, root: str, out: str | None = None) -> Data
     return labelled
 
 
+def suggest_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Emoji and emoticons of complete English posts with their lean, to extend the lexicon."""
+    posts = table(spark, root, "tweets").where(is_complete() & is_language("en") & (code_points(F.col("text")) >= MIN_LENGTH))
+    return lb.suggest_markers(posts, lexicon(spark, root))
+
+
 def label_balance_by_author(spark: SparkSession, root: str) -> DataFrame:
     """Each author's positive and negative training posts, to find accounts that dominate or skew the labels.
 

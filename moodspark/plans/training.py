@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from moodspark.operators import datasets as ds
 from moodspark.operators import training as tr
 from moodspark.operators.scoring import apply_model as apply_model_op
+from moodspark.operators.scoring import classify, score
 from moodspark.plans.evaluation import DEFAULT_RUN, run_model
 from moodspark.plans.instances import instances, parse_instances
 from moodspark.plans.tables import table
-from moodspark.sources.formats import write_model, write_predictions
+from moodspark.session import once, work_path
+from moodspark.sources.formats import read_model, write_model, write_predictions
 
+#: Parts of the train split, in parts of the last, that the accuracy by size is measured on.
+TRAIN_SIZES = (1, 2, 4, 8, 16, 32, 64)
 HELD_OUT_LR = 0.1
 HELD_OUT_EPOCHS = 3
 
@@ -147,6 +151,55 @@ def accuracy_by_epoch(spark: SparkSession, root: str, epochs: int = HELD_OUT_EPO
     return counts.withColumn("accuracy", F.try_divide("correct", "n"))
 
 
+def accuracy_by_train_size(
+    spark: SparkSession, root: str, shards: int = 64, seed: int = 17, epochs: int = 3, lr: float = 0.01, reg: float = 0.0
+) -> DataFrame:
+    """Held-out accuracy of per-row training on growing parts of the train split, to see whether more posts would help.
+
+    A part of size ``s`` has about ``s`` 64ths of the rows, and holds all smaller parts.
+    """
+    path = work_path(spark, "train-size")
+    code = F.md5(F.concat_ws(":", "file_name", "line_no").cast("binary"))
+    draw = F.conv(F.substring(code, 1, 8), 16, 10).cast("bigint") % TRAIN_SIZES[-1]
+    split = split_instances(spark, root).withColumn("draw", draw)
+    split.write.parquet(path)
+    data = spark.read.schema(split.schema).parquet(path)
+    train = data.where("split = 'train'")
+    drawn = {r["draw"]: r["count"] for r in train.groupBy("draw").count().collect()}
+    rows = {size: sum(n for d, n in drawn.items() if d < size) for size in TRAIN_SIZES}
+    models = {}
+    for size in TRAIN_SIZES:
+        config = tr.Config(cfg=size, optimizer="sgd", epochs=epochs, lr=lr, reg=reg, shards=shards)
+        models |= tr.train_shards(train.where(F.col("draw") < size), [config], order_seed=seed)[0]
+    found = [(size, rows[size], n, correct) for size, n, correct in tr.correct_counts(data.where("split = 'test'"), models)]
+    counts = spark.createDataFrame(found, "size int, train_rows bigint, n bigint, correct bigint")
+    return counts.withColumn("accuracy", F.try_divide("correct", "n"))
+
+
+def monthly_retraining(
+    spark: SparkSession, root: str, epochs: int = 3, lr: float = 0.002, reg: float = 0.0001, out: str | None = None
+) -> DataFrame:
+    """Accuracy on each month's balanced instances before the model learns from them.
+
+    Below ``out`` it writes the ``instances`` by month and the ``models`` after
+    each month as '(feature,weight)' lines.  Called again with the same ``out``,
+    it trains on from the last finished month; use a new folder for new input.
+    """
+    out = out or work_path(spark, "monthly")
+    kept = ds.balance_classes(instances(spark, root)).select("file_name", "line_no", "label", "features", F.substring("batch", 1, 7).alias("month"))
+    once(spark, f"{out}/instances", lambda path: kept.write.mode("overwrite").partitionBy("month").parquet(path))
+    data = spark.read.schema(kept.schema).parquet(f"{out}/instances")
+    model, results = spark.createDataFrame([], "feature int, weight double"), []
+    for month in sorted(r.month for r in data.select("month").distinct().collect()):
+        own, before = data.where(F.col("month") == month), model
+        trained = once(spark, f"{out}/models/month={month}", lambda path: write_model(tr.train_gd(own, epochs, lr, reg, start=before), path))
+        model = read_model(spark, trained)
+        right = F.count_if(classify(F.col("score")) == F.col("label"))
+        results.append((month, *score(own, before).agg(F.count("*"), right).first(), model.count()))
+    found = spark.createDataFrame(results, "month string, n bigint, correct bigint, features bigint")
+    return found.select("month", "n", "correct", (F.col("correct") / F.col("n")).alias("accuracy"), "features")
+
+
 def grid(spark: SparkSession, root: str) -> list[tr.Config]:
     """The configurations of the ``sweep_grid`` table (a small, fixed parameter table)."""
     rows = table(spark, root, "sweep_grid").collect()

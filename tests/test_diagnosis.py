@@ -50,9 +50,9 @@ def feature(gram):
     return int(hashlib.md5(gram.encode()).hexdigest()[:8], 16) % 1_000_000
 
 
-def trained(rows, epochs=3, lr=0.002, reg=0.0001):
+def trained(rows, epochs=3, lr=0.002, reg=0.0001, start=()):
     """Full-batch weights of ``(label, features)`` rows."""
-    weights = defaultdict(float)
+    weights = defaultdict(float, start)
     for _ in range(epochs):
         residual, n = defaultdict(float), Counter()
         for y, features in rows:
