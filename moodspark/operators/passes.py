@@ -2,18 +2,21 @@
 
 A model is a pair ``(ids, weights)`` of arrays, ids ascending; features it
 lacks weigh 0.  Hashed feature ids bound its size, so models travel to the
-tasks as broadcast variables, ``{cfg: model}``.  Rows arrive as Arrow batches
-with ``y`` and the list ``features``, and are never exploded in Spark.
+tasks as ``{cfg: model}``, in a broadcast variable or in :class:`SavedModels`.
+Rows arrive as Arrow batches with ``y`` and the list ``features``, and are
+never exploded in Spark.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pfs
 import pyarrow.parquet as pq
 
 Model = tuple[np.ndarray, np.ndarray]
@@ -48,6 +51,58 @@ def model_of(table: pa.Table) -> Model:
     return ids, np.bincount(place, table.column("weight").to_numpy(), len(ids))
 
 
+def models_of(table: pa.Table, configs: list[int]) -> dict[int, Model]:
+    """Models by configuration from ``(cfg, feature, weight)`` rows."""
+    cfg, feature, weight = (table.column(c).to_numpy() for c in ("cfg", "feature", "weight"))
+    models = {}
+    for c in configs:
+        own = np.flatnonzero(cfg == c)
+        ids = feature[own]
+        if (ids[1:] < ids[:-1]).any():
+            order = np.argsort(ids)
+            own, ids = own[order], ids[order]
+        models[c] = ids, weight[own]
+    return models
+
+
+def _file_system(folder: str) -> tuple[pfs.FileSystem, str]:
+    """Arrow's file system for a folder that Hadoop names, and the path there."""
+    scheme, _, rest = folder.partition(":")
+    if scheme == "file":
+        return pfs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return pfs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
+class SavedModels:
+    """Models in a shared folder of ``(cfg, feature, weight)`` Parquet files.
+
+    Every task reads them there, so they never pass through the driver.
+    ``value`` has them by configuration, as a broadcast variable would.
+    """
+
+    def __init__(self, folder: str, configs: list[int]):
+        self.folder, self.configs, self._held = folder, configs, None
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self.configs)
+
+    def only(self, configs: list[int]) -> SavedModels:
+        """Some of the models."""
+        return SavedModels(self.folder, configs)
+
+    def between(self, low: int | None, high: int | None) -> dict[int, Model]:
+        """The models' features from ``low`` to below ``high``; None is no limit."""
+        limits = [("feature", sign, edge) for sign, edge in ((">=", low), ("<", high)) if edge is not None]
+        fs, path = _file_system(self.folder)
+        return models_of(pq.read_table(path, filesystem=fs, partitioning=None, filters=limits or None), self.configs)
+
+    @property
+    def value(self) -> dict[int, Model]:
+        if self._held is None:
+            self._held = self.between(None, None)
+        return self._held
+
+
 def moved(model: Model, features: np.ndarray, gradient: np.ndarray, lr: float, reg: float) -> Model:
     """The model after ``w += lr * (gradient - 2 reg w)`` on ``features``; other weights stay."""
     ids = np.union1d(model[0], features)
@@ -151,18 +206,51 @@ def merged(a: Sums, b: Sums) -> Sums:
     return out
 
 
-def file_pass(models, draws: dict[int, list[int]]) -> Callable:
-    """The sums of :func:`gradient_pass` over whole Parquet files, given as ``(path, content)``."""
+def file_pass(models, draws: dict[int, list[int]], edges: list[int]) -> Callable:
+    """The sums of :func:`gradient_pass` over whole Parquet files, given as ``(path, content)``.
+
+    They come cut at the features ``edges``, as ``(number of the range, sums)``.
+    """
     sums_of = gradient_pass(models, draws)
 
-    def run(files: Iterator[tuple[str, bytes]]) -> Iterator[Sums]:
+    def run(files: Iterator[tuple[str, bytes]]) -> Iterator[tuple[int, Sums]]:
         total: Sums = {}
         for _, content in files:
             rows = pq.ParquetFile(pa.BufferReader(content)).iter_batches(10_000)
             for part in sums_of(rows):
                 cfg, *sums = (c.to_numpy() for c in part.columns)
                 total = merged(total, {int(cfg[0]): tuple(sums)})
-        yield total
+        cuts = {cfg: [0, *np.searchsorted(sums[0], edges), len(sums[0])] for cfg, sums in total.items()}
+        for number in range(len(edges) + 1):
+            yield number, {cfg: tuple(c[cuts[cfg][number] : cuts[cfg][number + 1]] for c in sums) for cfg, sums in total.items()}
+
+    return run
+
+
+def moving_pass(models: SavedModels, rates: dict[int, tuple[float, float]], edges: list[int], folder: str) -> Callable:
+    """Add up the sums of one range of features, and write its moved weights to ``folder``.
+
+    A file gets its name when it is complete, so a repeated task replaces it.
+    """
+
+    def run(number: int, parts: Iterator[tuple[int, Sums]]) -> Iterator[None]:
+        total: Sums = {}
+        for _, sums in parts:
+            total = merged(total, sums)
+        own = models.between(*[None, *edges, None][number : number + 2])
+        for cfg, (features, residual, n) in total.items():
+            own[cfg] = moved(own[cfg], features, residual / n, *rates[cfg])
+        columns = {
+            "cfg": pa.array(np.concatenate([np.full(len(ids), cfg) for cfg, (ids, _) in own.items()]), pa.int64()),
+            "feature": pa.array(np.concatenate([ids for ids, _ in own.values()]), pa.int32()),
+            "weight": pa.array(np.concatenate([weights for _, weights in own.values()]), pa.float64()),
+        }
+        fs, path = _file_system(folder)
+        fs.create_dir(path)
+        draft = f"{path}/_{uuid.uuid4().hex}"
+        pq.write_table(pa.table(columns), draft, filesystem=fs, use_dictionary=["cfg"])
+        fs.move(draft, f"{path}/part-{number:05d}.parquet")
+        return iter(())
 
     return run
 

@@ -31,9 +31,9 @@ def score(instances: DataFrame, model: DataFrame, max_rows: int = MAX_BROADCAST_
     return score_with(instances, {0: passes.model_of(held)})
 
 
-def score_with(instances: DataFrame, models: dict[int, passes.Model], by: str | None = None) -> DataFrame:
-    """:func:`score` with models held on the driver; the column ``by`` names the one for each row."""
-    sent = instances.sparkSession.sparkContext.broadcast(models)
+def score_with(instances: DataFrame, models: dict[int, passes.Model] | passes.SavedModels, by: str | None = None) -> DataFrame:
+    """:func:`score` with saved models or ones held on the driver; the column ``by`` names the one for each row."""
+    sent = models if isinstance(models, passes.SavedModels) else instances.sparkSession.sparkContext.broadcast(models)
     carried = [f for f in instances.schema.fields if f.name != "features"]
     return instances.mapInArrow(passes.score_pass(sent, by), T.StructType([*carried, T.StructField("score", T.DoubleType())]))
 

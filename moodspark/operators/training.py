@@ -9,14 +9,15 @@ features keep their weight.  The gradient is averaged per feature, which
 keeps rare features from being drowned by frequent ones.
 
 Layout.  Feature ids are hashed into a fixed range, so a model has a bounded
-size whatever the corpus (12 MB for a million features).  It lives on the
-driver and is broadcast to the tasks of a step; rows stay whole where they
-were read.  Tasks turn each batch of rows into sums per feature, which one
-aggregate merges.  A step therefore shuffles at most one
-row per feature and task, and neither shuffles nor sorts the corpus.
+size whatever the corpus (12 MB for a million features).  It lives in a folder
+below the shared checkpoint folder, where the tasks of a step read it; rows
+stay whole where they were read.  Tasks turn each batch of rows into sums per
+feature, and the tasks that merge these write the next model.  A step
+therefore shuffles at most one row per feature and task, neither shuffles nor
+sorts the corpus, and sends nothing through the driver, however many steps a
+run has.
 
-Models are saved below the shared checkpoint folder after every epoch, so a
-stopped run resumes there.
+A stopped run resumes from its last model.
 
 Per-row steps (SGD) are sequential by definition.  Rows are dealt to shards,
 every shard takes its rows in order, and the shards' changes are averaged per
@@ -29,23 +30,24 @@ from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodspark.functions.features import DEFAULT_DIM
 from moodspark.functions.random import row_hash
 from moodspark.operators import passes
 from moodspark.operators.datasets import number_rows
-from moodspark.operators.passes import Model
+from moodspark.operators.passes import Model, SavedModels
 from moodspark.session import exists, file_system, work_path
 
 ROW_KEYS = ("file_name", "line_no")
 SAMPLE_TAG = 0x5354
 MODELS_SCHEMA = "cfg bigint, feature int, weight double"
-# Configurations whose models are trained and broadcast together; further ones take further passes.
-MODELS_PER_PASS = 12
+# Configurations whose models a task holds together; further ones take further passes.
+MODELS_PER_PASS = 6
+# Features where the ranges end that small steps update in parallel.
+RANGE_EDGES = [DEFAULT_DIM * part // 4 for part in (1, 2, 3)]
 ALL_ROWS = -1
 # A task reads a sample file as a whole (about 50 MB).
 ROWS_PER_FILE = 100_000
@@ -86,28 +88,51 @@ class Config:
 # -- models and their storage ----------------------------------------------------
 
 
-def _models_of(table: pa.Table, configs: list[Config]) -> dict[int, Model]:
-    """Models by configuration from ``(cfg, feature, weight)`` rows."""
-    cfg, feature, weight = (table.column(c).to_numpy() for c in ("cfg", "feature", "weight"))
-    models = {}
-    for c in configs:
-        own = np.flatnonzero(cfg == c.cfg)
-        own = own[np.argsort(feature[own])]
-        models[c.cfg] = feature[own], weight[own]
-    return models
-
-
-def _save(spark: SparkSession, models: dict[int, Model], path: str) -> DataFrame:
-    """Write models as ``(cfg, feature, weight)`` rows and return them as read back."""
-    columns = {
-        "cfg": pa.array(np.concatenate([np.full(len(ids), cfg) for cfg, (ids, _) in models.items()]), pa.int64()),
-        "feature": pa.array(np.concatenate([ids for ids, _ in models.values()]), pa.int32()),
-        "weight": pa.array(np.concatenate([weights for _, weights in models.values()]), pa.float64()),
-    }
-    spark.createDataFrame(pa.table(columns), MODELS_SCHEMA).write.mode("overwrite").parquet(path)
+def _saved(spark: SparkSession, path: str, configs: list[Config]) -> SavedModels:
+    """The models in the folder ``path``, for tasks."""
+    fs, target = file_system(spark, path)
+    return SavedModels(fs.makeQualified(target).toString(), [c.cfg for c in configs])
+
+
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    """The models in the folder ``path`` as ``(cfg, feature, weight)`` rows."""
     return spark.read.schema(MODELS_SCHEMA).parquet(path)
 
 
+def _write_start(spark: SparkSession, start: DataFrame | None, configs: list[Config], path: str) -> None:
+    """Write the models before the first step: ``start`` for every configuration, or no weights."""
+    if start is None:
+        rows = spark.createDataFrame([], MODELS_SCHEMA)
+    else:
+        known = start.dropna(subset=["feature"]).groupBy("feature").agg(F.first("weight").alias("weight"))
+        each = F.explode(F.array(*[F.lit(c.cfg).cast("bigint") for c in configs]))
+        rows = known.select(each.alias("cfg"), F.col("feature").cast("int"), F.col("weight").cast("double"))
+    rows.write.mode("overwrite").parquet(path)
+
+
+def saved_model(model: DataFrame) -> SavedModels:
+    """A ``(feature, weight)`` table as model 0, saved where tasks can read it."""
+    spark, path = model.sparkSession, work_path(model.sparkSession, "model")
+    _write_start(spark, model, [Config()], path)
+    return _saved(spark, path, [Config()])
+
+
+def _write_moved(before: DataFrame, sums: DataFrame, rates: dict[int, tuple[float, float]], path: str) -> None:
+    """Write the models after ``w += lr * (residual / n - 2 reg w)`` on the features in ``sums``; other weights stay.
+
+    ``sums`` has parts ``(cfg, feature, residual, n)`` to be added up;
+    ``rates`` has ``(lr, reg)`` by configuration.
+    """
+    known = before.select("*", F.lit(None).cast("double").alias("residual"), F.lit(None).cast("bigint").alias("n"))
+    parts = sums.select("cfg", "feature", F.lit(None).cast("double").alias("weight"), "residual", "n")
+    total = known.unionByName(parts).groupBy("cfg", "feature").agg(*[F.sum(c).alias(c) for c in ("weight", "residual", "n")])
+    lr, reg = (F.create_map(*[F.lit(x) for cfg, pair in rates.items() for x in (cfg, float(pair[i]))])[F.col("cfg").cast("int")] for i in (0, 1))
+    weight = F.coalesce("weight", F.lit(0.0))
+    change = lr * (F.col("residual") / F.col("n") - 2.0 * reg * weight)
+    moved = total.select("cfg", "feature", F.when(F.col("n").isNull(), weight).otherwise(weight + change).alias("weight"))
+    moved.write.mode("overwrite").parquet(path)
+
+
 def _last_step(spark: SparkSession, path: str, total: int) -> int:
     """The highest completed step saved under ``path`` (0 when none)."""
     fs, root = file_system(spark, path)
@@ -119,8 +144,11 @@ def _last_step(spark: SparkSession, path: str, total: int) -> int:
 
 
 @contextmanager
-def _broadcast(spark: SparkSession, models: dict[int, Model]):
-    """Models on every executor while the block runs."""
+def _at_tasks(spark: SparkSession, models: dict[int, Model] | SavedModels):
+    """Models as the passes take them while the block runs; those held on the driver are broadcast."""
+    if isinstance(models, SavedModels):
+        yield models
+        return
     sent = spark.sparkContext.broadcast(models)
     try:
         yield sent
@@ -142,34 +170,32 @@ def training_rows(instances: DataFrame) -> DataFrame:
     return instances.select(F.lit(ALL_ROWS).alias("draw"), F.col("label").cast("double").alias("y"), "features")
 
 
-def _by_config(sums: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
-    """The columns after ``cfg`` by configuration."""
-    cfg, *columns = (sums.column(c).to_numpy() for c in sums.column_names)
-    return {c: tuple(column[cfg == c] for column in columns) for c in np.unique(cfg).tolist()}
-
-
-def _sample_sums(spark: SparkSession, path: str, sent, draws: dict[int, list[int]]) -> passes.Sums:
-    """The sums of one written sample.
+def _sample_step(
+    spark: SparkSession, sample: str, models: SavedModels, draws: dict[int, list[int]], rates: dict[int, tuple[float, float]], path: str
+) -> None:
+    """Write the models after a step on one written sample.
 
     A run has thousands of small steps, so this reads the sample's files in a
-    plain job, which starts several times faster than a query is planned.  The
-    tasks' sums are merged in a tree, so the driver gets a few models' worth.
+    plain job, which starts several times faster than a query is planned.
     """
-    files = spark.sparkContext.binaryFiles(f"{path}/*.parquet")
-    return files.mapPartitions(passes.file_pass(sent, draws)).treeReduce(passes.merged)
+    fs, target = file_system(spark, path)
+    files = spark.sparkContext.binaryFiles(f"{sample}/*.parquet")
+    sums = files.mapPartitions(passes.file_pass(models, draws, RANGE_EDGES))
+    ranges = sums.partitionBy(len(RANGE_EDGES) + 1, lambda number: number)
+    write = passes.moving_pass(models, rates, RANGE_EDGES, fs.makeQualified(target).toString())
+    ranges.mapPartitionsWithIndex(write).count()
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS"), True).close()
 
 
-def _feature_sums(rows: DataFrame, sent, draws: dict[int, list[int]]) -> DataFrame:
-    """``(cfg, feature, residual, n)``: sums of ``c (y - p)`` and of ``c`` over ``rows``."""
-    parts = rows.mapInArrow(passes.gradient_pass(sent, draws), passes.GRADIENT_SCHEMA)
-    return parts.groupBy("cfg", "feature").agg(F.sum("residual").alias("residual"), F.sum("n").alias("n"))
+def _feature_sums(rows: DataFrame, models, draws: dict[int, list[int]]) -> DataFrame:
+    """``(cfg, feature, residual, n)``: sums of ``c (y - p)`` and of ``c`` over parts of ``rows``."""
+    return rows.mapInArrow(passes.gradient_pass(models, draws), passes.GRADIENT_SCHEMA)
 
 
 def gradient_table(instances: DataFrame, model: DataFrame) -> DataFrame:
     """Per feature: ``residual = sum c (y - p)``, ``n = sum c`` and ``gradient = residual / n``."""
-    start = _models_of(model.select(F.lit(0).alias("cfg"), "feature", "weight").toArrow(), [Config()])
-    sent = instances.sparkSession.sparkContext.broadcast(start)
-    sums = _feature_sums(training_rows(instances), sent, {ALL_ROWS: [0]})
+    parts = _feature_sums(training_rows(instances), saved_model(model), {ALL_ROWS: [0]})
+    sums = parts.groupBy("feature").agg(F.sum("residual").alias("residual"), F.sum("n").alias("n"))
     return sums.select("feature", "residual", "n", (F.col("residual") / F.col("n")).alias("gradient"))
 
 
@@ -194,15 +220,15 @@ def train_models(
     configs: list[Config],
     start: DataFrame | None = None,
     path: str | None = None,
-    on_epoch: Callable[[int, dict[int, Model]], None] | None = None,
-) -> tuple[dict[int, Model], DataFrame]:
+    on_epoch: Callable[[int, SavedModels], None] | None = None,
+) -> tuple[SavedModels, DataFrame]:
     """Train up to ``MODELS_PER_PASS`` batch configurations (``gd`` or ``mbsgd``) together.
 
     Step ``s`` updates every configuration with more than ``s`` steps, in one
     Spark job.  Configurations with the same rows in a step share them, and
     sampling ones read only their step's folder of :func:`write_samples`.
-    Returns the models, and the same as a saved ``(cfg, feature, weight)``
-    table.  ``on_epoch(step, models)`` is called after each save.
+    Returns the models, and the same as a ``(cfg, feature, weight)`` table.
+    ``on_epoch(step, models)`` is called after each epoch.
     """
     spark = instances.sparkSession
     path = path or work_path(spark, "train")
@@ -212,15 +238,9 @@ def train_models(
     draws = {key: n for n, key in enumerate(sorted({(c.seed, c.share) for c in sampling}))}
     draw_of = {c.cfg: draws.get((c.seed, c.share), ALL_ROWS) if c.share < 1 else ALL_ROWS for c in configs}
     step = _last_step(spark, path, total)
-    if step:
-        saved = spark.read.schema(MODELS_SCHEMA).parquet(f"{path}/step={step}")
-        models = _models_of(saved.toArrow(), configs)
-    else:
-        first = (np.array([], np.int32), np.array([], float))
-        if start is not None:
-            first = _models_of(start.select(F.lit(0).alias("cfg"), "feature", "weight").toArrow(), [Config()])[0]
-        models = {c.cfg: first for c in configs}
-        saved = None
+    current, passing = f"{path}/step={step}", None
+    if not step:
+        _write_start(spark, start, configs, current)
     rows = training_rows(instances).persist(StorageLevel.MEMORY_AND_DISK)
     samples = f"{path}/samples"
     try:
@@ -228,30 +248,35 @@ def train_models(
             steps = {n: max(c.steps for c in sampling if draw_of[c.cfg] == n) for n in draws.values()}
             write_samples(instances, draws, steps, samples)
         while step < total:
-            active = {c.cfg: c for c in configs if c.steps > step}
+            active = [c for c in configs if c.steps > step]
             learners: dict[int, list[int]] = {}
-            for cfg in active:
-                learners.setdefault(draw_of[cfg], []).append(cfg)
-            own = f"{samples}/step={step}"
-            with _broadcast(spark, {cfg: models[cfg] for cfg in active}) as sent:
-                sums = _by_config(_feature_sums(rows, sent, learners).toArrow()) if ALL_ROWS in learners else {}
-                if set(learners) - {ALL_ROWS} and exists(spark, own):
-                    sums |= _sample_sums(spark, own, sent, learners)
-            for cfg, (features, residual, n) in sums.items():
-                models[cfg] = passes.moved(models[cfg], features, residual / n, active[cfg].lr, active[cfg].reg)
-            step += 1
-            if step % epoch == 0 or step == total:
-                saved = _save(spark, models, f"{path}/step={step}")
-                if on_epoch is not None:
-                    on_epoch(step, models)
+            for c in active:
+                learners.setdefault(draw_of[c.cfg], []).append(c.cfg)
+            rates = {c.cfg: (c.lr, c.reg) for c in active}
+            sample = f"{samples}/step={step}"
+            sampled = bool(set(learners) - {ALL_ROWS}) and exists(spark, sample)
+            models, step = _saved(spark, current, configs), step + 1
+            after = f"{path}/step={step}"
+            if ALL_ROWS in learners:
+                taken = rows.unionByName(spark.read.schema(rows.schema).parquet(sample)) if sampled else rows
+                _write_moved(_table(spark, current), _feature_sums(taken, models, learners), rates, after)
+            elif sampled:
+                _sample_step(spark, sample, models, learners, rates, after)
+            if ALL_ROWS in learners or sampled:
+                if passing is not None:  # a model of this run inside an epoch, now replaced
+                    fs, target = file_system(spark, passing)
+                    fs.delete(target, True)
+                current, passing = after, after if step % epoch and step < total else None
+            if on_epoch is not None and (step % epoch == 0 or step == total):
+                on_epoch(step, _saved(spark, current, configs))
     finally:
         rows.unpersist()
-    return models, saved if saved is not None else _save(spark, models, f"{path}/step=0")
+    return _saved(spark, current, configs), _table(spark, current)
 
 
 def train_groups(
     rows: DataFrame, learners: dict[int, list[int]], epochs: int, lr: float, reg: float, path: str | None = None
-) -> tuple[dict[int, Model], DataFrame]:
+) -> tuple[SavedModels, DataFrame]:
     """Full-batch models that each learn from their own groups of rows, trained in shared passes.
 
     ``rows`` has the group of each row in ``draw``, and ``y`` and ``features``;
@@ -263,27 +288,23 @@ def train_groups(
     spark = rows.sparkSession
     path = path or work_path(spark, "train-groups")
     configs = [Config(cfg=cfg) for cfg in sorted({cfg for own in learners.values() for cfg in own})]
-    step = _last_step(spark, path, epochs)
-    models = {c.cfg: (np.array([], np.int32), np.array([], float)) for c in configs}
     if not configs:
-        return models, spark.createDataFrame([], MODELS_SCHEMA)
-    saved = spark.read.schema(MODELS_SCHEMA).parquet(f"{path}/step={step}") if step else _save(spark, models, f"{path}/step=0")
-    if step:
-        models = _models_of(saved.toArrow(), configs)
+        return SavedModels(path, []), spark.createDataFrame([], MODELS_SCHEMA)
+    step = _last_step(spark, path, epochs)
+    if not step:
+        _write_start(spark, None, configs, f"{path}/step=0")
     held = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for epoch in range(step, epochs):
+            before, sums = f"{path}/step={epoch}", []
             for group in groups(configs):
-                own = {c.cfg for c in group}
-                with _broadcast(spark, {cfg: models[cfg] for cfg in own}) as sent:
-                    wanted = {draw: [c for c in cfgs if c in own] for draw, cfgs in learners.items()}
-                    sums = _by_config(_feature_sums(held, sent, wanted).toArrow())
-                for cfg, (features, residual, n) in sums.items():
-                    models[cfg] = passes.moved(models[cfg], features, residual / n, lr, reg)
-            saved = _save(spark, models, f"{path}/step={epoch + 1}")
+                own = _saved(spark, before, group)
+                sums.append(_feature_sums(held, own, {draw: [c for c in cfgs if c in own] for draw, cfgs in learners.items()}))
+            _write_moved(_table(spark, before), _union(sums), {c.cfg: (lr, reg) for c in configs}, f"{path}/step={epoch + 1}")
     finally:
         held.unpersist()
-    return models, saved
+    last = f"{path}/step={max(step, epochs)}"
+    return _saved(spark, last, configs), _table(spark, last)
 
 
 def train_many(instances: DataFrame, configs: list[Config]) -> DataFrame:
@@ -311,7 +332,7 @@ def train_gd(
     reg: float = 0.0,
     start: DataFrame | None = None,
     path: str | None = None,
-    on_epoch: Callable[[int, dict[int, Model]], None] | None = None,
+    on_epoch: Callable[[int, SavedModels], None] | None = None,
 ) -> DataFrame:
     """Full-batch training: one step over all rows per epoch, from zero or from the model ``start``.
 
@@ -342,21 +363,21 @@ def train_minibatch(
     return train_models(instances, [config], start, path)[1].drop("cfg")
 
 
-def correct_counts(instances: DataFrame, models: dict[int, Model]) -> list[tuple[int, int, int]]:
+def correct_counts(instances: DataFrame, models: dict[int, Model] | SavedModels) -> list[tuple[int, int, int]]:
     """``(cfg, rows, rows classified as labelled)`` for every model, from one pass over the rows."""
-    with _broadcast(instances.sparkSession, models) as sent:
+    with _at_tasks(instances.sparkSession, models) as sent:
         counts = training_rows(instances).mapInArrow(passes.correct_pass(sent), passes.CORRECT_SCHEMA)
         found = {r.cfg: (r.n, r.correct) for r in counts.groupBy("cfg").agg(F.sum("n").alias("n"), F.sum("correct").alias("correct")).collect()}
     return [(cfg, *found.get(cfg, (0, 0))) for cfg in models]
 
 
-def correct_by_group(rows: DataFrame, models: dict[int, Model]) -> list[tuple[int, int, int, int]]:
+def correct_by_group(rows: DataFrame, models: SavedModels) -> list[tuple[int, int, int, int]]:
     """``(cfg, draw, rows, rows classified as labelled)`` for every model and group of ``rows``."""
     found = []
     for group in groups([Config(cfg=cfg) for cfg in models]):
-        with _broadcast(rows.sparkSession, {c.cfg: models[c.cfg] for c in group}) as sent:
-            counts = rows.mapInArrow(passes.correct_pass(sent), passes.CORRECT_SCHEMA).groupBy("cfg", "draw")
-            found += [tuple(r) for r in counts.agg(F.sum("n"), F.sum("correct")).collect()]
+        own = models.only([c.cfg for c in group])
+        counts = rows.mapInArrow(passes.correct_pass(own), passes.CORRECT_SCHEMA).groupBy("cfg", "draw")
+        found += [tuple(r) for r in counts.agg(F.sum("n"), F.sum("correct")).collect()]
     return found
 
 
@@ -385,7 +406,7 @@ def train_shards(
     restart: bool = False,
     path: str | None = None,
     order_seed: int | None = None,
-) -> tuple[dict[int, Model], DataFrame]:
+) -> tuple[SavedModels, DataFrame]:
     """Per-row training of several configurations, each on its own shards.
 
     Each epoch, every shard starts from the current model and updates after
@@ -405,20 +426,21 @@ def train_shards(
         .sortWithinPartitions("cfg", "shard", "k")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    models = {c.cfg: (np.array([], np.int32), np.array([], float)) for c in configs}
+    current = f"{path}/epoch=0"
+    _write_start(spark, None, configs, current)
     try:
         for epoch in range(1 if restart else max(c.epochs for c in configs)):
             rates = {c.cfg: (c.lr, c.reg) for c in configs if c.epochs > epoch}
-            with _broadcast(spark, models) as sent:
-                changes = laid.where(F.col("cfg").isin(list(rates))).mapInArrow(passes.shard_pass(sent, rates), passes.CHANGE_SCHEMA)
-                mean = changes.groupBy("cfg", "feature").agg(F.avg("delta").alias("delta")).toArrow()
-            for cfg, (features, delta) in _by_config(mean).items():
-                models[cfg] = passes.moved(models[cfg], features, delta, 1.0, 0.0)
+            learning = laid.where(F.col("cfg").isin(list(rates)))
+            changes = learning.mapInArrow(passes.shard_pass(_saved(spark, current, configs), rates), passes.CHANGE_SCHEMA)
+            sums = changes.select("cfg", "feature", F.col("delta").alias("residual"), F.lit(1).cast("bigint").alias("n"))
+            after = f"{path}/epoch={epoch + 1}"
+            # The mean change is added as it is; a restarted run adds it once for every epoch.
+            _write_moved(_table(spark, current), sums, {c.cfg: (c.epochs if restart else 1.0, 0.0) for c in configs}, after)
+            current = after
     finally:
         laid.unpersist()
-    if restart:
-        models = {c.cfg: (models[c.cfg][0], models[c.cfg][1] * c.epochs) for c in configs}
-    return models, _save(spark, models, f"{path}/final")
+    return _saved(spark, current, configs), _table(spark, current)
 
 
 def train_sgd(

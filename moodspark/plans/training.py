@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from moodspark.operators import datasets as ds
 from moodspark.operators import training as tr
+from moodspark.operators.passes import SavedModels
 from moodspark.operators.scoring import apply_model as apply_model_op
-from moodspark.operators.scoring import classify, score
+from moodspark.operators.scoring import classify, score_with
 from moodspark.plans.evaluation import DEFAULT_RUN, run_model
 from moodspark.plans.instances import instances, parse_instances
 from moodspark.plans.tables import table
@@ -143,7 +144,7 @@ def accuracy_by_epoch(spark: SparkSession, root: str, epochs: int = HELD_OUT_EPO
     test = data.where("split = 'test'")
     curve = []
 
-    def after_epoch(epoch: int, models: dict) -> None:
+    def after_epoch(epoch: int, models: SavedModels) -> None:
         curve.extend((epoch, n, correct) for _, n, correct in tr.correct_counts(test, models))
 
     tr.train_gd(data.where("split = 'train'"), epochs, lr, 0.0, on_epoch=after_epoch)
@@ -167,11 +168,11 @@ def accuracy_by_train_size(
     train = data.where("split = 'train'")
     drawn = {r["draw"]: r["count"] for r in train.groupBy("draw").count().collect()}
     rows = {size: sum(n for d, n in drawn.items() if d < size) for size in TRAIN_SIZES}
-    models = {}
+    test, found = data.where("split = 'test'"), []
     for size in TRAIN_SIZES:
         config = tr.Config(cfg=size, optimizer="sgd", epochs=epochs, lr=lr, reg=reg, shards=shards)
-        models |= tr.train_shards(train.where(F.col("draw") < size), [config], order_seed=seed)[0]
-    found = [(size, rows[size], n, correct) for size, n, correct in tr.correct_counts(data.where("split = 'test'"), models)]
+        models, _ = tr.train_shards(train.where(F.col("draw") < size), [config], order_seed=seed)
+        found += [(size, rows[size], n, correct) for _, n, correct in tr.correct_counts(test, models)]
     counts = spark.createDataFrame(found, "size int, train_rows bigint, n bigint, correct bigint")
     return counts.withColumn("accuracy", F.try_divide("correct", "n"))
 
@@ -195,7 +196,7 @@ def monthly_retraining(
         trained = once(spark, f"{out}/models/month={month}", lambda path: write_model(tr.train_gd(own, epochs, lr, reg, start=before), path))
         model = read_model(spark, trained)
         right = F.count_if(classify(F.col("score")) == F.col("label"))
-        results.append((month, *score(own, before).agg(F.count("*"), right).first(), model.count()))
+        results.append((month, *score_with(own, tr.saved_model(before)).agg(F.count("*"), right).first(), model.count()))
     found = spark.createDataFrame(results, "month string, n bigint, correct bigint, features bigint")
     return found.select("month", "n", "correct", (F.col("correct") / F.col("n")).alias("accuracy"), "features")
 

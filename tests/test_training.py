@@ -75,6 +75,21 @@ def test_many_configs_match_single_runs(spark):
     close(weights(m.where("cfg = 2").drop("cfg")), {1: 0.25, 2: 0.083333333, 3: -0.25})
 
 
+def test_models_never_pass_through_the_driver(spark, monkeypatch):
+    from pyspark import RDD
+    from pyspark.sql.classic.dataframe import DataFrame as Table
+
+    def refuse(*_):
+        raise AssertionError("a model went to the driver")
+
+    start = spark.createDataFrame([(3, 0.5)], "feature int, weight double")
+    with monkeypatch.context() as patched:
+        for owner, name in ((Table, "toArrow"), (Table, "collect"), (RDD, "treeReduce")):
+            patched.setattr(owner, name, refuse)
+        models = [tr.train_minibatch(inst(spark), 2, 0.5, 0.1, fraction=0.5), tr.train_gd(inst(spark), 1, 0.5, 0.1, start=start), tr.train_sgd(inst(spark), 1, 0.5, 0.1, shards=2)]
+    assert all(m.count() for m in models)
+
+
 def test_minibatch_step_count_truncates():
     assert tr.Config(optimizer="mbsgd", epochs=3, fraction=0.1).steps == 30
     assert tr.Config(optimizer="mbsgd", epochs=7, fraction=0.07).steps == 99
