@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodspark.functions.keys import parse_created_at
+from moodspark.operators.datasets import CHUNK_ROWS
 from moodspark.operators.labeling import Lexicon, label_posts, weak_label
 from moodspark.operators.metrics import accuracy
 from moodspark.operators.posts import MIN_LENGTH, is_complete, is_language
@@ -80,6 +81,14 @@ def _read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", epoch bigint").parquet(path)
 
 
+def by_batch(rows: DataFrame) -> DataFrame:
+    """Bring the rows of a batch together, so that its folder gets one file and not one from every task.
+
+    Rows far down a long crawl file go to further tasks.
+    """
+    return rows.repartition(F.col("batch"), F.floor(F.col("line_no") / CHUNK_ROWS))
+
+
 # -- ingest ------------------------------------------------------------------
 
 INGEST_COLUMNS = ["file_name", "line_no", "batch", "id", "text", "lang", "created_at"]
@@ -90,7 +99,7 @@ def start_ingest_crawl(lines: DataFrame, out: str, quarantine: str, checkpoint:
     """Writers for kept posts (JSON lines per batch) and quarantined lines."""
     posts = crawl_posts(lines).where(is_complete() & is_language("en")).select(*INGEST_COLUMNS)
     kept = (
-        posts.writeStream.format("json")
+        by_batch(posts).writeStream.format("json")
         .partitionBy("batch")
         .option("path", out)
         .option("checkpointLocation", f"{checkpoint}/posts")
@@ -129,7 +138,7 @@ def label_tweets_stream(spark: SparkSession, root: str, path: str | None = None)
     tweets = read_stream(spark, root, "tweets", TWEET_SCHEMA)
     labelled = label_posts(tweets, lex)
     _run(
-        labelled.writeStream.format("json")
+        by_batch(labelled).writeStream.format("json")
         .partitionBy("batch")
         .option("path", f"{base}/labelled")
         .option("checkpointLocation", f"{base}/checkpoint")

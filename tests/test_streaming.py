@@ -2,7 +2,7 @@
 
 import pytest
 
-from moodspark.plans import crawl, evaluation
+from moodspark.plans import crawl, evaluation, labelling
 from moodspark.streaming import jobs
 
 
@@ -33,3 +33,15 @@ def test_accuracy_stream_equals_batch(spark, sf, scratch):
 def test_score_stream_equals_batch(spark, sf, scratch):
     got = jobs.score_tweets_stream(spark, sf, path=f"{scratch}/score")
     assert multiset(got) == multiset(evaluation.tweet_scores(spark, sf))
+
+
+def test_a_batch_of_labelled_posts_gets_one_file(spark, scratch):
+    posts = [  # made up for the test: three batches, spread over eight files
+        (i, "Thu Jan 01 00:00:00 +0000 2015", "0", "en", f"what a lovely morning number {i} :)", 1, "a", "web", None, f"feed-n{i % 8:03d}.2015-01-01-0{i % 3}.gz", i, None)
+        for i in range(48)
+    ]
+    spark.createDataFrame(posts, jobs.TWEET_SCHEMA).repartition(8).write.parquet(f"{scratch}/in/tweets.parquet")
+    spark.createDataFrame([(":)", "pos", 1), (":(", "neg", 1)], "marker string, polarity string, ord int").write.parquet(f"{scratch}/in/lexicon.parquet")
+    found = jobs.label_tweets_stream(spark, f"{scratch}/in", path=f"{scratch}/out")
+    assert multiset(found) == multiset(labelling.label_tweets(spark, f"{scratch}/in").select(*found.columns)) and found.count() == 48
+    assert len(found.inputFiles()) == 3
