@@ -245,6 +245,17 @@ def test_addresses_match_entries_of_any_depth(spark):
     assert all(r[0] in ([], [f"a.com/{deep}"], [hosts]) for r in captures.select(address_keys(F.col("url"), [20], [20])).collect())
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    from moodspark.llm.quality import _pairs
+
+    known = spark.range(12_000).select("id", (F.col("id") < 11_000).cast("int").alias("label"), F.array(F.col("id").cast("double")).alias("x"))
+    pairs = known.withColumn("x", F.when(F.col("label") == 1, F.array(F.col("id") * 1e5)).otherwise(F.col("x")))
+    # A good document adds its id times 100,000 to a pair, a bad one takes its id off.
+    found = _pairs(pairs, 11_000, 1_000).select(F.ceil(F.col("d")[0] / 1e5).alias("good"), F.col("d")[0].alias("d"))
+    ids = found.agg(F.count_distinct("good"), F.count_distinct(F.col("good") * 1e5 - F.col("d")), F.count("*")).first()
+    assert tuple(ids) == (11_000, 1_000, 44_000)
+
+
 def test_empty_tables(spark, tokenizers):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     assert token_counts(empty, os.path.join(tokenizers, "piece_bpe_32k.model")).count() == 0
