@@ -110,7 +110,7 @@ def _preferences(pairs: DataFrame, width: int) -> np.ndarray:
                 total[width, width] += len(d)
             yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()], pa.list_(pa.float64()))], ["sums"])
 
-        total = sum(np.array(r.sums) for r in pairs.mapInArrow(slopes, "sums array<double>").toLocalIterator()).reshape(width + 1, -1)
+        total = sum(np.array(r.sums) for r in pairs.mapInArrow(slopes, "sums array<double>").collect()).reshape(width + 1, -1)
         n = total[width, width]
         bend = total[:width, :width] / n + DECAY * np.eye(width)
         change = np.linalg.solve(bend, total[width, :width] / n + DECAY * weights)
