@@ -48,6 +48,13 @@ def spanning_forest(n: int, left: np.ndarray, right: np.ndarray, weight: np.ndar
     return order[np.concatenate(chosen)] if chosen else np.zeros(0, dtype=np.int64)
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node of ``edges`` either has one link to a smaller node or is such a smaller node itself."""
+    upper, lower = (F.struct(F.col(c).alias("node"), F.lit(own).alias("own")) for c, own in (("u", 1), ("v", 0)))
+    ends = edges.select(F.inline(F.array(upper, lower))).groupBy("node").agg(F.sum("own").alias("links"), F.min("own").alias("least"))
+    return not ends.agg(F.max((F.col("links") > 1) | (F.col("links") > F.col("least")))).first()[0]
+
+
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(node, component)`` for every node of ``links``: the smallest node it reaches.
 
@@ -60,21 +67,22 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         edges = links.select(F.col(a).cast("long").alias("u"), F.col(b).cast("long").alias("v"))
         edges = edges.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
         edges = stored(edges, "links")
-        seen = None
-        while True:
+        while not _settled(edges):
             both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
             least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
             larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-            larger = larger.where("u <> v").distinct()
+            larger = larger.where("u <> v")
             least = larger.groupBy("u").agg(F.min("v").alias("m"))
-            joined = larger.join(least, "u")
-            smaller = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-                joined.select("u", F.col("m").alias("v"))
-            )
-            edges = stored(smaller.where("u <> v").distinct(), "links")
-            state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-            if state == seen:
-                break
-            seen = state
+            moved = F.inline(F.array(*[F.struct(F.col(c).alias("u"), F.col("m").alias("v")) for c in ("v", "u")]))
+            edges = stored(larger.join(least, "u").select(moved).where("u <> v").distinct(), "links")
         roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
         return keep(edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots), "components")
+
+
+def joined(known: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The components ``known`` so far after further ``links`` between ``a`` and ``b``."""
+    if known is None:
+        return components(links)
+    if links.isEmpty():
+        return known
+    return components(known.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(links.select("a", "b")))

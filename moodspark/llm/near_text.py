@@ -17,13 +17,14 @@ everything it was to join is compared on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodspark.llm.graph import components, lowest_reachable, spanning_forest
+from moodspark.llm.graph import joined, lowest_reachable, spanning_forest
 from moodspark.llm.runs import mapped, pairs_within
 from moodspark.llm.store import stored, temporary_tables
 from moodspark.llm.words import mix, shingle_sets, slices
@@ -139,16 +140,14 @@ def _branched(documents: DataFrame, similarity: float, floor: float) -> tuple[Da
     path = F.substring(F.col("minima"), F.col("tree") * (4 * longest) + 1, F.lit(4 * longest))
     rows = rows.select("tree", "doc_id", "sketch", path.alias("path"))
     rows = rows.withColumn("node", F.xxhash64("tree", token(0)))
-    links = None
+    small = []
     for depth in range(1, longest + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         rows = stored(rows.join(sizes, "node"), "nodes")
-        small = rows.where(F.col("size") <= NODE_DOCUMENTS)
+        small.append(rows.where(F.col("size") <= NODE_DOCUMENTS).select("node", "tree", "doc_id", "sketch"))
         rows = rows.where(F.col("size") > NODE_DOCUMENTS)
-        more = _compare(small, floor)
-        links = more if links is None else links.unionByName(more)
         if rows.isEmpty():
-            return links, None
+            return _compare(reduce(DataFrame.unionByName, small), floor), None
         if depth < longest:
             rows = rows.drop("size").withColumn("node", F.xxhash64("node", token(depth)))
     # What no path splits is often nearly alike throughout: parts that share reference documents link most of it.
@@ -161,8 +160,8 @@ def _branched(documents: DataFrame, similarity: float, floor: float) -> tuple[Da
     )
     anchors = anchors.select("node", "tree", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "x.doc_id", "x.sketch")
     dealt = rows.select("node", "tree", F.pmod(F.xxhash64("h"), F.col("parts")).cast("int").alias("part"), "doc_id", "sketch")
-    parts = dealt.unionByName(anchors).withColumn("node", F.xxhash64("node", "part"))
-    return links.unionByName(_compare(parts, floor)), large
+    parts = dealt.unionByName(anchors).withColumn("node", F.xxhash64("node", "part")).drop("part")
+    return _compare(reduce(DataFrame.unionByName, small, parts), floor), large
 
 
 def _meetings(large: DataFrame, linked: DataFrame) -> DataFrame:
@@ -260,11 +259,14 @@ def _cluster_links(percent: int):
     return mapped(links, "cluster", 1_000)
 
 
-def _confirmed(candidates: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links on full sets that join all documents of a cluster which any of its pairs can join."""
+def _confirmed(candidates: DataFrame, texts: DataFrame, percent: int, known: DataFrame | None = None) -> DataFrame:
+    """Components after the links on full sets that join all documents of a cluster which any of its pairs can join.
+
+    ``known`` has the components that earlier links have joined.
+    """
     with temporary_tables(texts.sparkSession) as keep:
         pairs = candidates.select("a", "b").distinct()
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         full = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "doc_id long, shingles binary")
         full = stored(full, "shingles")
         sides = pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -272,13 +274,15 @@ def _confirmed(candidates: DataFrame, texts: DataFrame, percent: int) -> DataFra
         links = stored(sides.select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a long, b long"), "confirmed")
 
         members = candidates.select("cluster", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        members = members.join(components(links), F.col("doc_id") == F.col("node"), "left")
+        linked = joined(known, links)
+        members = members.join(linked, F.col("doc_id") == F.col("node"), "left")
         members = stored(members.select("cluster", "doc_id", F.coalesce("component", "doc_id").alias("component")), "members")
         # the one pair of a cluster of two has been checked
         apart = members.groupBy("cluster").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
         again = members.join(apart.where("n > 2 and low < high"), "cluster", "left_semi").join(full, "doc_id")
         again = again.select("cluster", "doc_id", "component", "shingles").repartition("cluster").sortWithinPartitions("cluster")
-        return keep(links.unionByName(again.mapInArrow(_cluster_links(percent), "a long, b long")), "links")
+        more = stored(again.mapInArrow(_cluster_links(percent), "a long, b long"), "links")
+        return keep(joined(linked, more), "components")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -299,11 +303,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
         sets = stored(sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("minima").alias("minima"), F.min("sketch").alias("sketch")), "sets")
         floor = percent / 100 - SLACK
         candidates, large = _candidates(sets.select(F.col("first").alias("doc_id"), "minima", "sketch"), percent / 100, floor)
-        links = _confirmed(candidates, texts, percent)
-        linked = components(links)
+        linked = _confirmed(candidates, texts, percent)
         if large is not None:
             met = _compare(_meetings(large, linked.withColumnRenamed("node", "node_id")), floor)
-            linked = components(links.unionByName(_confirmed(stored(met.distinct(), "candidates"), texts, percent)))
+            linked = _confirmed(stored(met.distinct(), "candidates"), texts, percent, linked)
         groups = sets.join(linked, F.col("first") == F.col("node"), "left")
         groups = groups.where("copies > 1 or component is not null")
         groups = groups.select("set_key", F.coalesce("component", "first").alias("component"))

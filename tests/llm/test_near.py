@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from moodspark.llm import nearest
+from moodspark.llm import graph, nearest
 from moodspark.llm.graph import components, spanning_forest
 from moodspark.llm.near_text import near_duplicates
 from moodspark.llm.near_vectors import _blocks, _cells, near_vectors
@@ -31,6 +31,17 @@ def test_components_of_chains_and_stars(spark):
     assert found == {n: c for n, c in expected.items() if n != 7}
 
 
+def test_components_known_are_not_searched_again(spark, monkeypatch):
+    """Links that already lead to the smallest node take no pass, and no further links no table at all."""
+    made = []
+    monkeypatch.setattr(graph, "stored", lambda df, name, write=graph.stored: made.append(name) or write(df, name))
+    known = graph.joined(None, spark.createDataFrame([(1, 5), (6, 1), (2, 9)], "a long, b long"))
+    assert made == ["links"]
+    assert graph.joined(known, spark.createDataFrame([], "a long, b long")) is known
+    more = graph.joined(known, spark.createDataFrame([(9, 6), (20, 21)], "a long, b long"))
+    assert {tuple(r) for r in more.collect()} == {(1, 1), (5, 1), (6, 1), (2, 1), (9, 1), (20, 20), (21, 20)}
+
+
 def test_spanning_forest_takes_the_heaviest_links():
     left, right = np.array([0, 1, 0, 3]), np.array([1, 2, 2, 4])
     assert sorted(spanning_forest(6, left, right, np.array([0.9, 0.5, 0.8, 0.1]))) == [0, 2, 3]
